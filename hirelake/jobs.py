@@ -20,7 +20,7 @@ from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.operators.merge import occurrence_numbers, stable_key
 from hirelake.plans import analytics, ingest, models, quality, runs
 from hirelake.plans.ingest import EVENT_COLUMNS, load_raw_layer
-from hirelake.session import work_root
+from hirelake.session import apply_recommended_conf, work_root
 from hirelake.sources.extracts import ORD, read_extracts
 from hirelake.sources.tables import TableStore
 
@@ -33,7 +33,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, source_dir: str, name: str):
         self.spark = spark
-        self.extracts = read_extracts(spark, source_dir)
+        self.extracts = _extracts(spark, source_dir)
         self.store = TableStore(spark, work_root(spark, name))
         self._loaded = False
         self._built = False
@@ -68,8 +68,10 @@ class Workspace:
         raise ValueError(f"unknown table {upto} ({run_id})")
 
 
-def _cols(schema) -> list[str]:
-    return schemas.columns(schema)
+def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five extracts, after applying the runtime settings the jobs assume."""
+    apply_recommended_conf(spark)
+    return read_extracts(spark, source_dir)
 
 
 # -- analyses ----------------------------------------------------------------
@@ -140,7 +142,7 @@ def candidate_email_duplicates(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def candidate_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    extracts = read_extracts(spark, source_dir)
+    extracts = _extracts(spark, source_dir)
     return analytics.candidate_identity_clusters(extracts["candidate_profiles"])
 
 
@@ -212,28 +214,28 @@ def _table_names(store: TableStore) -> list[str]:
 
 
 def purge_incomplete_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = read_extracts(spark, source_dir)["workflow_events"]
+    events = _extracts(spark, source_dir)["workflow_events"]
     parsed = with_parsed_timestamp(events, "event_timestamp", "event_timestamp")
     kept = parsed.where(~models.incomplete_event())
     return kept.select(*EVENT_COLUMNS)
 
 
 def surrogate_event_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = read_extracts(spark, source_dir)["workflow_events"]
+    events = _extracts(spark, source_dir)["workflow_events"]
     parsed = with_parsed_timestamp(events, "event_timestamp", "event_timestamp")
     numbered = occurrence_numbers(parsed, EVENT_COLUMNS, ORD)
     return numbered.select(*EVENT_COLUMNS, "occurrence", stable_key(EVENT_COLUMNS).alias("event_key"))
 
 
 def normalize_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    apps = read_extracts(spark, source_dir)["job_applications"]
+    apps = _extracts(spark, source_dir)["job_applications"]
     staged = apps.withColumn("apply_date_text", F.col("apply_date"))
     return with_parsed_timestamp(staged, "apply_date_text", "apply_date", as_date=True).select(
         "application_id", "job_id", "candidate_id", "apply_date_text", "apply_date")
 
 
 def normalize_event_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = read_extracts(spark, source_dir)["workflow_events"]
+    events = _extracts(spark, source_dir)["workflow_events"]
     staged = events.withColumn("event_timestamp_text", F.col("event_timestamp"))
     return with_parsed_timestamp(staged, "event_timestamp_text", "event_timestamp").select(
         "application_id", "old_status", "new_status", "event_timestamp_text", "event_timestamp")
@@ -276,11 +278,11 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_applications(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_applications(read_extracts(spark, source_dir)["job_applications"])
+    return quality.duplicate_applications(_extracts(spark, source_dir)["job_applications"])
 
 
 def null_candidate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_candidate_ids(read_extracts(spark, source_dir)["candidate_profiles"])
+    return quality.null_candidate_ids(_extracts(spark, source_dir)["candidate_profiles"])
 
 
 def hired_before_applied(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,19 +313,19 @@ def empty_departments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_format_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.date_format_histogram(read_extracts(spark, source_dir)["job_postings"], "posted_date")
+    return quality.date_format_histogram(_extracts(spark, source_dir)["job_postings"], "posted_date")
 
 
 def job_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.date_format_histogram(read_extracts(spark, source_dir)["job_postings"], "posted_date")
+    return quality.date_format_histogram(_extracts(spark, source_dir)["job_postings"], "posted_date")
 
 
 def application_date_formats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.date_format_histogram(read_extracts(spark, source_dir)["job_applications"], "apply_date")
+    return quality.date_format_histogram(_extracts(spark, source_dir)["job_applications"], "apply_date")
 
 
 def date_format_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    x = read_extracts(spark, source_dir)
+    x = _extracts(spark, source_dir)
     return quality.date_format_consistency(x["job_postings"], x["job_applications"])
 
 
@@ -333,20 +335,20 @@ def date_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_event_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_event_keys(read_extracts(spark, source_dir)["workflow_events"])
+    return quality.duplicate_event_keys(_extracts(spark, source_dir)["workflow_events"])
 
 
 def duplicate_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    x = read_extracts(spark, source_dir)
+    x = _extracts(spark, source_dir)
     return quality.duplicate_source_keys(x["job_postings"], x["candidate_profiles"], x["job_applications"])
 
 
 def missing_required_fields(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.missing_required_fields(read_extracts(spark, source_dir))
+    return quality.missing_required_fields(_extracts(spark, source_dir))
 
 
 def orphan_applications(spark: SparkSession, source_dir: str) -> DataFrame:
-    x = read_extracts(spark, source_dir)
+    x = _extracts(spark, source_dir)
     return quality.orphan_applications(x["job_applications"], x["job_postings"], x["candidate_profiles"])
 
 
@@ -363,11 +365,11 @@ def orphan_education(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bad_graduation_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.bad_graduation_years(read_extracts(spark, source_dir)["education_records"])
+    return quality.bad_graduation_years(_extracts(spark, source_dir)["education_records"])
 
 
 def unparsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    x = read_extracts(spark, source_dir)
+    x = _extracts(spark, source_dir)
     return quality.unparsed_dates([
         ("job_postings", "posted_date", x["job_postings"]),
         ("job_applications", "apply_date", x["job_applications"]),
@@ -378,3 +380,50 @@ def unparsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def status_chain_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "status_chain_breaks")
     return quality.status_chain_breaks(ws.warehouse("fct_workflow_events"))
+
+
+# -- streaming -----------------------------------------------------------------
+def _stream_workspace(spark: SparkSession, source_dir: str, name: str) -> Workspace:
+    ws = Workspace(spark, source_dir, name)
+    ws.load_partial("raw_applications")
+    return ws
+
+
+def _events_stream(spark: SparkSession, source_dir: str):
+    from hirelake.streaming.events import event_stream
+    return event_stream(spark, source_dir, file_glob="workflow_events.parquet")
+
+
+def stream_ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hirelake.streaming.events import run_event_loader
+    ws = _stream_workspace(spark, source_dir, "stream_ingest_workflow_events")
+    run_event_loader(spark, _events_stream(spark, source_dir), ws.store, RUN_TS,
+                     f"{ws.store.root}/_checkpoints/events")
+    return ws.store.read("raw_workflow_events").select(*EVENT_COLUMNS)
+
+
+def stream_daily_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hirelake.streaming.events import DAILY_COUNTS, run_event_loader
+    ws = _stream_workspace(spark, source_dir, "stream_daily_event_counts")
+    run_event_loader(spark, _events_stream(spark, source_dir), ws.store, RUN_TS,
+                     f"{ws.store.root}/_checkpoints/events", views=["daily_counts"])
+    return ws.store.read(DAILY_COUNTS)
+
+
+def stream_hired_before_applied_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hirelake.streaming.events import ALERTS, run_event_loader
+    ws = _stream_workspace(spark, source_dir, "stream_hired_before_applied_alerts")
+    run_event_loader(spark, _events_stream(spark, source_dir), ws.store, RUN_TS,
+                     f"{ws.store.root}/_checkpoints/events", views=["alerts"])
+    schema = "application_id string, apply_date date, event_timestamp timestamp_ntz"
+    if not ws.store.exists(ALERTS):
+        return spark.createDataFrame([], schema)
+    return ws.store.read(ALERTS)
+
+
+def stream_application_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    from hirelake.streaming.events import application_status, run_application_status
+    ws = _stream_workspace(spark, source_dir, "stream_application_status")
+    run_application_status(spark, _events_stream(spark, source_dir), ws.store,
+                           f"{ws.store.root}/_checkpoints/status")
+    return application_status(ws.store)

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import ts_literal
+
 _RANK = "_merge_rank"
 _LAYER = "_merge_layer"
 
@@ -50,7 +52,7 @@ def upsert(stored: DataFrame | None, incoming: DataFrame, key: Sequence[str],
     """
     key = list(key)
     update_cols, keep_cols = list(update_cols), list(keep_cols)
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = ts_literal(run_ts)
     inc = incoming.select(
         *key, *update_cols, *keep_cols,
         ts.alias(created_col),

@@ -28,6 +28,7 @@ from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.functions.text import int_text_value, json_text
 from hirelake.operators.constraints import missing_required, split_by_key_set, split_by_reference
 from hirelake.operators.merge import append_new, first_per_key, insert_missing, unique_row_id, upsert
+from hirelake.session import ts_literal
 from hirelake.sources.extracts import ORD
 from hirelake.sources.tables import TableStore
 
@@ -75,7 +76,7 @@ class Merge:
 
 
 def _ts(run_ts: object) -> F.Column:
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return ts_literal(run_ts)
 
 
 def merge_jobs(lines: DataFrame, stored: DataFrame | None, run_ts: object) -> Merge:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.text import trim_spaces
 from hirelake.operators.merge import add_missing_columns, delete_where, insert_missing, unique_row_id, upsert
+from hirelake.session import ts_literal
 
 ANOMALY = "is_hired_before_applied_anomaly"
 HIRED = "Hired"
@@ -87,7 +88,7 @@ def fct_event_rows(raw_events: DataFrame, stored: DataFrame | None, run_ts: obje
     new = insert_missing(kept, raw, EVENT_KEY, "_ord", ["old_status"], extra_join_keys=["event_date"])
     return new.select(
         unique_row_id(run_id).alias("event_id"), "application_id", "old_status", "new_status",
-        "event_timestamp", F.lit(run_ts).cast("timestamp_ntz").alias("created_at"),
+        "event_timestamp", ts_literal(run_ts).alias("created_at"),
         F.to_date("event_timestamp").alias("event_date"),
     )
 

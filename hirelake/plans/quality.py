@@ -274,3 +274,114 @@ def quality_report(spark: SparkSession, raw: dict[str, DataFrame], jobs_extract:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stale_apply_dates(fct_applications: DataFrame, raw_applications: DataFrame) -> DataFrame:
+    """Applications whose fact apply_date differs from the raw one (NULL counts as a value).
+
+    The fact keeps the apply date of its first build, so a correction that
+    reached raw_applications later shows up here. days_diff is raw minus
+    fact in days, NULL when either is NULL.
+    """
+    fact = fct_applications.select("application_id", F.col("apply_date").alias("fact_apply_date"))
+    raw = raw_applications.select("application_id", F.col("apply_date").alias("raw_apply_date"))
+    joined = fact.join(raw, "application_id")
+    return joined.where(~F.col("fact_apply_date").eqNullSafe(F.col("raw_apply_date"))).select(
+        "application_id", "fact_apply_date", "raw_apply_date",
+        F.datediff("raw_apply_date", "fact_apply_date").alias("days_diff"))
+
+
+# -- reference SQL (DuckDB, extracts registered as views under their names) --
+# Independent statements of what some checks return, used by the tests.
+
+DUPLICATE_APPLICATIONS_SQL = """
+SELECT application_id, count(*)::BIGINT AS cnt
+FROM job_applications
+WHERE application_id IS NOT NULL
+GROUP BY application_id
+HAVING count(*) > 1
+"""
+
+NULL_CANDIDATE_IDS_SQL = """
+SELECT count(*) FILTER (WHERE candidate_id IS NULL)::BIGINT AS null_candidate_ids
+FROM candidate_profiles
+"""
+
+DUPLICATE_SOURCE_KEYS_SQL = """
+SELECT 'job_postings' AS table_name, job_id AS key_value, count(*)::BIGINT AS copies
+FROM job_postings WHERE job_id IS NOT NULL GROUP BY job_id HAVING count(*) > 1
+UNION ALL
+SELECT 'candidate_profiles', candidate_id, count(*)::BIGINT
+FROM candidate_profiles WHERE candidate_id IS NOT NULL GROUP BY candidate_id HAVING count(*) > 1
+UNION ALL
+SELECT 'job_applications', application_id, count(*)::BIGINT
+FROM job_applications WHERE application_id IS NOT NULL GROUP BY application_id HAVING count(*) > 1
+"""
+
+MISSING_REQUIRED_FIELDS_SQL = """
+SELECT 'job_postings' AS table_name, 'job_id' AS column_name,
+       count(*) FILTER (WHERE job_id IS NULL)::BIGINT AS null_lines FROM job_postings
+UNION ALL SELECT 'candidate_profiles', 'candidate_id', count(*) FILTER (WHERE candidate_id IS NULL)::BIGINT
+  FROM candidate_profiles
+UNION ALL SELECT 'candidate_profiles', 'first_name', count(*) FILTER (WHERE first_name IS NULL)::BIGINT
+  FROM candidate_profiles
+UNION ALL SELECT 'candidate_profiles', 'last_name', count(*) FILTER (WHERE last_name IS NULL)::BIGINT
+  FROM candidate_profiles
+UNION ALL SELECT 'education_records', 'candidate_id', count(*) FILTER (WHERE candidate_id IS NULL)::BIGINT
+  FROM education_records
+UNION ALL SELECT 'job_applications', 'application_id', count(*) FILTER (WHERE application_id IS NULL)::BIGINT
+  FROM job_applications
+UNION ALL SELECT 'job_applications', 'job_id', count(*) FILTER (WHERE job_id IS NULL)::BIGINT
+  FROM job_applications
+UNION ALL SELECT 'job_applications', 'candidate_id', count(*) FILTER (WHERE candidate_id IS NULL)::BIGINT
+  FROM job_applications
+UNION ALL SELECT 'workflow_events', 'application_id', count(*) FILTER (WHERE application_id IS NULL)::BIGINT
+  FROM workflow_events
+"""
+
+BAD_GRADUATION_YEARS_SQL = r"""
+SELECT year, count(*)::BIGINT AS lines
+FROM education_records
+WHERE year IS NOT NULL
+  AND TRY_CAST(regexp_extract(year, '^[\s\x1c-\x1f]*([+-]?[0-9]+)[\s\x1c-\x1f]*$', 1) AS INTEGER) IS NULL
+GROUP BY year
+"""
+
+_DATE_SHAPE_SQL = r"""
+WITH cleaned AS (
+  SELECT regexp_replace(regexp_replace(regexp_replace({column}, '^\s+|\s+$', '', 'g'),
+                                       '^"+|"+$', '', 'g'), '^''+|''+$', '', 'g') AS t
+  FROM {table}
+  WHERE {column} IS NOT NULL
+),
+shaped AS (
+  SELECT CASE
+    WHEN regexp_full_match(t, '\p{{Nd}}{{4}}-\p{{Nd}}{{2}}-\p{{Nd}}{{2}}') THEN 'YYYY-MM-DD (ISO standard)'
+    WHEN regexp_full_match(t, '\p{{Nd}}{{4}}/\p{{Nd}}{{2}}/\p{{Nd}}{{2}}') THEN 'YYYY/MM/DD (slash)'
+    WHEN regexp_full_match(t, '\p{{Nd}}{{4}}\.\p{{Nd}}{{2}}\.\p{{Nd}}{{2}}') THEN 'YYYY.MM.DD (dot)'
+    WHEN regexp_full_match(t, '\p{{Nd}}{{2}}-[A-Za-z]{{3}}-\p{{Nd}}{{4}}') THEN 'DD-Mon-YYYY (abbreviated month)'
+    WHEN regexp_full_match(t, '[A-Za-z]+ \p{{Nd}}{{1,2}}, \p{{Nd}}{{4}}') THEN 'Month DD, YYYY (full month)'
+    WHEN regexp_full_match(t, '[A-Za-z]{{3}} \p{{Nd}}{{1,2}}, \p{{Nd}}{{4}}') THEN 'Mon DD, YYYY (abbreviated month)'
+    WHEN regexp_full_match(t, '\p{{Nd}}{{2}}-\p{{Nd}}{{2}}-\p{{Nd}}{{4}}') THEN 'DD-MM-YYYY'
+    WHEN regexp_full_match(t, '\p{{Nd}}{{4}}-\p{{Nd}}{{2}}-\p{{Nd}}{{2}}T\p{{Nd}}{{2}}:\p{{Nd}}{{2}}:\p{{Nd}}{{2}}')
+      THEN 'ISO timestamp'
+    ELSE 'UNMATCHED' END AS format
+  FROM cleaned
+  WHERE t <> ''
+),
+names(format) AS (
+  VALUES ('YYYY-MM-DD (ISO standard)'), ('YYYY/MM/DD (slash)'), ('YYYY.MM.DD (dot)'),
+         ('DD-Mon-YYYY (abbreviated month)'), ('Month DD, YYYY (full month)'),
+         ('Mon DD, YYYY (abbreviated month)'), ('DD-MM-YYYY'), ('ISO timestamp'), ('UNMATCHED')
+)
+SELECT n.format, count(s.format)::BIGINT AS records
+FROM names n LEFT JOIN shaped s ON s.format = n.format
+GROUP BY n.format
+"""
+
+JOB_DATE_FORMATS_SQL = _DATE_SHAPE_SQL.format(table="job_postings", column="posted_date")
+APPLICATION_DATE_FORMATS_SQL = _DATE_SHAPE_SQL.format(table="job_applications", column="apply_date")
+DATE_FORMAT_CONSISTENCY_SQL = (
+    f"SELECT 'jobs' AS dataset, format, records FROM ({JOB_DATE_FORMATS_SQL})\n"
+    f"UNION ALL\nSELECT 'applications', format, records FROM ({APPLICATION_DATE_FORMATS_SQL})"
+)

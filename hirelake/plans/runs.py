@@ -17,6 +17,7 @@ from hirelake.operators.ordering import global_rank
 from hirelake.plans import analytics, models, quality
 from hirelake.plans.ingest import LOAD_ORDER, load_raw_layer
 from hirelake.sources.tables import TableStore
+from hirelake.session import ts_literal
 
 RAW_TABLES = [raw for _, raw in LOAD_ORDER]
 
@@ -89,7 +90,7 @@ def run_quality_checks(spark: SparkSession, store: TableStore, extracts: dict[st
     """Compute the quality report and store it as table quality_report."""
     report = quality.quality_report(spark, raw_tables(store), extracts["job_postings"],
                                     extracts["job_applications"])
-    store.overwrite("quality_report", report.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")))
+    store.overwrite("quality_report", report.withColumn("run_ts", ts_literal(run_ts)))
     return store.read("quality_report").drop("run_ts")
 
 

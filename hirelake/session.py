@@ -9,9 +9,11 @@ loss of an executor.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # Runtime SQL settings the plans assume. AQE re-plans joins and coalesces
 # shuffle partitions at run time; skew-join splitting keeps a hot key (one
@@ -24,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Event tables hold one folder per day; list a few thousand folders on
+    # the driver instead of launching a listing job per read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -55,3 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/hirelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ts_literal(value: object) -> Column:
+    """A TimestampNTZ literal for a run time, independent of any time zone setting."""
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")

@@ -154,6 +154,43 @@ class TableStore:
         self._publish(name, record)
         return record
 
+    def stage_append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+                     meta: dict | None = None) -> dict:
+        """Write `df` as a new segment of `name` without publishing it.
+
+        Returns the commit record that `publish` makes visible. Until then
+        readers keep seeing the prior version; `read_segment` reads the
+        staged rows alone.
+        """
+        prior = self.current(name)
+        version = (prior["version"] if prior else 0) + 1
+        if prior is not None and partition_by is None:
+            partition_by = prior["partition_by"]
+        segment = self._write_segment(name, df, version, partition_by)
+        return {
+            "version": version,
+            "segments": (prior["segments"] if prior else []) + [segment],
+            "schema": df.schema.json(), "partition_by": list(partition_by or []),
+            "meta": {**(prior["meta"] if prior else {}), **(meta or {})},
+            "staged": segment,
+        }
+
+    def read_segment(self, name: str, record: dict) -> DataFrame:
+        """The rows of the segment staged in `record`."""
+        one = {**record, "segments": [record["staged"]]}
+        stored = StructType.fromJson(json.loads(one["schema"]))
+        read_schema = StructType(list(stored.fields) + [StructField(SEGMENT, StringType(), True)])
+        data_dir = self._data_dir(name)
+        df = self.spark.read.schema(read_schema).option("basePath", data_dir).parquet(
+            f"{data_dir}/{SEGMENT}={record['staged']}")
+        return df.select(*stored.fieldNames())
+
+    def publish(self, name: str, record: dict) -> dict:
+        """Make a staged version visible."""
+        record = {k: v for k, v in record.items() if k != "staged"}
+        self._publish(name, record)
+        return record
+
     def set_meta(self, name: str, meta: dict) -> dict:
         """Publish a version with the same rows and updated metadata."""
         prior = self.current(name)
