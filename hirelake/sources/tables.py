@@ -108,11 +108,16 @@ class TableStore:
         data_dir = self._data_dir(name)
         paths = [f"{data_dir}/{SEGMENT}={seg}" for seg in record["segments"]]
         df = self.spark.read.schema(read_schema).option("basePath", data_dir).parquet(*paths)
-        present = set(stored.fieldNames())
-        return df.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in target.fields
-        ])
+        stored_types = {f.name: f.dataType.simpleString() for f in stored.fields}
+
+        def column(f):
+            if f.name not in stored_types:
+                return F.lit(None).cast(f.dataType).alias(f.name)
+            if stored_types[f.name] == f.dataType.simpleString():
+                return F.col(f.name)
+            return F.col(f.name).cast(f.dataType).alias(f.name)
+
+        return df.select(*[column(f) for f in target.fields])
 
     # -- writes -----------------------------------------------------------
     def _write_segment(self, name: str, df: DataFrame, version: int,
