@@ -120,18 +120,25 @@ def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFra
     return Merge(rows, rejected)
 
 
+def _no_staging(df: DataFrame, label: str) -> DataFrame:
+    return df
+
+
 def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: DataFrame,
-                       stored: DataFrame | None, run_ts: object) -> Merge:
+                       stored: DataFrame | None, run_ts: object,
+                       stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
     """New raw_applications contents.
 
     Accepted lines merge by application_id: links from the first line (or
     the stored row) never change, apply_date comes from the last line. The
     reference check runs after the merge on the links that would be stored,
     so later lines' links are never checked; an application that fails it is
-    rejected with all its lines.
+    rejected with all its lines. `stage` may materialize the parsed lines,
+    which several of the following jobs read.
     """
     missing = missing_required(lines, REQUIRED["job_applications"])
-    accepted = with_parsed_timestamp(lines.where(~missing), "apply_date", "apply_date", as_date=True)
+    accepted = stage(with_parsed_timestamp(lines.where(~missing), "apply_date", "apply_date", as_date=True),
+                     "applications")
     links = first_per_key(accepted, ["application_id"], ORD, ["job_id", "candidate_id"])
     if stored is not None:
         links = links.join(stored.select("application_id"), "application_id", "left_anti")
@@ -155,18 +162,22 @@ def event_lines(lines: DataFrame) -> DataFrame:
 
 
 def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFrame | None,
-                 run_ts: object, run_id: str) -> Merge:
+                 run_ts: object, run_id: str,
+                 stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
     """Rows to append to raw_workflow_events.
 
     Lines naming a loaded application are kept; among complete keys
     (application_id, new_status, parsed time) the first line wins and keys
     already stored are skipped; lines with a NULL status or time are all
-    kept, minus copies already stored.
+    kept, minus copies already stored. `stage` may materialize the parsed
+    lines: the complete and incomplete branches both read them, and without
+    it the optimizer would evaluate the date rule once more inside the
+    filter that separates them.
     """
     missing = missing_required(lines, REQUIRED["workflow_events"])
     known, orphans = split_by_reference(lines.where(~missing), "application_id",
                                         raw_applications, "application_id")
-    parsed = event_lines(known)
+    parsed = stage(event_lines(known), "events")
     complete = F.col("new_status").isNotNull() & F.col("event_timestamp").isNotNull()
     stored_complete = stored.where(complete) if stored is not None else None
     stored_incomplete = stored.where(~complete) if stored is not None else None
@@ -241,13 +252,13 @@ def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     step("raw_education")
 
     applications = merge_applications(extracts["job_applications"], store.read("raw_jobs"), raw_candidates,
-                                      read_raw(store, "raw_applications"), run_ts)
+                                      read_raw(store, "raw_applications"), run_ts, stage=store.stage)
     store.overwrite("raw_applications", applications.rows)
     rejected.append(applications.rejected)
     step("raw_applications")
 
     events = merge_events(extracts["workflow_events"], store.read("raw_applications"),
-                          read_raw(store, "raw_workflow_events"), run_ts, run_id)
+                          read_raw(store, "raw_workflow_events"), run_ts, run_id, stage=store.stage)
     write_events(store, "raw_workflow_events", events.rows)
     rejected.append(events.rejected)
     step("raw_workflow_events")
@@ -257,6 +268,7 @@ def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     for r in rejected[1:]:
         all_rejected = all_rejected.unionByName(r)
     store.overwrite(quarantine_name, all_rejected.withColumn("run_ts", _ts(run_ts)))
+    store.drop_staged()
     step("quarantine")
     return load_summary(spark, store, quarantine_name)
 

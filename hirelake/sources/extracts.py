@@ -56,14 +56,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A single extract file with one row group scans as one task; the date
-    rule and the other per-line work then run on one core. A round-robin
-    repartition (after ``_ord`` is captured, so file order is kept) lets
-    every core take part. Large extracts already split into many tasks and
-    are left as they are.
+    rule and the other per-line work then run on one core. Hash
+    partitioning on the file position (captured before the shuffle, so file
+    order is kept) lets every core take part; unlike a round-robin
+    repartition it is deterministic on retry without sorting every row
+    first. Large extracts already split into many tasks and are left as
+    they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.col(ORD))
     return df
 
 

@@ -42,6 +42,7 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._staged: list[str] = []
 
     # -- layout -----------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -196,6 +197,26 @@ class TableStore:
         self._publish(name, record)
         return record
 
+    def stage(self, df: DataFrame, label: str) -> DataFrame:
+        """Write `df` once to a scratch table of this store and read it back.
+
+        Used to materialize an expensive intermediate result (such as parsed
+        extract lines) that several later jobs read: it is computed once,
+        its lineage is cut, and the copy sits in the shared folder, so it
+        survives the loss of an executor. `drop_staged` removes the copies
+        this store object made.
+        """
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        self._staged.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_staged(self) -> None:
+        """Delete the scratch tables written by `stage` on this object."""
+        for path in self._staged:
+            self._fs.delete(self._Path(path), True)
+        self._staged = []
+
     def set_meta(self, name: str, meta: dict) -> dict:
         """Publish a version with the same rows and updated metadata."""
         prior = self.current(name)

@@ -92,7 +92,7 @@ class EventBatchLoader:
             return
         applications = store.read("raw_applications")
         merged = merge_events(batch, applications, read_raw(store, RAW_EVENTS), self.run_ts,
-                              f"s{batch_id}-{uuid.uuid4().hex[:8]}")
+                              f"s{batch_id}-{uuid.uuid4().hex[:8]}", stage=store.stage)
         if not _done(store, QUARANTINE, batch_id):
             store.append(QUARANTINE, merged.rejected.withColumn("run_ts", ts_literal(self.run_ts)),
                          meta={BATCH: batch_id})
@@ -105,6 +105,7 @@ class EventBatchLoader:
         if "alerts" in self.views and not _done(store, ALERTS, batch_id):
             self._append_alerts(added, applications, batch_id)
         store.publish(RAW_EVENTS, staged)
+        store.drop_staged()
 
     def _update_counts(self, added: DataFrame, batch_id: int) -> None:
         delta = added.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
