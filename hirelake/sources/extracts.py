@@ -86,8 +86,8 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType,
     df = (
         spark.read.option("header", True).option("escape", '"')
         .option("multiLine", multiline).option("mode", "PERMISSIVE")
-        .option("enforceSchema", False)
-        .schema(schema).csv(path)
+        .option("inferSchema", False)
+        .csv(path)
     )
     df = _bind_by_name(_with_split_order(df), schema)
     if empty_as_blank:
@@ -126,9 +126,7 @@ def read_json_lines_extract(spark: SparkSession, path: str, schema: StructType,
         read_schema = StructType(schema.fields + [StructField(corrupt_column, StringType(), True)])
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = _with_split_order(reader.schema(read_schema).json(path))
-    out = _bind_by_name(df, schema)
-    if corrupt_column:
-        out = out.withColumn(corrupt_column, df[corrupt_column])
+    out = _bind_by_name(df, read_schema)
     return out
 
 
