@@ -196,20 +196,24 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     return Merge(rows, rejected)
 
 
-def write_events(store: TableStore, name: str, rows: DataFrame, meta: dict | None = None) -> dict:
-    """Append event rows, laid out by event date.
-
-    Range partitioning on (event_date, application_id) before the write
-    gives each task a contiguous slice of dates, so a load writes about one
-    file per task plus one per date instead of one per task and date, and
-    large dates are still split over several tasks. The partition count is
-    the session's shuffle partitions, given explicitly so that adaptive
-    execution does not merge a small batch into a single writing task.
+def events_by_date(rows: DataFrame) -> DataFrame:
+    """Event rows laid out for a write partitioned by event date.
+
+    Range partitioning on (event_date, application_id) gives each task a
+    contiguous slice of dates, so a write makes about one file per task plus
+    one per date instead of one per task and date, and large dates are still
+    split over several tasks. The partition count is the session's shuffle
+    partitions, given explicitly so that adaptive execution does not merge a
+    small batch into a single writing task.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = rows.repartitionByRange(n, "event_date", "application_id").sortWithinPartitions(
+    return rows.repartitionByRange(n, "event_date", "application_id").sortWithinPartitions(
         "event_date", "application_id", "event_timestamp")
-    return store.append(name, laid_out, partition_by=["event_date"], meta=meta)
+
+
+def write_events(store: TableStore, name: str, rows: DataFrame, meta: dict | None = None) -> dict:
+    """Append event rows to `name`, partitioned by event date (untimed rows under NULL)."""
+    return store.append(name, events_by_date(rows), partition_by=["event_date"], meta=meta)
 
 
 def read_raw(store: TableStore, name: str) -> DataFrame | None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.operators.ordering import global_rank
 from hirelake.plans import analytics, models, quality
-from hirelake.plans.ingest import LOAD_ORDER, load_raw_layer
+from hirelake.plans.ingest import LOAD_ORDER, events_by_date, load_raw_layer, write_events
 from hirelake.sources.tables import TableStore
 from hirelake.session import ts_literal
 
@@ -63,9 +63,9 @@ def build_fct_workflow_events(store: TableStore, run_ts: object, run_id: str) ->
     rows = models.fct_event_rows(raw, stored, run_ts, run_id)
     if stored is not None and stored.where(models.incomplete_event()).limit(1).count() > 0:
         kept = stored.where(~models.incomplete_event())
-        store.overwrite("fct_workflow_events", kept.unionByName(rows), partition_by=["event_date"])
+        store.overwrite("fct_workflow_events", events_by_date(kept.unionByName(rows)), partition_by=["event_date"])
     else:
-        store.append("fct_workflow_events", rows, partition_by=["event_date"])
+        write_events(store, "fct_workflow_events", rows)
 
 
 def build_warehouse(spark: SparkSession, store: TableStore, run_ts: object) -> DataFrame:

@@ -30,7 +30,7 @@ from hirelake.session import ts_literal
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 from hirelake import schemas
-from hirelake.plans.ingest import merge_events, read_raw
+from hirelake.plans.ingest import events_by_date, merge_events, read_raw
 from hirelake.plans.models import application_event_summary
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.sources.extracts import ORD
@@ -96,9 +96,8 @@ class EventBatchLoader:
         if not _done(store, QUARANTINE, batch_id):
             store.append(QUARANTINE, merged.rejected.withColumn("run_ts", ts_literal(self.run_ts)),
                          meta={BATCH: batch_id})
-        n = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = merged.rows.repartitionByRange(n, "event_date", "application_id")
-        staged = store.stage_append(RAW_EVENTS, rows, partition_by=["event_date"], meta={BATCH: batch_id})
+        staged = store.stage_append(RAW_EVENTS, events_by_date(merged.rows), partition_by=["event_date"],
+                                    meta={BATCH: batch_id})
         added = store.read_segment(RAW_EVENTS, staged)
         if "daily_counts" in self.views and not _done(store, DAILY_COUNTS, batch_id):
             self._update_counts(added, batch_id)
