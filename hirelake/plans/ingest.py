@@ -137,8 +137,8 @@ def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: Da
     which several of the following jobs read.
     """
     missing = missing_required(lines, REQUIRED["job_applications"])
-    accepted = stage(with_parsed_timestamp(lines.where(~missing), "apply_date", "apply_date", as_date=True),
-                     "applications")
+    parsed = with_parsed_timestamp(lines.where(~missing), "apply_date", "_apply_date", as_date=True)
+    accepted = stage(parsed, "applications")
     links = first_per_key(accepted, ["application_id"], ORD, ["job_id", "candidate_id"])
     if stored is not None:
         links = links.join(stored.select("application_id"), "application_id", "left_anti")
@@ -146,6 +146,7 @@ def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: Da
     _, bad_candidate = split_by_reference(links, "candidate_id", raw_candidates, "candidate_id")
     orphan_ids = bad_job.select("application_id").unionByName(bad_candidate.select("application_id"))
     ok, orphan_lines = split_by_key_set(accepted, "application_id", orphan_ids, "application_id")
+    ok = ok.drop("apply_date").withColumnRenamed("_apply_date", "apply_date")
     table = upsert(stored, ok, ["application_id"], update_cols=["apply_date"],
                    keep_cols=["job_id", "candidate_id"], order_col=ORD, run_ts=run_ts)
     rejected = (

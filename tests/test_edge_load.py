@@ -162,3 +162,20 @@ def test_quarantine_reasons(spark, scratch):
     assert summary["raw_applications"].rejected_lines == 2
     assert summary["raw_applications"].row_count == 6
     assert summary["raw_workflow_events"].rejected_lines == 2
+
+
+def test_rejected_lines_keep_raw_text(spark, scratch):
+    jobs = write_extract(spark, scratch, "job_postings", JOBS)
+    cands = write_extract(spark, scratch, "candidate_profiles", CANDIDATES)
+    edu = write_extract(spark, scratch, "education_records", EDUCATION)
+    apps = write_extract(spark, scratch, "job_applications", APPLICATIONS + [("A8", "J9", "C1", " 2025/1/5 ")])
+    events = write_extract(spark, scratch, "workflow_events", EVENTS)
+    store = TableStore(spark, f"{scratch}/warehouse")
+    extracts = {"job_postings": jobs, "candidate_profiles": cands, "education_records": edu,
+                "job_applications": apps, "workflow_events": events}
+    load_raw_layer(spark, extracts, store, RUN)
+    name = [n for n in store._fs.listStatus(store._Path(store.root)) if n.getPath().getName().startswith("quarantine_")]
+    rows = store.read(name[0].getPath().getName()).collect()
+    assert [(r.table_name, r.reason, json.loads(r.record)) for r in rows] == [
+        ("job_applications", "orphan",
+         {"application_id": "A8", "job_id": "J9", "candidate_id": "C1", "apply_date": " 2025/1/5 "})]
