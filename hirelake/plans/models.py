@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import trim_spaces
+from hirelake.operators.constraints import split_by_key_set
 from hirelake.operators.merge import add_missing_columns, delete_where, insert_missing, unique_row_id, upsert
 from hirelake.session import ts_literal
 
@@ -166,8 +167,11 @@ def update_fct_applications(stored: DataFrame, raw_applications: DataFrame, raw_
     full rebuild in every business column.
     """
     stored = evolve_fct_applications(stored)
-    apps = raw_applications.join(touched, "application_id", "left_semi")
-    events = raw_events.join(touched, "application_id", "left_semi")
+    # The touched ids are usually a small set: broadcast them after a size
+    # check, so the raw events (where one application may hold a large
+    # share) are filtered in place instead of shuffled by application.
+    _, apps = split_by_key_set(raw_applications, "application_id", touched, "application_id")
+    _, events = split_by_key_set(raw_events, "application_id", touched, "application_id")
     rows = fct_application_rows(apps, events).withColumn("_ord", _single_row_order())
     out = upsert(stored, rows, ["application_id"], FACT_UPDATE, ["apply_date"], "_ord", run_ts)
     return out.select(*schemas.columns(schemas.FCT_APPLICATIONS))
