@@ -30,3 +30,38 @@ def test_extract_scan_prunes_columns(spark, data_dir):
     for unused in ("job_id", "candidate_id", "apply_date"):
         assert unused not in read_schema
     assert "PushedFilters: [IsNotNull(application_id)]" in plan
+
+
+def test_hot_application_join_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from hirelake.plans import quality
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # One application holds two thirds of 300k events.
+        events = spark.range(300000).select(
+            F.when(F.col("id") % 3 != 0, F.lit("APP0"))
+            .otherwise(F.concat(F.lit("APP"), (F.col("id") % 5000).cast("string"))).alias("application_id"),
+            F.lit("Hired").alias("new_status"),
+            F.timestamp_add("SECOND", F.col("id"), F.lit("2024-01-01 00:00:00").cast("timestamp_ntz"))
+            .alias("event_timestamp"))
+        apps = spark.range(5000).select(F.concat(F.lit("APP"), F.col("id").cast("string")).alias("application_id"),
+                                        F.lit("2025-01-01").cast("date").alias("apply_date"))
+        df = quality.hired_before_applied(events, apps)
+        assert len(df.collect()) == 300000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
