@@ -385,3 +385,13 @@ DATE_FORMAT_CONSISTENCY_SQL = (
     f"SELECT 'jobs' AS dataset, format, records FROM ({JOB_DATE_FORMATS_SQL})\n"
     f"UNION ALL\nSELECT 'applications', format, records FROM ({APPLICATION_DATE_FORMATS_SQL})"
 )
+
+ORPHAN_EDUCATION_SQL = """
+SELECT candidate_id, count(*)::BIGINT AS lines
+FROM education_records
+WHERE candidate_id IS NOT NULL
+  AND candidate_id NOT IN (
+    SELECT candidate_id FROM candidate_profiles
+    WHERE candidate_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL)
+GROUP BY candidate_id
+"""

@@ -21,6 +21,7 @@ CASES = {
     "job_date_formats": (jobs.job_date_formats, quality.JOB_DATE_FORMATS_SQL),
     "application_date_formats": (jobs.application_date_formats, quality.APPLICATION_DATE_FORMATS_SQL),
     "date_format_consistency": (jobs.date_format_consistency, quality.DATE_FORMAT_CONSISTENCY_SQL),
+    "orphan_education": (jobs.orphan_education, quality.ORPHAN_EDUCATION_SQL),
 }
 
 
