@@ -221,8 +221,13 @@ def read_raw(store: TableStore, name: str) -> DataFrame | None:
     return store.read(name) if store.exists(name) else None
 
 
+class LoadRejected(ValueError):
+    """Raised by a strict load when an extract has lines the raw tables reject."""
+
+
 def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: TableStore,
-                   run_ts: object, on_step: Callable[[str], None] | None = None) -> DataFrame:
+                   run_ts: object, on_step: Callable[[str], None] | None = None,
+                   on_violation: str = "quarantine") -> DataFrame:
     """Load all five extracts into the raw tables under one run timestamp.
 
     Parents load before children and reference checks read the parent raw
@@ -231,7 +236,13 @@ def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     running the load again completes it. Rejected lines go to the table
     ``quarantine_<run id>``. Returns one row per raw table: table_name,
     row_count (rows stored after the run) and rejected_lines.
+
+    With ``on_violation="fail"`` the load stops, before writing the table,
+    at the first extract that has rejected lines; tables written earlier in
+    the run keep their new versions and the others their prior ones.
     """
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError("on_violation must be 'quarantine' or 'fail'")
     run_id = uuid.uuid4().hex[:12]
     rejected: list[DataFrame] = []
 
@@ -239,12 +250,20 @@ def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: T
         if on_step is not None:
             on_step(name)
 
+    def check(merge: Merge, table: str) -> None:
+        if on_violation == "fail":
+            bad = merge.rejected.limit(1).collect()
+            if bad:
+                raise LoadRejected(f"{table}: rejected line {bad[0].record} ({bad[0].reason})")
+
     jobs = merge_jobs(extracts["job_postings"], read_raw(store, "raw_jobs"), run_ts)
+    check(jobs, "raw_jobs")
     store.overwrite("raw_jobs", jobs.rows)
     rejected.append(jobs.rejected)
     step("raw_jobs")
 
     candidates = merge_candidates(extracts["candidate_profiles"], read_raw(store, "raw_candidates"), run_ts)
+    check(candidates, "raw_candidates")
     store.overwrite("raw_candidates", candidates.rows)
     rejected.append(candidates.rejected)
     step("raw_candidates")
@@ -252,18 +271,21 @@ def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     raw_candidates = store.read("raw_candidates")
     education = merge_education(extracts["education_records"], raw_candidates,
                                 read_raw(store, "raw_education"), run_ts, run_id)
+    check(education, "raw_education")
     store.append("raw_education", education.rows)
     rejected.append(education.rejected)
     step("raw_education")
 
     applications = merge_applications(extracts["job_applications"], store.read("raw_jobs"), raw_candidates,
                                       read_raw(store, "raw_applications"), run_ts, stage=store.stage)
+    check(applications, "raw_applications")
     store.overwrite("raw_applications", applications.rows)
     rejected.append(applications.rejected)
     step("raw_applications")
 
     events = merge_events(extracts["workflow_events"], store.read("raw_applications"),
                           read_raw(store, "raw_workflow_events"), run_ts, run_id, stage=store.stage)
+    check(events, "raw_workflow_events")
     write_events(store, "raw_workflow_events", events.rows)
     rejected.append(events.rejected)
     step("raw_workflow_events")

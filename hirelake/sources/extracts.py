@@ -127,6 +127,11 @@ def read_json_lines_extract(spark: SparkSession, path: str, schema: StructType,
         reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
     df = _with_split_order(reader.schema(read_schema).json(path))
     out = _bind_by_name(df, read_schema)
+    if corrupt_column:
+        # Spark keeps fields parsed before the error; a bad line keeps none.
+        bad = F.col(corrupt_column).isNotNull()
+        out = out.select(*[F.when(~bad, F.col(c)).alias(c) for c in schemas.columns(schema)],
+                         corrupt_column, ORD)
     return out
 
 
@@ -139,3 +144,37 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All five extracts from `folder`, each stored as ``<name>.parquet``."""
     folder = folder.rstrip("/")
     return {name: read_extract(spark, f"{folder}/{name}.parquet", name) for name in schemas.EXTRACTS}
+
+
+# File names of the original extracts, by extract name.
+SOURCE_FILES = {
+    "job_postings": "jobs.csv",
+    "candidate_profiles": "candidates.json",
+    "education_records": "education.csv",
+    "job_applications": "applications.csv",
+    "workflow_events": "workflow_events.jsonl",
+}
+
+
+def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five extracts from their original files in `folder`.
+
+    CSV files have a header row (fields bound by name, empty fields read as
+    ''), candidates are one JSON array whose skills may hold any JSON value,
+    and events are JSON Lines; a line that is not valid JSON reads with all
+    fields NULL, so the loader rejects it as missing its required field.
+    """
+    folder = folder.rstrip("/")
+    return {
+        "job_postings": read_csv_extract(spark, f"{folder}/{SOURCE_FILES['job_postings']}", schemas.JOB_POSTINGS),
+        "candidate_profiles": read_json_array_extract(
+            spark, f"{folder}/{SOURCE_FILES['candidate_profiles']}", schemas.CANDIDATE_PROFILES,
+            variant_fields=("skills",)),
+        "education_records": read_csv_extract(
+            spark, f"{folder}/{SOURCE_FILES['education_records']}", schemas.EDUCATION_RECORDS),
+        "job_applications": read_csv_extract(
+            spark, f"{folder}/{SOURCE_FILES['job_applications']}", schemas.JOB_APPLICATIONS),
+        "workflow_events": read_json_lines_extract(
+            spark, f"{folder}/{SOURCE_FILES['workflow_events']}", schemas.WORKFLOW_EVENTS,
+            corrupt_column="_corrupt_record").drop("_corrupt_record"),
+    }

@@ -179,3 +179,61 @@ def test_rejected_lines_keep_raw_text(spark, scratch):
     assert [(r.table_name, r.reason, json.loads(r.record)) for r in rows] == [
         ("job_applications", "orphan",
          {"application_id": "A8", "job_id": "J9", "candidate_id": "C1", "apply_date": " 2025/1/5 "})]
+
+
+def _write_source_files(folder: str, extra_event_line: str | None = None) -> None:
+    import csv
+
+    def write_csv(name, header, rows):
+        with open(f"{folder}/{name}", "w", newline="", encoding="utf-8") as f:
+            w = csv.writer(f)
+            w.writerow(header)
+            w.writerows(["" if v is None else v for v in r] for r in rows)
+
+    write_csv("jobs.csv", ["job_id", "title", "department", "posted_date", "status"], JOBS)
+    write_csv("education.csv", ["candidate_id", "degree", "institution", "year"], EDUCATION)
+    write_csv("applications.csv", ["application_id", "job_id", "candidate_id", "apply_date"], APPLICATIONS)
+    records = []
+    for cid, fn, ln, email, phone, skills in CANDIDATES:
+        rec = {"candidate_id": cid, "first_name": fn, "last_name": ln}
+        if email is not None:
+            rec["email"] = email
+        if phone is not None:
+            rec["phone"] = phone
+        if skills is not None:
+            rec["skills"] = json.loads(skills)
+        records.append(rec)
+    with open(f"{folder}/candidates.json", "w", encoding="utf-8") as f:
+        json.dump(records, f, ensure_ascii=False)
+    with open(f"{folder}/workflow_events.jsonl", "w", encoding="utf-8") as f:
+        for app, old, new, ts in EVENTS:
+            f.write(json.dumps({"application_id": app, "old_status": old, "new_status": new,
+                                "event_timestamp": ts}) + "\n")
+        if extra_event_line is not None:
+            f.write(extra_event_line + "\n")
+
+
+def test_load_from_original_files(spark, scratch):
+    from hirelake.sources.extracts import read_source_files
+
+    _write_source_files(scratch)
+    store = TableStore(spark, f"{scratch}/warehouse")
+    summary = load_raw_layer(spark, read_source_files(spark, scratch), store, RUN)
+    counts = {r.table_name: r.row_count for r in summary.collect()}
+    assert counts == {"raw_jobs": 4, "raw_candidates": 2, "raw_education": 2,
+                      "raw_applications": 6, "raw_workflow_events": 9}
+    depts = {r.job_id: r.department for r in store.read("raw_jobs").collect()}
+    assert depts["J2"] == "" and depts["J3"] == "  "
+
+
+def test_strict_load_stops_on_a_bad_line(spark, scratch):
+    from hirelake.plans.ingest import LoadRejected
+    from hirelake.sources.extracts import read_source_files
+
+    # A malformed JSON line, made up for the test.
+    _write_source_files(scratch, extra_event_line='{"application_id": "A1", "new_status": ')
+    store = TableStore(spark, f"{scratch}/warehouse")
+    with pytest.raises(LoadRejected):
+        load_raw_layer(spark, read_source_files(spark, scratch), store, RUN, on_violation="fail")
+    assert store.read("raw_applications").count() == 6
+    assert not store.exists("raw_workflow_events")
