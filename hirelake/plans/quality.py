@@ -291,7 +291,7 @@ def stale_apply_dates(fct_applications: DataFrame, raw_applications: DataFrame)
         F.datediff("raw_apply_date", "fact_apply_date").alias("days_diff"))
 
 
-# -- reference SQL (DuckDB, extracts registered as views under their names) --
+# -- expected results as SQL (DuckDB, extracts registered as views under their names) --
 # Independent statements of what some checks return, used by the tests.
 
 DUPLICATE_APPLICATIONS_SQL = """

@@ -1,4 +1,4 @@
-"""Checks compared with their reference SQL run by DuckDB over the same extracts."""
+"""Checks compared with SQL statements of their results, run by DuckDB over the same extracts."""
 
 from __future__ import annotations
 
