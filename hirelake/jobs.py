@@ -53,7 +53,6 @@ class Workspace:
 
     def load_partial(self, upto: str) -> None:
         """Load only the raw tables up to `upto` in load order (parents first)."""
-        run_id = "partial"
         x, store = self.extracts, self.store
         store.overwrite("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS).rows)
         if upto == "raw_jobs":
@@ -65,7 +64,7 @@ class Workspace:
             x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS).rows)
         if upto == "raw_applications":
             return
-        raise ValueError(f"unknown table {upto} ({run_id})")
+        raise ValueError(f"load_partial stops at raw_jobs, raw_candidates or raw_applications, not {upto}")
 
 
 def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from hirelake.session import ts_literal
 
 _RANK = "_merge_rank"
-_LAYER = "_merge_layer"
 
 
 def _rank(layer: int, order: Column | None) -> Column:

@@ -70,7 +70,7 @@ def build_dim_candidate(raw_candidates: DataFrame, raw_education: DataFrame,
 EVENT_KEY = ["application_id", "new_status", "event_timestamp"]
 
 
-def incomplete_event(df: DataFrame | None = None) -> F.Column:
+def incomplete_event() -> F.Column:
     """True for events lacking an application, a status or a time."""
     return (F.col("application_id").isNull() | F.col("new_status").isNull()
             | F.col("event_timestamp").isNull())
