@@ -18,6 +18,7 @@ stops when no label changes, which is the exact answer.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
                   .select(F.col("a.node").alias("node"),
                           F.least(F.col("a.component"),
                                   F.coalesce(F.col("b.component"), F.col("a.component"))).alias("component"))
-                  .checkpoint())
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        # Persisting first lets the checkpoint write reuse the computed round;
+        # once written, the round is read from the checkpoint folder.
+        cached = jumped
+        jumped = cached.checkpoint()
+        cached.unpersist()
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.component") != F.col("o.component")).limit(1).count())
         labels = jumped

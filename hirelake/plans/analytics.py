@@ -140,9 +140,13 @@ def status_transition_counts(fct_events: DataFrame) -> DataFrame:
 
 
 def daily_event_volume(raw_events: DataFrame) -> DataFrame:
-    """Raw events per calendar date of event_timestamp; untimed rows under NULL."""
-    return (raw_events.groupBy(F.to_date("event_timestamp").alias("event_date"))
-            .agg(F.count(F.lit(1)).alias("events")))
+    """Raw events per calendar date of event_timestamp; untimed rows under NULL.
+
+    A stored event table carries the date as its partition column, so the
+    count reads partition values only and no data column.
+    """
+    date = F.col("event_date") if "event_date" in raw_events.columns else F.to_date("event_timestamp")
+    return raw_events.groupBy(date.alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def skills_frequency(raw_candidates: DataFrame) -> DataFrame:
