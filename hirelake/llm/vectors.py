@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from hirelake.llm.staging import components, link_roots, staged
 
 MIN_COSINE = 0.9
-TREES = 8
-SPILL = 0.06
+TREES = 6
+SPILL = 0.04
 LEAF_ROWS = 1000
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE_LEAF = 24
@@ -113,7 +113,7 @@ def near_vectors(table: DataFrame, min_cosine: float = MIN_COSINE, seed: int = 1
     left out; other columns are ignored.
     """
     rows = table.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding")
-    sound = rows.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    sound = rows.where(usable(F.col("embedding"))).select("vec_id", F.col("embedding").alias("vector"))
     classes = staged(sound.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                      .withColumn("width", F.size("vector")), "vector-classes")
     links = [forest_links(classes.where(F.col("width") == row["width"]).drop("width"), row["width"], row["n"],
@@ -151,11 +151,12 @@ def forest_links(classes: DataFrame, width: int, count: int, min_cosine: float,
                 batch = batch.reset_index(drop=True)
                 units = unit(np.stack(batch["vector"].to_numpy()))
                 for tree in trees:
-                    for leaf, found in route(tree, units, np.arange(len(batch))):
-                        yield batch.iloc[found].assign(leaf=leaf)
+                    leaves, found = zip(*route(tree, units, np.arange(len(batch))))
+                    yield batch.iloc[np.concatenate(found)].assign(leaf=np.repeat(leaves, [len(f) for f in found]))
 
+    kind = classes.schema["vector"].dataType.simpleString()
     spread = classes.select("node", "copies", "vector").mapInPandas(
-        routed, "node long, copies long, vector array<double>, leaf long")
+        routed, f"node long, copies long, vector {kind}, leaf long")
     # Leaves are written before they are compared with themselves.
     parts = staged(in_parts(spread, "leaf"), "leaves")
 
