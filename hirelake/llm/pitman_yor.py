@@ -31,7 +31,7 @@ STRENGTH = 1.0
 SWEEPS = 8
 BURN_IN = 3
 SEATED_TOGETHER = 400_000
-HEAD_WORDS = 100_000
+HEAD_WORDS = 40_000
 TEXTS_TOGETHER = 1000
 
 
@@ -196,6 +196,19 @@ def fit(docs: DataFrame, seed: int = 5) -> Model:
                  (STRENGTH + root_discount * vocabulary) / root)
 
 
+def frequent_words(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of about HEAD_WORDS frequent words, their counts, and their probabilities in each context."""
+    rank = min(1.0, max(0.0, 1 - HEAD_WORDS / max(model.vocabulary, 1)))
+    least = model.words.agg(F.percentile_approx("customers", F.lit(rank), 100_000)).first()[0] if rank else 0
+    head = model.words.where(F.col("customers") > F.lit(least))
+    words = head.select("word", "customers", "parent").toPandas().sort_values("word")
+    chances = np.outer(words["parent"].to_numpy(float), model.backoff)
+    own = head.select("word", F.inline("seen")).toPandas()
+    spot = np.searchsorted(words["word"].to_numpy("int64"), own["word"].to_numpy("int64"))
+    chances[spot, own["context"].to_numpy("int64")] += own["own"].to_numpy(float)
+    return words["word"].to_numpy("int64"), words["customers"].to_numpy("int64"), chances
+
+
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Score whole texts of `docs` (doc_id, text) in log10 probability.
 
@@ -205,12 +218,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     its end token. Rows that repeat an id are added up in one row, and rows
     without an id are left out. Without training texts every token is unseen.
     """
-    head = model.words.orderBy(F.desc("customers"), "word").limit(HEAD_WORDS).toPandas().sort_values("word")
-    head_words, head_counts = head["word"].to_numpy("int64"), head["customers"].to_numpy("int64")
-    chances = np.outer(head["parent"].to_numpy(float), model.backoff)
-    for at, seen in enumerate(head["seen"]):
-        for entry in seen:
-            chances[at, entry["context"]] += entry["own"]
+    head_words, head_counts, chances = frequent_words(model)
     head_scores = np.log10(chances)
     smoothed = model.train_tokens + 0.5 * (model.vocabulary + 1)
     head_base = np.log10((head_counts + 0.5) / smoothed)
