@@ -247,7 +247,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         looked_up, "doc_id long, word long, context int, n long, n_known long, base_score double, score double"),
         "token-scores")
     backoff = F.array(*[F.lit(float(b)) for b in model.backoff])[F.col("context")]
-    own = F.coalesce(F.filter("seen", lambda s: s["context"] == F.col("context"))[0]["own"], F.lit(0.0))
+    own = F.coalesce(F.get(F.filter("seen", lambda s: s["context"] == F.col("context")), F.lit(0))["own"], F.lit(0.0))
     chance = F.coalesce(F.col("parent") * backoff + own, F.lit(model.unseen) * backoff)
     base = (F.coalesce("customers", F.lit(0)) + 0.5) / F.lit(float(smoothed))
     rare = found.where("word IS NOT NULL").select("doc_id", "word", "context", "n").join(model.words, "word", "left")
