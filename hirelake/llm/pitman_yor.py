@@ -31,7 +31,7 @@ STRENGTH = 1.0
 SWEEPS = 8
 BURN_IN = 3
 SEATED_TOGETHER = 400_000
-HEAD_WORDS = 40_000
+HEAD_WORDS = 20_000
 TEXTS_TOGETHER = 1000
 
 
