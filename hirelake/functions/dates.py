@@ -113,8 +113,10 @@ def timestamp_from_parts(parts: Column) -> Column:
     plain = offset.isin("", "Z")
     minutes = F.when(plain, F.lit(0)).otherwise(
         F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)) * (off_h * 60 + off_m))
-    valid = (year >= 1) & (plain | ((off_h < 24) & (off_m < 60)))
-    return F.when(valid, F.timestamp_add("MINUTE", -minutes, local))
+    valid = (year >= 1) & (seconds < 60) & (plain | ((off_h < 24) & (off_m < 60)))
+    utc = F.timestamp_add("MINUTE", -minutes, local)
+    # An offset can move the first or last hours of the calendar out of it.
+    return F.when(valid & F.year(utc).between(1, 9999), utc)
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -155,14 +157,14 @@ def with_parsed_timestamp(df: DataFrame, source: str, target: str, as_date: bool
 # pattern also accepts three-letter names, the abbreviated-month comma shape
 # only ever counts what the earlier shapes leave, which is nothing.
 DATE_SHAPES = [
-    ("YYYY-MM-DD (ISO standard)", r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}$"),
-    ("YYYY/MM/DD (slash)", r"^\p{Nd}{4}/\p{Nd}{2}/\p{Nd}{2}$"),
-    ("YYYY.MM.DD (dot)", r"^\p{Nd}{4}\.\p{Nd}{2}\.\p{Nd}{2}$"),
-    ("DD-Mon-YYYY (abbreviated month)", r"^\p{Nd}{2}-[A-Za-z]{3}-\p{Nd}{4}$"),
-    ("Month DD, YYYY (full month)", r"^[A-Za-z]+ \p{Nd}{1,2}, \p{Nd}{4}$"),
-    ("Mon DD, YYYY (abbreviated month)", r"^[A-Za-z]{3} \p{Nd}{1,2}, \p{Nd}{4}$"),
-    ("DD-MM-YYYY", r"^\p{Nd}{2}-\p{Nd}{2}-\p{Nd}{4}$"),
-    ("ISO timestamp", r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}T\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2}$"),
+    ("YYYY-MM-DD (ISO standard)", r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}\z"),
+    ("YYYY/MM/DD (slash)", r"^\p{Nd}{4}/\p{Nd}{2}/\p{Nd}{2}\z"),
+    ("YYYY.MM.DD (dot)", r"^\p{Nd}{4}\.\p{Nd}{2}\.\p{Nd}{2}\z"),
+    ("DD-Mon-YYYY (abbreviated month)", r"^\p{Nd}{2}-[A-Za-z]{3}-\p{Nd}{4}\z"),
+    ("Month DD, YYYY (full month)", r"^[A-Za-z]+ \p{Nd}{1,2}, \p{Nd}{4}\z"),
+    ("Mon DD, YYYY (abbreviated month)", r"^[A-Za-z]{3} \p{Nd}{1,2}, \p{Nd}{4}\z"),
+    ("DD-MM-YYYY", r"^\p{Nd}{2}-\p{Nd}{2}-\p{Nd}{4}\z"),
+    ("ISO timestamp", r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}T\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2}\z"),
 ]
 UNMATCHED = "UNMATCHED"
 SHAPE_NAMES = [name for name, _ in DATE_SHAPES] + [UNMATCHED]

@@ -20,7 +20,7 @@ from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.operators.merge import occurrence_numbers, stable_key
 from hirelake.plans import analytics, ingest, models, quality, runs
 from hirelake.plans.ingest import EVENT_COLUMNS, load_raw_layer
-from hirelake.session import apply_recommended_conf, work_root
+from hirelake.session import apply_recommended_conf, ts_literal, work_root
 from hirelake.sources.extracts import ORD, read_extracts
 from hirelake.sources.tables import TableStore
 
@@ -54,18 +54,23 @@ class Workspace:
     def load_partial(self, upto: str) -> None:
         """Load only the raw tables up to `upto` in load order (parents first)."""
         x, store = self.extracts, self.store
-        store.overwrite("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS).rows)
+        self._keep("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS))
         if upto == "raw_jobs":
             return
-        store.overwrite("raw_candidates", ingest.merge_candidates(x["candidate_profiles"], None, RUN_TS).rows)
+        self._keep("raw_candidates", ingest.merge_candidates(x["candidate_profiles"], None, RUN_TS))
         if upto == "raw_candidates":
             return
-        store.overwrite("raw_applications", ingest.merge_applications(
-            x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS).rows)
+        self._keep("raw_applications", ingest.merge_applications(
+            x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS))
         if upto == "raw_applications":
             return
         raise ValueError(f"load_partial stops at raw_jobs, raw_candidates or raw_applications, not {upto}")
 
+    def _keep(self, table: str, merged: ingest.Merge) -> None:
+        """Store a merge's rows, and the lines it rejected with their reasons."""
+        self.store.overwrite(table, merged.rows)
+        self.store.append("quarantine", merged.rejected.withColumn("run_ts", ts_literal(RUN_TS)))
+
 
 def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five extracts, after applying the runtime settings the jobs assume."""
@@ -97,6 +102,16 @@ def current_status_distribution(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.current_status_distribution(ws.warehouse("fct_applications"))
 
 
+def time_to_first_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "time_to_first_screen")
+    return analytics.time_to_first_screen(ws.warehouse("fct_applications"), ws.warehouse("fct_workflow_events"))
+
+
+def weekly_hires_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "weekly_hires_by_department")
+    return analytics.weekly_hires_by_department(ws.warehouse("fct_applications"), ws.warehouse("dim_job"))
+
+
 def hire_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "hire_rate_by_department")
     return analytics.hire_rate_by_department(ws.warehouse("fct_applications"), ws.warehouse("dim_job"))
@@ -390,7 +405,7 @@ def _stream_workspace(spark: SparkSession, source_dir: str, name: str) -> Worksp
 
 def _events_stream(spark: SparkSession, source_dir: str):
     from hirelake.streaming.events import event_stream
-    return event_stream(spark, source_dir, file_glob="workflow_events.parquet")
+    return event_stream(spark, f"{source_dir}/workflow_events.parquet")
 
 
 def stream_ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:

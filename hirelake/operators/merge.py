@@ -199,9 +199,9 @@ def occurrence_numbers(df: DataFrame, columns: Sequence[str], order_col: str,
 
 
 def stable_key(columns: Sequence[str], occurrence_col: str = "occurrence") -> Column:
-    """Text key from row values and copy number; equal inputs give equal keys."""
+    """Text key from row values, times to the microsecond, and copy number; equal inputs give equal keys."""
     payload = F.to_json(F.struct(*[F.col(c) for c in columns], F.col(occurrence_col)),
-                        {"ignoreNullFields": "false"})
+                        {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
     return F.sha2(payload, 256)
 
 

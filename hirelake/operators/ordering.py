@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.session import checkpoint_root
+
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -46,7 +48,9 @@ def global_rank(df: DataFrame, order: list, out_col: str = "rank") -> DataFrame:
     one row per partition). `order` should be a total order for a unique
     numbering.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Written once: ranges are sampled anew each time a frame is computed.
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

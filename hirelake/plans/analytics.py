@@ -87,6 +87,32 @@ def time_to_hire(fct_applications: DataFrame, dim_job: DataFrame) -> DataFrame:
     return out.orderBy(F.col("avg_time_to_hire_days").asc_nulls_last(), F.col("job_id").asc())
 
 
+def time_to_first_screen(fct_applications: DataFrame, fct_workflow_events: DataFrame) -> DataFrame:
+    """Per job: applications that reached screening and the mean whole days until they first did.
+
+    Days run from midnight of the apply date and are truncated toward zero;
+    the mean leaves out applications without an apply date.
+    """
+    screened = (fct_workflow_events.where(F.col("new_status") == "Screening")
+                .groupBy("application_id").agg(F.min("event_timestamp").alias("_screened")))
+    days = F.timestamp_diff("DAY", F.col("apply_date").cast("timestamp_ntz"), F.col("_screened"))
+    return (fct_applications.join(screened, "application_id").withColumn("_days", days)
+            .groupBy("job_id").agg(F.count(F.lit(1)).alias("screened_applications"),
+                                   F.sum("_days").alias("_sum"), F.count("_days").alias("_n"))
+            .select("job_id", "screened_applications", rounded_mean("_sum", "_n").alias("avg_days_to_first_screen")))
+
+
+def weekly_hires_by_department(fct_applications: DataFrame, dim_job: DataFrame) -> DataFrame:
+    """Hired applications per department and ISO week of the hire; hires without a date have NULL year and week."""
+    week = ["iso_year", "iso_week"]
+    per_job = (fct_applications.where("is_hired")
+               .select("job_id", F.extract(F.lit("YEAROFWEEK"), "hired_date").cast("int").alias("iso_year"),
+                       F.weekofyear("hired_date").alias("iso_week"))
+               .groupBy("job_id", *week).agg(F.count(F.lit(1)).alias("_hires")))
+    return (per_job.join(dim_job.select("job_id", "department"), "job_id")
+            .groupBy("department", *week).agg(F.sum("_hires").alias("hires")))
+
+
 def time_to_hire_by_department(fct_applications: DataFrame, dim_job: DataFrame) -> DataFrame:
     """Per department: included applications and the exact mean of their days."""
     per_job = _days_per_job(fct_applications)

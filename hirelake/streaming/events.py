@@ -8,7 +8,7 @@ accepted and the stored table equals one batch load of all lines.
 Exactly-once across restarts comes from two things: the streaming
 checkpoint, which replays an unfinished micro-batch with the same batch id,
 and the table store's commit log, in which every sink records the last batch
-id it published; a replayed batch skips the sinks that already have it. The
+id it published for each stream; a replayed batch skips the sinks that already have it. The
 raw table is published last, after the views derived from its new rows, so a
 replay recomputes the same new rows.
 
@@ -48,18 +48,17 @@ STATUS_SCHEMA = StructType([
 ])
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of event lines from Parquet files in `folder`.
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of event lines from the Parquet files at `path`, a folder or one file.
 
     Columns are those of the workflow_events extract plus ``_ord`` (file
     path and row index), so lines keep their file order within a batch;
     earlier batches rank before later ones because they are stored first.
     """
-    reader = spark.readStream.schema(schemas.WORKFLOW_EVENTS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schemas.WORKFLOW_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = reader.parquet(path)
     return df.select(
         *schemas.columns(schemas.WORKFLOW_EVENTS),
         F.struct(F.col("_metadata.file_path").alias("file"), F.lit(0).cast("long").alias("block"),
@@ -67,9 +66,20 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     )
 
 
-def _done(store: TableStore, table: str, batch_id: int) -> bool:
+def _stream_key(batch: DataFrame) -> str:
+    """Metadata key of the running stream. Its id lives in its checkpoint, so a restart keeps it and a new stream gets its own."""
+    return f"{BATCH}:{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId') or ''}"
+
+
+def _done(store: TableStore, table: str, stream: str, batch_id: int) -> bool:
+    record = store.current(table)
+    return record is not None and record["meta"].get(stream, -1) >= batch_id
+
+
+def _marked(store: TableStore, table: str, stream: str, batch_id: int) -> dict:
+    """The table's metadata with this batch as the last one of its stream."""
     record = store.current(table)
-    return record is not None and record["meta"].get(BATCH, -1) >= batch_id
+    return {**(record["meta"] if record else {}), stream: batch_id}
 
 
 class EventBatchLoader:
@@ -87,38 +97,38 @@ class EventBatchLoader:
         self.views = set(views)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        if _done(store, RAW_EVENTS, batch_id):
+        store, stream = self.store, _stream_key(batch)
+        if _done(store, RAW_EVENTS, stream, batch_id):
             return
         applications = store.read("raw_applications")
         merged = merge_events(batch, applications, read_raw(store, RAW_EVENTS), self.run_ts,
                               f"s{batch_id}-{uuid.uuid4().hex[:8]}", stage=store.stage)
-        if not _done(store, QUARANTINE, batch_id):
+        if not _done(store, QUARANTINE, stream, batch_id):
             store.append(QUARANTINE, merged.rejected.withColumn("run_ts", ts_literal(self.run_ts)),
-                         meta={BATCH: batch_id})
+                         meta={stream: batch_id})
         staged = store.stage_append(RAW_EVENTS, events_by_date(merged.rows), partition_by=["event_date"],
-                                    meta={BATCH: batch_id})
+                                    meta={stream: batch_id})
         added = store.read_segment(RAW_EVENTS, staged)
-        if "daily_counts" in self.views and not _done(store, DAILY_COUNTS, batch_id):
-            self._update_counts(added, batch_id)
-        if "alerts" in self.views and not _done(store, ALERTS, batch_id):
-            self._append_alerts(added, applications, batch_id)
+        if "daily_counts" in self.views and not _done(store, DAILY_COUNTS, stream, batch_id):
+            self._update_counts(added, stream, batch_id)
+        if "alerts" in self.views and not _done(store, ALERTS, stream, batch_id):
+            self._append_alerts(added, applications, stream, batch_id)
         store.publish(RAW_EVENTS, staged)
         store.drop_staged()
 
-    def _update_counts(self, added: DataFrame, batch_id: int) -> None:
+    def _update_counts(self, added: DataFrame, stream: str, batch_id: int) -> None:
         delta = added.groupBy(F.to_date("event_timestamp").alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
         if self.store.exists(DAILY_COUNTS):
             delta = delta.unionByName(self.store.read(DAILY_COUNTS))
         totals = delta.groupBy("event_date").agg(F.sum("events").cast("bigint").alias("events"))
-        self.store.overwrite(DAILY_COUNTS, totals, meta={BATCH: batch_id})
+        self.store.overwrite(DAILY_COUNTS, totals, meta=_marked(self.store, DAILY_COUNTS, stream, batch_id))
 
-    def _append_alerts(self, added: DataFrame, applications: DataFrame, batch_id: int) -> None:
+    def _append_alerts(self, added: DataFrame, applications: DataFrame, stream: str, batch_id: int) -> None:
         hires = added.where((F.col("new_status") == "Hired") & F.col("event_timestamp").isNotNull())
         alerts = (hires.join(applications.select("application_id", "apply_date"), "application_id")
                   .where(F.col("event_timestamp") < F.col("apply_date").cast("timestamp_ntz"))
                   .select("application_id", "apply_date", "event_timestamp"))
-        self.store.append(ALERTS, alerts, meta={BATCH: batch_id})
+        self.store.append(ALERTS, alerts, meta={stream: batch_id})
 
 
 def run_event_loader(spark: SparkSession, stream: DataFrame, store: TableStore, run_ts: object,
@@ -140,13 +150,14 @@ class StatusUpserter:
         self.store = store
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        if _done(self.store, STATUS, batch_id):
+        stream = _stream_key(updates)
+        if _done(self.store, STATUS, stream, batch_id):
             return
         rows = updates.select("application_id", "hired_date", "current_status", "is_hired")
         if self.store.exists(STATUS):
             kept = self.store.read(STATUS).join(rows.select("application_id"), "application_id", "left_anti")
             rows = kept.unionByName(rows)
-        self.store.overwrite(STATUS, rows, meta={BATCH: batch_id})
+        self.store.overwrite(STATUS, rows, meta=_marked(self.store, STATUS, stream, batch_id))
 
 
 def run_application_status(spark: SparkSession, stream: DataFrame, store: TableStore, checkpoint: str,
@@ -158,11 +169,11 @@ def run_application_status(spark: SparkSession, stream: DataFrame, store: TableS
     (timed, time, status) struct and a flag). These are idempotent, so
     repeated lines do not change them and no deduplication state is needed.
     Each micro-batch's updated rows replace those in table
-    application_status.
+    application_status. Events of applications that are not loaded yet are
+    kept too; `application_status` shows them once the application is there.
     """
-    applications = store.read("raw_applications").select("application_id")
-    accepted = stream.join(applications, "application_id", "left_semi")
-    parsed = with_parsed_timestamp(accepted, "event_timestamp", "event_timestamp")
+    known = stream.where("application_id IS NOT NULL")
+    parsed = with_parsed_timestamp(known, "event_timestamp", "event_timestamp")
     summary = application_event_summary(parsed)
     writer = (summary.writeStream.outputMode("update").foreachBatch(StatusUpserter(store))
               .option("checkpointLocation", checkpoint))

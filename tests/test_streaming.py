@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import shutil
 from collections import Counter
@@ -58,8 +59,31 @@ def test_stream_matches_batch_with_restart(spark, data_dir, scratch):
     fact = models.fct_application_rows(batch_store.read("raw_applications"), raw_batch)
     assert _bag(streaming.application_status(store), status_cols) == _bag(fact, status_cols)
 
-    # A replay of an already committed batch id changes nothing.
+    # A replay of an already committed batch of the same stream changes nothing.
+    with open(f"{checkpoint}/metadata") as file:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", json.load(file)["id"])
     before = store.read("raw_workflow_events").count()
     loader = streaming.EventBatchLoader(store, RUN, views=["daily_counts"])
     loader(spark.read.parquet(f"{incoming}/events-0.parquet"), 0)
     assert store.read("raw_workflow_events").count() == before
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+
+
+def test_new_streams_folders_and_late_applications_lose_nothing(spark, scratch):
+    line = "application_id string, old_status string, new_status string, event_timestamp string"
+    store = TableStore(spark, f"{scratch}/tables")
+    application = "application_id string, job_id string, candidate_id string, apply_date date"
+    store.overwrite("raw_applications", spark.createDataFrame([("A1", "J", "C", None)], application))
+    for k, day in enumerate(["2025-01-01", "2025-01-02"]):
+        # Each extract is a folder of part files, read by a stream with a checkpoint of its own.
+        folder = f"{scratch}/extract-{k}/workflow_events.parquet"
+        spark.createDataFrame([("A1", None, "Applied", day), ("A2", None, "Hired", day)], line).write.parquet(folder)
+        streaming.run_event_loader(spark, streaming.event_stream(spark, folder), store, RUN, f"{scratch}/ck-{k}",
+                                   views=["daily_counts"])
+    assert store.read("raw_workflow_events").count() == 2
+    assert [r["events"] for r in store.read(streaming.DAILY_COUNTS).collect()] == [1, 1]
+    streaming.run_application_status(spark, streaming.event_stream(spark, folder), store, f"{scratch}/status")
+    both = spark.createDataFrame([("A1", "J", "C", None), ("A2", "J", "C", None)], application)
+    store.overwrite("raw_applications", both)
+    status = {r["application_id"]: r["is_hired"] for r in streaming.application_status(store).collect()}
+    assert status == {"A1": False, "A2": True}
