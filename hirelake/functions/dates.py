@@ -115,8 +115,10 @@ def timestamp_from_parts(parts: Column) -> Column:
         F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)) * (off_h * 60 + off_m))
     valid = (year >= 1) & (seconds < 60) & (plain | ((off_h < 24) & (off_m < 60)))
     utc = F.timestamp_add("MINUTE", -minutes, local)
-    # An offset can move the first or last hours of the calendar out of it.
-    return F.when(valid & F.year(utc).between(1, 9999), utc)
+    # An offset can move the first or last hours of the calendar out of it. The
+    # lambda reads the shifted time twice but computes it once.
+    in_calendar = F.transform(F.array(utc), lambda t: F.when(F.year(t).between(1, 9999), t))
+    return F.when(valid, F.element_at(in_calendar, 1))
 
 
 def parse_timestamp(col: Column) -> Column:

@@ -51,26 +51,28 @@ class Workspace:
             self._built = True
         return self.store.read(name, schemas.TABLES[name])
 
-    def load_partial(self, upto: str) -> None:
-        """Load only the raw tables up to `upto` in load order (parents first)."""
+    def load_partial(self, upto: str, quarantine: bool = False) -> None:
+        """Load only the raw tables up to `upto` in load order (parents first).
+
+        With `quarantine`, the lines that `upto` rejects are stored with their reasons.
+        """
         x, store = self.extracts, self.store
-        self._keep("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS))
-        if upto == "raw_jobs":
+
+        def keep(table: str, merged: ingest.Merge) -> bool:
+            store.overwrite(table, merged.rows)
+            if table == upto and quarantine:
+                store.overwrite("quarantine", merged.rejected.withColumn("run_ts", ts_literal(RUN_TS)))
+            return table == upto
+
+        if keep("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS)):
             return
-        self._keep("raw_candidates", ingest.merge_candidates(x["candidate_profiles"], None, RUN_TS))
-        if upto == "raw_candidates":
+        if keep("raw_candidates", ingest.merge_candidates(x["candidate_profiles"], None, RUN_TS)):
             return
-        self._keep("raw_applications", ingest.merge_applications(
-            x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS))
-        if upto == "raw_applications":
+        if keep("raw_applications", ingest.merge_applications(
+                x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS)):
             return
         raise ValueError(f"load_partial stops at raw_jobs, raw_candidates or raw_applications, not {upto}")
 
-    def _keep(self, table: str, merged: ingest.Merge) -> None:
-        """Store a merge's rows, and the lines it rejected with their reasons."""
-        self.store.overwrite(table, merged.rows)
-        self.store.append("quarantine", merged.rejected.withColumn("run_ts", ts_literal(RUN_TS)))
-
 
 def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five extracts, after applying the runtime settings the jobs assume."""
@@ -174,13 +176,13 @@ def approx_active_applications_per_day(spark: SparkSession, source_dir: str) ->
 # -- ingestion -----------------------------------------------------------------
 def ingest_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_jobs")
-    ws.load_partial("raw_jobs")
+    ws.load_partial("raw_jobs", quarantine=True)
     return ws.store.read("raw_jobs")
 
 
 def ingest_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_candidates")
-    ws.load_partial("raw_candidates")
+    ws.load_partial("raw_candidates", quarantine=True)
     return ws.store.read("raw_candidates")
 
 
@@ -191,7 +193,7 @@ def ingest_education(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_applications")
-    ws.load_partial("raw_applications")
+    ws.load_partial("raw_applications", quarantine=True)
     return ws.store.read("raw_applications")
 
 
@@ -405,7 +407,8 @@ def _stream_workspace(spark: SparkSession, source_dir: str, name: str) -> Worksp
 
 def _events_stream(spark: SparkSession, source_dir: str):
     from hirelake.streaming.events import event_stream
-    return event_stream(spark, f"{source_dir}/workflow_events.parquet")
+    # As a pattern, the path may name one file as well as a folder of part files.
+    return event_stream(spark, f"{source_dir}/workflow_events.parque[t]")
 
 
 def stream_ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
