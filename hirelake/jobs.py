@@ -20,7 +20,7 @@ from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.operators.merge import occurrence_numbers, stable_key
 from hirelake.plans import analytics, ingest, models, quality, runs
 from hirelake.plans.ingest import EVENT_COLUMNS, load_raw_layer
-from hirelake.session import apply_recommended_conf, ts_literal, work_root
+from hirelake.session import apply_recommended_conf, work_root
 from hirelake.sources.extracts import ORD, read_extracts
 from hirelake.sources.tables import TableStore
 
@@ -29,50 +29,35 @@ SECOND_RUN_TS = dt.datetime(2026, 1, 2, 0, 0, 0)
 
 
 class Workspace:
-    """Extracts of one source folder plus a fresh table store for one job."""
+    """Extracts of one source folder plus a fresh table store for one job.
+
+    Tables are loaded and built when a job first asks for them, with those
+    they depend on and no others.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, name: str):
         self.spark = spark
         self.extracts = _extracts(spark, source_dir)
         self.store = TableStore(spark, work_root(spark, name))
-        self._loaded = False
-        self._built = False
+        self._ready: set[str] = set()
+
+    def load(self, *tables: str, quarantine: str | None = None) -> None:
+        """Load raw tables; `quarantine` names the table for the lines rejected on the way."""
+        wanted = [t for t in ingest.with_parents(tables) if t not in self._ready]
+        ingest.load_raw_tables(self.extracts, self.store, RUN_TS, wanted, quarantine)
+        self._ready.update(wanted)
 
-    def raw(self, name: str) -> DataFrame:
-        if not self._loaded:
-            load_raw_layer(self.spark, self.extracts, self.store, RUN_TS)
-            self._loaded = True
+    def raw(self, name: str, quarantine: str | None = None) -> DataFrame:
+        self.load(name, quarantine=quarantine)
         return self.store.read(name, schemas.TABLES[name])
 
     def warehouse(self, name: str) -> DataFrame:
-        if not self._built:
-            self.raw("raw_jobs")
-            runs.build_warehouse(self.spark, self.store, RUN_TS)
-            self._built = True
+        if name not in self._ready:
+            self.load(*runs.MODEL_INPUTS[name])
+            runs.build_model(self.store, name, RUN_TS)
+            self._ready.add(name)
         return self.store.read(name, schemas.TABLES[name])
 
-    def load_partial(self, upto: str, quarantine: bool = False) -> None:
-        """Load only the raw tables up to `upto` in load order (parents first).
-
-        With `quarantine`, the lines that `upto` rejects are stored with their reasons.
-        """
-        x, store = self.extracts, self.store
-
-        def keep(table: str, merged: ingest.Merge) -> bool:
-            store.overwrite(table, merged.rows)
-            if table == upto and quarantine:
-                store.overwrite("quarantine", merged.rejected.withColumn("run_ts", ts_literal(RUN_TS)))
-            return table == upto
-
-        if keep("raw_jobs", ingest.merge_jobs(x["job_postings"], None, RUN_TS)):
-            return
-        if keep("raw_candidates", ingest.merge_candidates(x["candidate_profiles"], None, RUN_TS)):
-            return
-        if keep("raw_applications", ingest.merge_applications(
-                x["job_applications"], store.read("raw_jobs"), store.read("raw_candidates"), None, RUN_TS)):
-            return
-        raise ValueError(f"load_partial stops at raw_jobs, raw_candidates or raw_applications, not {upto}")
-
 
 def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The five extracts, after applying the runtime settings the jobs assume."""
@@ -83,19 +68,19 @@ def _extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 # -- analyses ----------------------------------------------------------------
 def open_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "open_jobs")
-    ws.load_partial("raw_jobs")
+    ws.load("raw_jobs")
     return analytics.open_jobs(ws.store.read("raw_jobs"))
 
 
 def top_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "top_departments")
-    ws.load_partial("raw_applications")
+    ws.load("raw_applications")
     return analytics.top_departments(ws.store.read("raw_jobs"), ws.store.read("raw_applications"))
 
 
 def frequent_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "frequent_candidates")
-    ws.load_partial("raw_applications")
+    ws.load("raw_applications")
     return analytics.frequent_candidates(ws.store.read("raw_applications"))
 
 
@@ -124,6 +109,22 @@ def time_to_hire_by_department(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.time_to_hire_by_department(ws.warehouse("fct_applications"), ws.warehouse("dim_job"))
 
 
+def time_in_status_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "time_in_status_by_department")
+    return analytics.time_in_status_by_department(
+        ws.warehouse("fct_workflow_events"), ws.warehouse("fct_applications"), ws.warehouse("dim_job"))
+
+
+def month_end_application_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "month_end_application_status")
+    return analytics.month_end_application_status(ws.warehouse("fct_workflow_events"))
+
+
+def application_event_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "application_event_history")
+    return analytics.application_event_history(ws.raw("raw_applications"), ws.raw("raw_workflow_events"))
+
+
 def time_to_hire(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "time_to_hire")
     return analytics.time_to_hire(ws.warehouse("fct_applications"), ws.warehouse("dim_job"))
@@ -147,13 +148,13 @@ def daily_event_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def skills_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "skills_frequency")
-    ws.load_partial("raw_candidates")
+    ws.load("raw_candidates")
     return analytics.skills_frequency(ws.store.read("raw_candidates"))
 
 
 def candidate_email_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "candidate_email_duplicates")
-    ws.load_partial("raw_candidates")
+    ws.load("raw_candidates")
     return analytics.candidate_email_duplicates(ws.store.read("raw_candidates"))
 
 
@@ -164,7 +165,7 @@ def candidate_identity_clusters(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_distinct_candidates_per_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "approx_distinct_candidates_per_job")
-    ws.load_partial("raw_applications")
+    ws.load("raw_applications")
     return analytics.distinct_candidates_per_job(ws.store.read("raw_applications"))
 
 
@@ -176,30 +177,30 @@ def approx_active_applications_per_day(spark: SparkSession, source_dir: str) ->
 # -- ingestion -----------------------------------------------------------------
 def ingest_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_jobs")
-    ws.load_partial("raw_jobs", quarantine=True)
+    ws.load("raw_jobs", quarantine="quarantine")
     return ws.store.read("raw_jobs")
 
 
 def ingest_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_candidates")
-    ws.load_partial("raw_candidates", quarantine=True)
+    ws.load("raw_candidates", quarantine="quarantine")
     return ws.store.read("raw_candidates")
 
 
 def ingest_education(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_education")
-    return ws.raw("raw_education")
+    return ws.raw("raw_education", quarantine="quarantine")
 
 
 def ingest_applications(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_applications")
-    ws.load_partial("raw_applications", quarantine=True)
+    ws.load("raw_applications", quarantine="quarantine")
     return ws.store.read("raw_applications")
 
 
 def ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_workflow_events")
-    return ws.raw("raw_workflow_events").drop("event_date")
+    return ws.raw("raw_workflow_events", quarantine="quarantine").drop("event_date")
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,14 +220,8 @@ def ingest_and_analyse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "quarantine_invalid_rows")
-    ws.raw("raw_jobs")
-    names = [n for n in _table_names(ws.store) if n.startswith("quarantine_")]
-    return ws.store.read(names[-1]).select("table_name", "reason", "record")
-
-
-def _table_names(store: TableStore) -> list[str]:
-    path = store._Path(store.root)
-    return sorted(s.getPath().getName() for s in store._fs.listStatus(path))
+    ws.load(*runs.RAW_TABLES, quarantine="quarantine")
+    return ws.store.read("quarantine").select("table_name", "reason", "record")
 
 
 def purge_incomplete_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +272,7 @@ def build_fct_applications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "build_warehouse")
-    ws.raw("raw_jobs")
+    ws.load(*runs.RAW_TABLES)
     return runs.build_warehouse(spark, ws.store, RUN_TS)
 
 
@@ -289,7 +284,7 @@ def end_to_end_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- quality -------------------------------------------------------------------
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "quality_report")
-    ws.raw("raw_jobs")
+    ws.load(*runs.RAW_TABLES)
     return runs.run_quality_checks(spark, ws.store, ws.extracts, RUN_TS)
 
 
@@ -324,7 +319,7 @@ def volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def empty_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "empty_departments")
-    ws.load_partial("raw_jobs")
+    ws.load("raw_jobs")
     return quality.empty_departments(ws.store.read("raw_jobs"))
 
 
@@ -370,13 +365,13 @@ def orphan_applications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "orphan_events")
-    ws.load_partial("raw_applications")
+    ws.load("raw_applications")
     return quality.orphan_events(ws.extracts["workflow_events"], ws.store.read("raw_applications"))
 
 
 def orphan_education(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "orphan_education")
-    ws.load_partial("raw_candidates")
+    ws.load("raw_candidates")
     return quality.orphan_education(ws.extracts["education_records"], ws.store.read("raw_candidates"))
 
 
@@ -401,7 +396,7 @@ def status_chain_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streaming -----------------------------------------------------------------
 def _stream_workspace(spark: SparkSession, source_dir: str, name: str) -> Workspace:
     ws = Workspace(spark, source_dir, name)
-    ws.load_partial("raw_applications")
+    ws.load("raw_applications")
     return ws
 
 

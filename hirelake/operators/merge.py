@@ -9,13 +9,12 @@ Ordering: incoming rows carry an order column (file position, see
 ``sources.extracts``). Stored rows always rank before incoming rows, so
 "first value" means the stored one when the key already exists.
 
-Scale notes: the keyed merges are one hash aggregation on the key whose
+Scale notes: the keyed merges are one aggregation on the key whose
 aggregate functions (``min_by``/``max_by`` over structs) combine partially
 on the map side, so a key repeated on a third of all lines still arrives at
-its reducer as one partial row per map task. Keyless appends use
-``exceptAll``, which Spark plans as a counting aggregate over the row values,
-again partially combined, followed by a row replication; no group of
-identical rows is ever materialized as a list.
+its reducer as one partial row per map task. Keyless appends number the
+copies of a row in bounded windows and keep those above the stored count; no
+group of identical rows is ever held in one task.
 """
 
 from __future__ import annotations
@@ -125,17 +124,21 @@ def insert_missing(stored: DataFrame | None, incoming: DataFrame, key: Sequence[
     return firsts.join(stored.where(complete_key(key)).select(*join_keys), join_keys, "left_anti")
 
 
-def append_new(stored: DataFrame | None, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
+def append_new(stored: DataFrame | None, incoming: DataFrame, columns: Sequence[str],
+               order_col: str) -> DataFrame:
     """Rows of `incoming` in surplus over `stored`, as multisets on `columns`.
 
     NULLs compare equal. A replay of rows already stored adds nothing; extra
-    copies beyond those stored are added.
+    copies beyond those stored are added. `order_col` is the incoming rows'
+    file position, see `occurrence_numbers`.
     """
     columns = list(columns)
-    inc = incoming.select(*columns)
     if stored is None:
-        return inc
-    return inc.exceptAll(stored.select(*columns))
+        return incoming.select(*columns)
+    counts = stored.groupBy(F.struct(*columns).alias("_row")).agg(F.count(F.lit(1)).alias("_stored"))
+    numbered = occurrence_numbers(incoming.select(*columns, order_col), columns, order_col, "_copy")
+    return (numbered.withColumn("_row", F.struct(*columns)).join(counts, "_row", "left")
+            .where(F.col("_copy") > F.coalesce("_stored", F.lit(0))).select(*columns))
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:

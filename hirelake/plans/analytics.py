@@ -9,11 +9,12 @@ matches at most one dimension row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalize_email, skill_names
 from hirelake.operators.components import connected_components
+from hirelake.operators.ordering import previous_times
 
 
 def open_jobs(raw_jobs: DataFrame) -> DataFrame:
@@ -87,6 +88,114 @@ def time_to_hire(fct_applications: DataFrame, dim_job: DataFrame) -> DataFrame:
     return out.orderBy(F.col("avg_time_to_hire_days").asc_nulls_last(), F.col("job_id").asc())
 
 
+def restated_time_to_hire(published: DataFrame, restated: DataFrame, dim_job: DataFrame) -> DataFrame:
+    """Time to hire per (department, job_id) under two states of fct_applications, side by side."""
+    def averages(fact: DataFrame, name: str) -> DataFrame:
+        return time_to_hire(fact, dim_job).withColumnRenamed("avg_time_to_hire_days", name)
+    return averages(published, "published_avg_days").join(
+        averages(restated, "restated_avg_days"), ["department", "job_id"])
+
+
+def time_in_status_by_department(fct_workflow_events: DataFrame, fct_applications: DataFrame,
+                                 dim_job: DataFrame) -> DataFrame:
+    """Per department and status: stays that ended, stays still open and the mean whole days of the ended ones.
+
+    Every event starts a stay in its new status, which ends at the
+    application's next strictly later event of any status. Part days of a
+    stay are dropped. Stays are summed per application before the joins, so
+    an application with very many events is one row per status there.
+    """
+    key = ["application_id", "event_timestamp"]
+    ends = (previous_times(fct_workflow_events, *key).where(F.col("previous_ts").isNotNull())
+            .select("application_id", F.col("event_timestamp").alias("_end"),
+                    F.col("previous_ts").alias("event_timestamp")))
+    days = F.timestamp_diff("DAY", F.col("event_timestamp"), F.col("_end"))
+    stays = (fct_workflow_events.select(*key, F.col("new_status").alias("status")).join(ends, key, "left")
+             .groupBy("application_id", "status")
+             .agg(F.sum(days).alias("_sum"), F.count("_end").alias("_ended"), F.count(F.lit(1)).alias("_all")))
+    per_job = (stays.join(fct_applications.select("application_id", "job_id"), "application_id")
+               .groupBy("job_id", "status")
+               .agg(F.sum("_sum").alias("_sum"), F.sum("_ended").alias("_ended"), F.sum("_all").alias("_all")))
+    return (per_job.join(dim_job.select("job_id", "department"), "job_id").groupBy("department", "status")
+            .agg(F.sum("_sum").alias("_sum"), F.sum("_ended").alias("ended_stays"), F.sum("_all").alias("_all"))
+            .select("department", "status", "ended_stays", (F.col("_all") - F.col("ended_stays")).alias("open_stays"),
+                    rounded_mean("_sum", "ended_stays").alias("avg_days")))
+
+
+def month_end_application_status(fct_workflow_events: DataFrame) -> DataFrame:
+    """How many applications stood in each status at the end of every month that has events.
+
+    An application stands in the status of its latest event so far, of
+    several at one time in the greatest text, and stays there until an event
+    of a later month moves it. Each move counts -1 for the status left and +1
+    for the one entered; running totals of these per status and month give
+    the snapshots, so no application is repeated for the months it rests.
+    """
+    month = F.last_day(F.col("event_timestamp").cast("date"))
+    latest = (fct_workflow_events.groupBy("application_id", month.alias("month_end"))
+              .agg(F.max(F.struct("event_timestamp", "new_status"))["new_status"].alias("status")))
+    left = F.lag("status").over(Window.partitionBy("application_id").orderBy("month_end"))
+    moves = latest.withColumn("left", left).select("month_end", F.inline(F.array(
+        F.struct(F.col("status"), F.lit(1).alias("change")),
+        F.struct(F.col("left").alias("status"), F.lit(-1).alias("change"))))).where(F.col("status").isNotNull())
+    changes = moves.groupBy("status", "month_end").agg(F.sum("change").alias("change"))
+    by_status = Window.partitionBy("status").orderBy("month_end")
+    # From here on there is one row per status and month.
+    months = latest.select("month_end").distinct()
+    last = months.agg(F.max("month_end")).first()[0]
+    until = F.coalesce(F.add_months(F.lead("month_end").over(by_status), -1), F.lit(last).cast("date"))
+    totals = (changes.withColumn("applications", F.sum("change").over(by_status)).withColumn("until", F.last_day(until))
+              .where(F.col("applications") > 0))
+    first_days = F.sequence(F.trunc("month_end", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))
+    return (totals.select("status", "applications", F.explode(first_days).alias("_first"))
+            .select(F.last_day("_first").alias("month_end"), "status", "applications")
+            .join(months, "month_end", "left_semi"))
+
+
+PAGE_ENTRIES = 1000
+
+
+def application_event_history(raw_applications: DataFrame, raw_events: DataFrame,
+                              page_entries: int = PAGE_ENTRIES) -> DataFrame:
+    """Each application's whole event history in order, in pages of `page_entries` entries.
+
+    Entries are ordered by time, then status, NULLs last; an application
+    without events has one empty page. Equal entries are counted, and each
+    count is placed by the number of entries before it: those in earlier
+    hours, from one row per hour, and those before it in its own hour. So
+    no task orders the whole history of an application, and no list grows
+    beyond a page.
+    """
+    entry = ["event_timestamp", "new_status"]
+    hour = F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("event_timestamp"))
+    counts = (raw_events.groupBy("application_id", *entry).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_hour", hour))
+
+    def before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    hours = (counts.groupBy("application_id", "_hour").agg(F.sum("_n").alias("_n"))
+             .select("application_id", F.col("_hour").alias("_at"), before(
+                 Window.partitionBy("application_id").orderBy(F.col("_hour").asc_nulls_last())).alias("_earlier")))
+    inside = Window.partitionBy("application_id", "_hour").orderBy(*[F.col(c).asc_nulls_last() for c in entry])
+    same_hour = ((F.col("application_id") == F.col("_app")) & F.col("_hour").eqNullSafe(F.col("_at")))
+    placed = (counts.withColumn("_inside", before(inside))
+              .join(hours.withColumnRenamed("application_id", "_app"), same_hour)
+              .withColumn("_from", F.col("_earlier") + F.col("_inside")).withColumn("_to", F.col("_from") + F.col("_n")))
+    size = F.lit(page_entries)
+    first, last = F.floor(F.col("_from") / size), F.floor((F.col("_to") - 1) / size)
+    on_page = F.least("_to", (F.col("_page") + 1) * size) - F.greatest("_from", F.col("_page") * size)
+    pages = (placed.withColumn("_page", F.explode(F.sequence(first, last)))
+             .groupBy("application_id", "_page")
+             .agg(F.sort_array(F.collect_list(F.struct(
+                 "_from", F.struct(*entry).alias("entry"), on_page.cast("int").alias("copies")))).alias("_runs")))
+    events = F.flatten(F.transform("_runs", lambda run: F.array_repeat(run["entry"], run["copies"])))
+    none = F.array().cast("array<struct<event_timestamp:timestamp_ntz,new_status:string>>")
+    return (raw_applications.select("application_id").join(pages, "application_id", "left")
+            .select("application_id", (F.coalesce("_page", F.lit(0)) + 1).cast("int").alias("page"),
+                    F.coalesce(events, none).alias("events")))
+
+
 def time_to_first_screen(fct_applications: DataFrame, fct_workflow_events: DataFrame) -> DataFrame:
     """Per job: applications that reached screening and the mean whole days until they first did.
 

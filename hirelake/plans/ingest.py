@@ -9,6 +9,7 @@ atomic version and writes the rejected lines to a quarantine table of the
 run. Findings never stop the load.
 
 Rejection reasons, first applicable wins:
+``malformed`` (a line that is no valid JSON; its whole text is kept),
 ``missing_required`` (a NULL required field), ``bad_year`` (education year
 that is not a 32-bit integer) and ``orphan`` (a reference to a row absent
 from the parent raw table, parents rejected in the same run included).
@@ -17,19 +18,20 @@ from the parent raw table, parents rejected in the same run included).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hirelake import schemas
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.functions.text import int_text_value, json_text
 from hirelake.operators.constraints import missing_required, split_by_key_set, split_by_reference
-from hirelake.operators.merge import append_new, first_per_key, insert_missing, unique_row_id, upsert
+from hirelake.operators.merge import append_new, complete_key, first_per_key, insert_missing, unique_row_id, upsert
 from hirelake.session import ts_literal
-from hirelake.sources.extracts import ORD
+from hirelake.sources.extracts import MALFORMED, ORD
 from hirelake.sources.tables import TableStore
 
 REQUIRED = {
@@ -49,6 +51,13 @@ LOAD_ORDER = [
     ("workflow_events", "raw_workflow_events"),
 ]
 
+# Raw tables that a raw table's reference checks read.
+PARENTS = {
+    "raw_education": ["raw_candidates"],
+    "raw_applications": ["raw_jobs", "raw_candidates"],
+    "raw_workflow_events": ["raw_applications"],
+}
+
 EVENT_KEY = ["application_id", "new_status", "event_timestamp"]
 EVENT_COLUMNS = ["application_id", "old_status", "new_status", "event_timestamp"]
 EDUCATION_COLUMNS = ["candidate_id", "degree", "institution", "graduation_year"]
@@ -61,10 +70,12 @@ def record_json(extract: str) -> F.Column:
 
 
 def rejections(lines: DataFrame, extract: str, reason: str) -> DataFrame:
-    return lines.select(
-        F.lit(extract).alias("table_name"), F.lit(reason).alias("reason"),
-        record_json(extract).alias("record"),
-    )
+    """Quarantine rows of `lines`: the whole line as JSON text, and its file position for a later reload."""
+    record = record_json(extract)
+    if MALFORMED in lines.columns:
+        record = F.coalesce(F.col(MALFORMED), record)
+    return lines.select(F.lit(extract).alias("table_name"), F.lit(reason).alias("reason"), record.alias("record"),
+                        F.col(ORD).alias("position"))
 
 
 @dataclass
@@ -101,15 +112,24 @@ def merge_candidates(lines: DataFrame, stored: DataFrame | None, run_ts: object)
                  rejections(lines.where(missing), "candidate_profiles", "missing_required"))
 
 
+def _no_staging(df: DataFrame, label: str) -> DataFrame:
+    return df
+
+
 def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFrame | None,
-                    run_ts: object, run_id: str) -> Merge:
-    """Rows to append to raw_education: accepted lines in surplus over stored rows."""
+                    run_ts: object, run_id: str,
+                    stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
+    """Rows to append to raw_education: accepted lines in surplus over stored rows.
+
+    `stage` may write the new rows before they get their ids, so that a
+    repeated task numbers them alike.
+    """
     missing = missing_required(lines, REQUIRED["education_records"])
     typed = lines.withColumn("graduation_year", int_text_value(F.col("year")))
     bad_year = F.col("year").isNotNull() & F.col("graduation_year").isNull()
     checked = typed.where(~missing & ~bad_year)
     known, orphans = split_by_reference(checked, "candidate_id", raw_candidates, "candidate_id")
-    new_rows = append_new(stored, known, EDUCATION_COLUMNS)
+    new_rows = stage(append_new(stored, known, EDUCATION_COLUMNS, ORD), "new-education")
     rows = new_rows.select(
         unique_row_id(run_id).alias("education_id"), *EDUCATION_COLUMNS, _ts(run_ts).alias("created_at"))
     rejected = (
@@ -120,10 +140,6 @@ def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFra
     return Merge(rows, rejected)
 
 
-def _no_staging(df: DataFrame, label: str) -> DataFrame:
-    return df
-
-
 def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: DataFrame,
                        stored: DataFrame | None, run_ts: object,
                        stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
@@ -162,6 +178,18 @@ def event_lines(lines: DataFrame) -> DataFrame:
             .withColumn("event_date", F.to_date(F.col("event_timestamp"))))
 
 
+def on_dates_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored events on the dates that `lines` touch; an event of another date equals none of them.
+
+    The dates (at most one per calendar day) become a filter on the stored
+    table's partition column, so a load reads what its batch touches and not
+    the whole history.
+    """
+    dates = [row["event_date"] for row in lines.select("event_date").distinct().collect()]
+    dated = F.col("event_date").isin([d for d in dates if d is not None])
+    return stored.where(dated | F.col("event_date").isNull() if None in dates else dated)
+
+
 def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFrame | None,
                  run_ts: object, run_id: str,
                  stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
@@ -171,27 +199,30 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     (application_id, new_status, parsed time) the first line wins and keys
     already stored are skipped; lines with a NULL status or time are all
     kept, minus copies already stored. `stage` may materialize the parsed
-    lines: the complete and incomplete branches both read them, and without
-    it the optimizer would evaluate the date rule once more inside the
-    filter that separates them.
+    lines, which several branches read, and the new rows before they get
+    their ids, so that a repeated task numbers them alike.
     """
+    malformed = F.col(MALFORMED).isNotNull() if MALFORMED in lines.columns else F.lit(False)
     missing = missing_required(lines, REQUIRED["workflow_events"])
     known, orphans = split_by_reference(lines.where(~missing), "application_id",
                                         raw_applications, "application_id")
     parsed = stage(event_lines(known), "events")
-    complete = F.col("new_status").isNotNull() & F.col("event_timestamp").isNotNull()
+    if stored is not None:
+        stored = on_dates_of(stored, parsed)
+    complete = complete_key(["new_status", "event_timestamp"])
     stored_complete = stored.where(complete) if stored is not None else None
     stored_incomplete = stored.where(~complete) if stored is not None else None
     firsts = insert_missing(stored_complete, parsed.where(complete), EVENT_KEY, ORD,
                             ["old_status"], extra_join_keys=["event_date"])
-    extra = append_new(stored_incomplete, parsed.where(~complete), EVENT_COLUMNS)
-    new_rows = firsts.select(*EVENT_COLUMNS).unionByName(extra)
+    extra = append_new(stored_incomplete, parsed.where(~complete), EVENT_COLUMNS, ORD)
+    new_rows = stage(firsts.select(*EVENT_COLUMNS).unionByName(extra), "new-events")
     rows = new_rows.select(
         unique_row_id(run_id).alias("event_id"), *EVENT_COLUMNS, _ts(run_ts).alias("created_at"),
         F.to_date(F.col("event_timestamp")).alias("event_date"),
     )
     rejected = (
-        rejections(lines.where(missing), "workflow_events", "missing_required")
+        rejections(lines.where(malformed), "workflow_events", "malformed")
+        .unionByName(rejections(lines.where(missing & ~malformed), "workflow_events", "missing_required"))
         .unionByName(rejections(orphans, "workflow_events", "orphan"))
     )
     return Merge(rows, rejected)
@@ -200,15 +231,16 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
 def events_by_date(rows: DataFrame) -> DataFrame:
     """Event rows laid out for a write partitioned by event date.
 
-    Range partitioning on (event_date, application_id) gives each task a
-    contiguous slice of dates, so a write makes about one file per task plus
-    one per date instead of one per task and date, and large dates are still
-    split over several tasks. The partition count is the session's shuffle
+    Range partitioning by event date first gives each task a contiguous slice
+    of dates, so a write makes about one file per task plus one per date
+    instead of one per task and date. The other columns, down to the row id,
+    split a large date, one application that fills it, and even its copies
+    of one untimed event over several tasks. The partition count is the session's shuffle
     partitions, given explicitly so that adaptive execution does not merge a
     small batch into a single writing task.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(n, "event_date", "application_id").sortWithinPartitions(
+    return rows.repartitionByRange(n, "event_date", "application_id", "event_timestamp", "event_id").sortWithinPartitions(
         "event_date", "application_id", "event_timestamp")
 
 
@@ -225,79 +257,106 @@ class LoadRejected(ValueError):
     """Raised by a strict load when an extract has lines the raw tables reject."""
 
 
+def with_parents(tables: Iterable[str]) -> list[str]:
+    """`tables` and all raw tables their reference checks need, in load order."""
+    wanted = set(tables)
+    for _, table in reversed(LOAD_ORDER):
+        if table in wanted:
+            wanted.update(PARENTS.get(table, []))
+    return [table for _, table in LOAD_ORDER if table in wanted]
+
+
+def _merge_into(table: str, lines: DataFrame, store: TableStore, run_ts: object, run_id: str) -> Merge:
+    stored = read_raw(store, table)
+    if table == "raw_jobs":
+        return merge_jobs(lines, stored, run_ts)
+    if table == "raw_candidates":
+        return merge_candidates(lines, stored, run_ts)
+    if table == "raw_education":
+        return merge_education(lines, store.read("raw_candidates"), stored, run_ts, run_id, stage=store.stage)
+    if table == "raw_applications":
+        return merge_applications(lines, store.read("raw_jobs"), store.read("raw_candidates"), stored, run_ts,
+                                  stage=store.stage)
+    return merge_events(lines, store.read("raw_applications"), stored, run_ts, run_id, stage=store.stage)
+
+
+def load_raw_tables(extracts: dict[str, DataFrame], store: TableStore, run_ts: object, tables: Iterable[str],
+                    quarantine: str | None = None, on_step: Callable[[str], None] | None = None,
+                    on_violation: str = "quarantine") -> None:
+    """Load the extracts of the raw tables named, parents first; see `load_raw_layer`.
+
+    Reference checks read the parent tables as they are stored by then. The
+    rejected lines become the new contents of table `quarantine`, if given.
+    """
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError("on_violation must be 'quarantine' or 'fail'")
+    run_id = uuid.uuid4().hex[:12]
+    tables, rejected = set(tables), None
+    for extract, table in LOAD_ORDER:
+        if table not in tables:
+            continue
+        merge = _merge_into(table, extracts[extract], store, run_ts, run_id)
+        if on_violation == "fail":
+            bad = merge.rejected.limit(1).collect()
+            if bad:
+                raise LoadRejected(f"{table}: rejected line {bad[0].record} ({bad[0].reason})")
+        if table == "raw_workflow_events":
+            write_events(store, table, merge.rows)
+        elif table == "raw_education":
+            store.append(table, merge.rows)
+        else:
+            store.overwrite(table, merge.rows)
+        rejected = merge.rejected if rejected is None else rejected.unionByName(merge.rejected)
+        if on_step is not None:
+            on_step(table)
+    if quarantine is not None and rejected is not None:
+        store.overwrite(quarantine, rejected.withColumn("run_ts", _ts(run_ts)))
+        if on_step is not None:
+            on_step("quarantine")
+    store.drop_staged()
+
+
 def load_raw_layer(spark: SparkSession, extracts: dict[str, DataFrame], store: TableStore,
                    run_ts: object, on_step: Callable[[str], None] | None = None,
-                   on_violation: str = "quarantine") -> DataFrame:
+                   on_violation: str = "quarantine", quarantine: str | None = None) -> DataFrame:
     """Load all five extracts into the raw tables under one run timestamp.
 
     Parents load before children and reference checks read the parent raw
     tables of this run. Each table is published as one atomic version, so a
     stop at any point leaves every table at its prior or its new version;
     running the load again completes it. Rejected lines go to the table
-    ``quarantine_<run id>``. Returns one row per raw table: table_name,
-    row_count (rows stored after the run) and rejected_lines.
+    `quarantine`, by default ``quarantine_<random id>``. Returns one row per
+    raw table: table_name, row_count (rows stored after the run) and
+    rejected_lines.
 
     With ``on_violation="fail"`` the load stops, before writing the table,
     at the first extract that has rejected lines; tables written earlier in
     the run keep their new versions and the others their prior ones.
     """
-    if on_violation not in ("quarantine", "fail"):
-        raise ValueError("on_violation must be 'quarantine' or 'fail'")
-    run_id = uuid.uuid4().hex[:12]
-    rejected: list[DataFrame] = []
+    quarantine = quarantine or f"quarantine_{uuid.uuid4().hex[:12]}"
+    load_raw_tables(extracts, store, run_ts, [table for _, table in LOAD_ORDER], quarantine, on_step, on_violation)
+    return load_summary(spark, store, quarantine)
 
-    def step(name: str) -> None:
-        if on_step is not None:
-            on_step(name)
 
-    def check(merge: Merge, table: str) -> None:
-        if on_violation == "fail":
-            bad = merge.rejected.limit(1).collect()
-            if bad:
-                raise LoadRejected(f"{table}: rejected line {bad[0].record} ({bad[0].reason})")
+def reload_quarantine(spark: SparkSession, store: TableStore, quarantine: str, run_ts: object,
+                      mended: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                      arrived: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Load the quarantined lines again, once what was wrong with them is mended.
 
-    jobs = merge_jobs(extracts["job_postings"], read_raw(store, "raw_jobs"), run_ts)
-    check(jobs, "raw_jobs")
-    store.overwrite("raw_jobs", jobs.rows)
-    rejected.append(jobs.rejected)
-    step("raw_jobs")
-
-    candidates = merge_candidates(extracts["candidate_profiles"], read_raw(store, "raw_candidates"), run_ts)
-    check(candidates, "raw_candidates")
-    store.overwrite("raw_candidates", candidates.rows)
-    rejected.append(candidates.rejected)
-    step("raw_candidates")
-
-    raw_candidates = store.read("raw_candidates")
-    education = merge_education(extracts["education_records"], raw_candidates,
-                                read_raw(store, "raw_education"), run_ts, run_id)
-    check(education, "raw_education")
-    store.append("raw_education", education.rows)
-    rejected.append(education.rejected)
-    step("raw_education")
-
-    applications = merge_applications(extracts["job_applications"], store.read("raw_jobs"), raw_candidates,
-                                      read_raw(store, "raw_applications"), run_ts, stage=store.stage)
-    check(applications, "raw_applications")
-    store.overwrite("raw_applications", applications.rows)
-    rejected.append(applications.rejected)
-    step("raw_applications")
-
-    events = merge_events(extracts["workflow_events"], store.read("raw_applications"),
-                          read_raw(store, "raw_workflow_events"), run_ts, run_id, stage=store.stage)
-    check(events, "raw_workflow_events")
-    write_events(store, "raw_workflow_events", events.rows)
-    rejected.append(events.rejected)
-    step("raw_workflow_events")
-
-    quarantine_name = f"quarantine_{run_id}"
-    all_rejected = rejected[0]
-    for r in rejected[1:]:
-        all_rejected = all_rejected.unionByName(r)
-    store.overwrite(quarantine_name, all_rejected.withColumn("run_ts", _ts(run_ts)))
-    store.drop_staged()
-    step("quarantine")
-    return load_summary(spark, store, quarantine_name)
+    `mended` may correct the quarantine rows (table_name, reason, record,
+    position) and `arrived` brings lines that were missing, by extract. All
+    lines load parents first and in their original file order. Lines that load leave the
+    quarantine table and the others stay. Returns the summary of the load.
+    """
+    rows, lines = mended(store.read(quarantine)), {}
+    for extract, schema in schemas.EXTRACTS.items():
+        record = F.from_json("record", StructType(schema.fields + [StructField(MALFORMED, StringType())]),
+                             {"columnNameOfCorruptRecord": MALFORMED})
+        lines[extract] = (rows.where(F.col("table_name") == extract)
+                          .select(record.alias("line"), F.col("position").alias(ORD)).select("line.*", ORD))
+        if arrived and extract in arrived:
+            lines[extract] = lines[extract].unionByName(arrived[extract], allowMissingColumns=True)
+    return load_raw_layer(spark, lines, store, run_ts, quarantine=quarantine)
 
 
 def load_summary(spark: SparkSession, store: TableStore, quarantine_name: str) -> DataFrame:

@@ -13,13 +13,15 @@ map task and the join that follows is one-to-one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import trim_spaces
 from hirelake.operators.constraints import split_by_key_set
-from hirelake.operators.merge import add_missing_columns, delete_where, insert_missing, unique_row_id, upsert
+from hirelake.operators.merge import add_missing_columns, delete_where, upsert
 from hirelake.session import ts_literal
 
 ANOMALY = "is_hired_before_applied_anomaly"
@@ -76,22 +78,18 @@ def incomplete_event() -> F.Column:
             | F.col("event_timestamp").isNull())
 
 
-def fct_event_rows(raw_events: DataFrame, stored: DataFrame | None, run_ts: object,
-                   run_id: str) -> DataFrame:
-    """Event-fact rows to insert: complete raw triples not yet stored.
+def fct_event_rows(raw_events: DataFrame, stored: DataFrame | None, run_ts: object) -> DataFrame:
+    """Event-fact rows to insert: complete raw triples not yet stored, under their raw event ids.
 
-    Raw events hold each complete triple once, so the row loaded first is
-    the only one; `insert_missing` skips triples the fact already has and
-    the anti join reads only the stored date partitions the raw rows touch.
+    Raw events hold each complete triple once (see ``ingest.merge_events``),
+    so the new ones are found by one anti join without regrouping them.
     """
-    raw = raw_events.where(~incomplete_event()).withColumn("_ord", _single_row_order())
-    kept = delete_where(stored, incomplete_event()) if stored is not None else None
-    new = insert_missing(kept, raw, EVENT_KEY, "_ord", ["old_status"], extra_join_keys=["event_date"])
-    return new.select(
-        unique_row_id(run_id).alias("event_id"), "application_id", "old_status", "new_status",
-        "event_timestamp", ts_literal(run_ts).alias("created_at"),
-        F.to_date("event_timestamp").alias("event_date"),
-    )
+    new = delete_where(raw_events, incomplete_event())
+    if stored is not None:
+        keys = EVENT_KEY + ["event_date"]
+        new = new.join(delete_where(stored, incomplete_event()).select(*keys), keys, "left_anti")
+    return new.select("event_id", "application_id", "old_status", "new_status", "event_timestamp",
+                      ts_literal(run_ts).alias("created_at"), "event_date")
 
 
 def application_event_summary(raw_events: DataFrame) -> DataFrame:
@@ -138,16 +136,20 @@ def evolve_fct_applications(stored: DataFrame) -> DataFrame:
 
 
 def build_fct_applications(raw_applications: DataFrame, raw_events: DataFrame,
-                           stored: DataFrame | None, run_ts: object) -> DataFrame:
+                           stored: DataFrame | None, run_ts: object,
+                           update: Sequence[str] = FACT_UPDATE) -> DataFrame:
     """fct_applications, upserted by application_id.
 
-    A rebuild keeps created_at and the stored apply_date and updates the
-    other columns. A stored fact without the anomaly column gets it first.
+    A rebuild updates the columns in `update` and keeps the stored values of
+    the others: by default created_at and apply_date, so that published
+    figures stand until someone restates them. A stored fact without the
+    anomaly column gets it first.
     """
     if stored is not None:
         stored = evolve_fct_applications(stored)
     rows = fct_application_rows(raw_applications, raw_events).withColumn("_ord", _single_row_order())
-    out = upsert(stored, rows, ["application_id"], FACT_UPDATE, ["apply_date"], "_ord", run_ts)
+    kept = [c for c in FACT_UPDATE + ["apply_date"] if c not in update]
+    out = upsert(stored, rows, ["application_id"], update, kept, "_ord", run_ts)
     return out.select(*schemas.columns(schemas.FCT_APPLICATIONS))
 
 

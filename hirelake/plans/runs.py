@@ -7,7 +7,7 @@ carries the same audit stamp.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,16 @@ def ingest_and_analyse(spark: SparkSession, extracts: dict[str, DataFrame], stor
     return analyses(store)
 
 
-def build_fct_workflow_events(store: TableStore, run_ts: object, run_id: str) -> None:
+# Raw tables that each warehouse table is built from, in build order.
+MODEL_INPUTS = {
+    "dim_job": ["raw_jobs"],
+    "dim_candidate": ["raw_candidates", "raw_education"],
+    "fct_workflow_events": ["raw_workflow_events"],
+    "fct_applications": ["raw_applications", "raw_workflow_events"],
+}
+
+
+def build_fct_workflow_events(store: TableStore, run_ts: object) -> None:
     """Purge incomplete rows from the stored event fact, then insert new triples.
 
     When the stored fact holds no incomplete row (the usual case, since none
@@ -60,7 +69,7 @@ def build_fct_workflow_events(store: TableStore, run_ts: object, run_id: str) ->
     """
     raw = store.read("raw_workflow_events")
     stored = store.read("fct_workflow_events") if store.exists("fct_workflow_events") else None
-    rows = models.fct_event_rows(raw, stored, run_ts, run_id)
+    rows = models.fct_event_rows(raw, stored, run_ts)
     if stored is not None and stored.where(models.incomplete_event()).limit(1).count() > 0:
         kept = stored.where(~models.incomplete_event())
         store.overwrite("fct_workflow_events", events_by_date(kept.unionByName(rows)), partition_by=["event_date"])
@@ -68,23 +77,37 @@ def build_fct_workflow_events(store: TableStore, run_ts: object, run_id: str) ->
         write_events(store, "fct_workflow_events", rows)
 
 
+def build_model(store: TableStore, name: str, run_ts: object,
+                update: Sequence[str] = models.FACT_UPDATE) -> None:
+    """Build or rebuild one warehouse table; `update` names the columns a rebuild of fct_applications refreshes."""
+    if name == "fct_workflow_events":
+        build_fct_workflow_events(store, run_ts)
+        return
+    raw = [store.read(table, schemas.TABLES[table]) for table in MODEL_INPUTS[name]]
+    stored = store.read(name) if store.exists(name) else None
+    if name == "dim_job":
+        rows = models.build_dim_job(*raw, stored, run_ts)
+    elif name == "dim_candidate":
+        rows = models.build_dim_candidate(*raw, stored, run_ts)
+    else:
+        rows = models.build_fct_applications(*raw, stored, run_ts, update)
+    store.overwrite(name, rows)
+
+
 def build_warehouse(spark: SparkSession, store: TableStore, run_ts: object) -> DataFrame:
     """Build dim_job, dim_candidate, fct_workflow_events and fct_applications, then time to hire."""
-    run_id = uuid.uuid4().hex[:12]
-    raw = raw_tables(store)
-
-    def stored(name: str) -> DataFrame | None:
-        return store.read(name) if store.exists(name) else None
-
-    store.overwrite("dim_job", models.build_dim_job(raw["raw_jobs"], stored("dim_job"), run_ts))
-    store.overwrite("dim_candidate", models.build_dim_candidate(
-        raw["raw_candidates"], raw["raw_education"], stored("dim_candidate"), run_ts))
-    build_fct_workflow_events(store, run_ts, run_id)
-    store.overwrite("fct_applications", models.build_fct_applications(
-        raw["raw_applications"], raw["raw_workflow_events"], stored("fct_applications"), run_ts))
+    for name in MODEL_INPUTS:
+        build_model(store, name, run_ts)
     return analytics.time_to_hire(store.read("fct_applications"), store.read("dim_job"))
 
 
+def restate_time_to_hire(store: TableStore, run_ts: object) -> DataFrame:
+    """Bring corrected apply dates into the stored application fact and compare time to hire before and after."""
+    published = store.read("fct_applications")
+    build_model(store, "fct_applications", run_ts, [*models.FACT_UPDATE, "apply_date"])
+    return analytics.restated_time_to_hire(published, store.read("fct_applications"), store.read("dim_job"))
+
+
 def run_quality_checks(spark: SparkSession, store: TableStore, extracts: dict[str, DataFrame],
                        run_ts: object) -> DataFrame:
     """Compute the quality report and store it as table quality_report."""

@@ -90,7 +90,10 @@ FCT_APPLICATIONS = _struct(
     ("created_at", TS), ("updated_at", TS),
 )
 
-QUARANTINE = _struct(("table_name", S), ("reason", S), ("record", S), ("run_ts", TS))
+QUARANTINE = _struct(
+    ("table_name", S), ("reason", S), ("record", S),
+    ("position", _struct(("file", S), ("block", LongType()), ("row", LongType()))), ("run_ts", TS),
+)
 
 QUALITY_REPORT = StructType([
     StructField("check", S), StructField("table_name", S), StructField("metric", S),
@@ -98,12 +101,6 @@ QUALITY_REPORT = StructType([
     StructField("last_update", TS), StructField("status", S),
 ])
 
-# Partition columns of stored tables.
-PARTITIONS = {
-    "raw_workflow_events": ["event_date"],
-    "fct_workflow_events": ["event_date"],
-}
-
 TABLES = {
     "raw_jobs": RAW_JOBS,
     "raw_candidates": RAW_CANDIDATES,

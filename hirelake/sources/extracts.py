@@ -17,6 +17,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from hirelake import schemas
 
 ORD = "_ord"
+# Holds the whole text of a line that is no valid JSON.
+MALFORMED = "_malformed"
 
 
 def _with_parquet_order(df: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     CSV files have a header row (fields bound by name, empty fields read as
     ''), candidates are one JSON array whose skills may hold any JSON value,
     and events are JSON Lines; a line that is not valid JSON reads with all
-    fields NULL, so the loader rejects it as missing its required field.
+    fields NULL and its text in MALFORMED, so the loader rejects it whole.
     """
     folder = folder.rstrip("/")
     return {
@@ -176,5 +178,5 @@ def read_source_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
             spark, f"{folder}/{SOURCE_FILES['job_applications']}", schemas.JOB_APPLICATIONS),
         "workflow_events": read_json_lines_extract(
             spark, f"{folder}/{SOURCE_FILES['workflow_events']}", schemas.WORKFLOW_EVENTS,
-            corrupt_column="_corrupt_record").drop("_corrupt_record"),
+            corrupt_column=MALFORMED),
     }

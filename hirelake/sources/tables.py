@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ class TableStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
         self._staged: list[str] = []
+        self._written: dict[str, list[str]] = {}
 
     # -- layout -----------------------------------------------------------
     def table_path(self, name: str) -> str:
@@ -128,6 +130,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self._data_dir(name)}/{SEGMENT}={segment}")
+        self._written.setdefault(name, []).append(segment)
         return segment
 
     def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
@@ -217,11 +220,23 @@ class TableStore:
             self._fs.delete(self._Path(path), True)
         self._staged = []
 
-    def set_meta(self, name: str, meta: dict) -> dict:
-        """Publish a version with the same rows and updated metadata."""
+    def compact(self, name: str, layout: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict:
+        """Rewrite the current version of `name` as one segment, so that reads list fewer folders.
+
+        `layout` may distribute the rows for the write.
+        """
         prior = self.current(name)
-        if prior is None:
-            raise FileNotFoundError(f"table {name} has no committed version")
-        record = {**prior, "version": prior["version"] + 1, "meta": {**prior["meta"], **meta}}
-        self._publish(name, record)
-        return record
+        return self.overwrite(name, layout(self.read(name)), prior["partition_by"], prior["meta"])
+
+    def drop_old_versions(self, name: str) -> list[str]:
+        """Delete what this object wrote for earlier versions of `name`.
+
+        Returns the folders of earlier versions that other runs wrote. They
+        are left to the owner of the warehouse, who may still read them.
+        """
+        current = set(self.current(name)["segments"])
+        for segment in [s for s in self._written.get(name, []) if s not in current]:
+            self._fs.delete(self._Path(f"{self._data_dir(name)}/{SEGMENT}={segment}"), True)
+            self._written[name].remove(segment)
+        folders = [s.getPath() for s in self._fs.listStatus(self._Path(self._data_dir(name)))]
+        return [str(f) for f in folders if f.getName().removeprefix(f"{SEGMENT}=") not in current]

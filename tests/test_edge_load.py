@@ -8,11 +8,12 @@ from decimal import Decimal
 
 import pytest
 
-from hirelake.plans import analytics, runs
-from hirelake.plans.ingest import load_raw_layer
+from hirelake.plans import analytics, quality, runs
+from hirelake.plans.erasure import erase_candidates
+from hirelake.plans.ingest import load_raw_layer, reload_quarantine
 from hirelake.sources.tables import TableStore
 
-from helpers import write_extract
+from helpers import bag, write_extract
 
 RUN = dt.datetime(2026, 1, 1)
 
@@ -128,6 +129,79 @@ def test_analyses(loaded):
     assert freq == [("C1", 4)]
 
 
+def rows(df):
+    return {tuple(r) for r in df.collect()}
+
+
+def test_hiring_reports(spark, loaded):
+    _, store, _ = loaded
+    runs.build_warehouse(spark, store, RUN)
+    raw, fact, dim = runs.raw_tables(store), store.read("fct_applications"), store.read("dim_job")
+    events = store.read("fct_workflow_events")
+    assert rows(analytics.job_application_funnel(dim, raw["raw_applications"], raw["raw_workflow_events"])) == {
+        ("J1", 3, 0, 0, 0, 2), ("J2", 1, 0, 0, 0, 1), ("J3", 1, 0, 0, 0, 1), ("J4", 1, 0, 0, 0, 1)}
+    assert rows(analytics.status_transition_counts(events)) == {
+        (None, "Applied", 1), ("Applied", "Hired", 4), ("Offer", "Hired", 1), ("Hired", "Withdrawn", 1)}
+    assert rows(analytics.hire_rate_by_department(fact, dim)) == {
+        ("Engineering", 3, 2, 2 / 3), ("Unknown", 2, 2, 1.0), ("Sales", 1, 1, 1.0)}
+    assert rows(analytics.time_to_hire_by_department(fact, dim)) == {
+        ("Engineering", 2, Decimal("7.50")), ("Unknown", 1, None), ("Sales", 1, None)}
+    assert rows(analytics.current_status_distribution(fact)) == {("Hired", 4), ("Withdrawn", 1), (None, 1)}
+    assert rows(analytics.distinct_candidates_per_job(raw["raw_applications"])) == {
+        ("J1", 2), ("J2", 1), ("J3", 1), ("J4", 1)}
+    assert rows(analytics.time_in_status_by_department(events, fact, dim)) == {
+        ("Engineering", "Applied", 1, 0, Decimal("10.00")), ("Engineering", "Hired", 2, 1, Decimal("7.50")),
+        ("Engineering", "Withdrawn", 0, 1, None), ("Unknown", "Hired", 0, 2, None)}
+    jan, feb, mar = dt.date(2025, 1, 31), dt.date(2025, 2, 28), dt.date(2025, 3, 31)
+    assert rows(analytics.month_end_application_status(events)) == {
+        (jan, "Hired", 1), (jan, "Withdrawn", 1), (feb, "Hired", 2), (feb, "Withdrawn", 1),
+        (mar, "Hired", 3), (mar, "Withdrawn", 1)}
+    history = analytics.application_event_history(raw["raw_applications"], raw["raw_workflow_events"], page_entries=2)
+    pages = {(r.application_id, r.page): [tuple(e) for e in r.events] for r in history.collect()}
+    assert pages.pop(("A2", 1)) == [(dt.datetime(2025, 1, 5), "Hired"), (dt.datetime(2025, 1, 15), "Hired")]
+    assert pages.pop(("A2", 2)) == [(dt.datetime(2025, 1, 20), "Withdrawn")]
+    assert pages.pop(("A5", 1)) == [(None, "Hired")] * 2 and pages.pop(("A6", 1)) == []
+    assert {page: len(entries) for page, entries in pages.items()} == {("A1", 1): 2, ("A3", 1): 1, ("A4", 1): 1}
+
+
+def test_quality_reports(spark, loaded):
+    extracts, store, _ = loaded
+    raw = runs.raw_tables(store)
+    assert rows(quality.hired_before_applied(raw["raw_workflow_events"], raw["raw_applications"])) == {
+        ("A2", dt.date(2025, 1, 10), dt.datetime(2025, 1, 5)), ("A3", dt.date(2025, 2, 3), dt.datetime(2025, 2, 2, 12))}
+    assert rows(quality.duplicate_event_keys(extracts["workflow_events"])) == {
+        ("A1", "Hired", dt.datetime(2025, 1, 12, 23), 2, 2)}
+    assert rows(quality.date_load_audit(raw["raw_jobs"], raw["raw_applications"], raw["raw_workflow_events"])) == {
+        ("raw_jobs", 4, 3, 1, dt.date(2024, 12, 22), dt.date(2025, 7, 25)),
+        ("raw_applications", 6, 5, 1, dt.date(2025, 1, 2), dt.date(2025, 4, 1)),
+        ("raw_workflow_events", 9, 7, 2, dt.date(2025, 1, 2), dt.date(2025, 3, 1))}
+    assert rows(quality.unparsed_dates([("job_postings", "posted_date", extracts["job_postings"]),
+                                        ("workflow_events", "event_timestamp", extracts["workflow_events"])])) == {
+        ("job_postings", "posted_date", "not a date", 1), ("workflow_events", "event_timestamp", "garbage", 2)}
+    report = {(r.check, r.table_name): (r.value, r.last_update, r.status)
+              for r in runs.run_quality_checks(spark, store, extracts, RUN).where("check <> 'date_formats'").collect()}
+    assert report == {
+        ("duplicate_applications", "raw_applications"): (0, None, "ok"),
+        ("null_candidate_ids", "raw_candidates"): (0, None, "ok"),
+        ("hired_before_applied", "raw_workflow_events"): (2, None, "warn"),
+        ("empty_departments", "raw_jobs"): (2, None, "warn"),
+        **{("freshness", t): (None, RUN, "ok") for t in ("raw_applications", "raw_candidates", "raw_jobs")},
+        **{("volume", t): (n, None, "ok") for t, n in (("raw_applications", 6), ("raw_candidates", 2), ("raw_jobs", 4),
+                                                        ("raw_workflow_events", 9))}}
+
+
+def test_erased_candidates_leave_every_table(spark, loaded):
+    _, store, _ = loaded
+    runs.build_warehouse(spark, store, RUN)
+    requests = spark.createDataFrame([("C2",), (None,), ("C9",)], "candidate_id string")
+    erased, left_over = erase_candidates(spark, store, requests)
+    assert rows(erased) == {
+        ("raw_candidates", 1, 1), ("raw_education", 0, 2), ("dim_candidate", 1, 1), ("raw_applications", 2, 4),
+        ("fct_applications", 2, 4), ("raw_workflow_events", 2, 7), ("fct_workflow_events", 0, 7)}
+    assert left_over == []
+    assert {r.erased_rows for r in erase_candidates(spark, store, requests)[0].collect()} == {0}
+
+
 def test_second_load_changes_no_business_rows(spark, loaded):
     extracts, store, _ = loaded
     before = {name: store.read(name) for name in runs.RAW_TABLES}
@@ -173,10 +247,9 @@ def test_rejected_lines_keep_raw_text(spark, scratch):
     store = TableStore(spark, f"{scratch}/warehouse")
     extracts = {"job_postings": jobs, "candidate_profiles": cands, "education_records": edu,
                 "job_applications": apps, "workflow_events": events}
-    load_raw_layer(spark, extracts, store, RUN)
-    name = [n for n in store._fs.listStatus(store._Path(store.root)) if n.getPath().getName().startswith("quarantine_")]
-    rows = store.read(name[0].getPath().getName()).collect()
-    assert [(r.table_name, r.reason, json.loads(r.record)) for r in rows] == [
+    load_raw_layer(spark, extracts, store, RUN, quarantine="quarantine")
+    lines = store.read("quarantine").collect()
+    assert [(r.table_name, r.reason, json.loads(r.record)) for r in lines] == [
         ("job_applications", "orphan",
          {"application_id": "A8", "job_id": "J9", "candidate_id": "C1", "apply_date": " 2025/1/5 "})]
 
@@ -237,3 +310,33 @@ def test_strict_load_stops_on_a_bad_line(spark, scratch):
         load_raw_layer(spark, read_source_files(spark, scratch), store, RUN, on_violation="fail")
     assert store.read("raw_applications").count() == 6
     assert not store.exists("raw_workflow_events")
+
+
+def test_quarantined_lines_load_once_mended(spark, scratch):
+    from hirelake.sources.extracts import read_source_files
+
+    # A malformed JSON line, made up for the test: its closing brace is missing.
+    broken = '{"application_id": "A6", "old_status": null, "new_status": "Applied", "event_timestamp": "2025-04-02"'
+    _write_source_files(scratch, extra_event_line=broken)
+    extracts = read_source_files(spark, scratch)
+    clean = TableStore(spark, f"{scratch}/clean")
+    load_raw_layer(spark, extracts, clean, RUN)
+    store = TableStore(spark, f"{scratch}/warehouse")
+    people = extracts["candidate_profiles"]
+    load_raw_layer(spark, {**extracts, "candidate_profiles": people.where("candidate_id <> 'C1'")}, store, RUN,
+                   quarantine="quarantine")
+    assert store.read("raw_applications").count() == 2
+    assert [r.record for r in store.read("quarantine").where("reason = 'malformed'").collect()] == [broken]
+
+    def mended(lines):
+        return lines.selectExpr("table_name", "reason", "position",
+                                "if(reason = 'malformed', concat(record, '}'), record) AS record")
+
+    reload_quarantine(spark, store, "quarantine", RUN, mended, {"candidate_profiles": people.where("candidate_id = 'C1'")})
+    assert store.read("quarantine").count() == 0
+    for table in runs.RAW_TABLES:
+        columns = runs.business_columns(store.read(table))
+        expected = bag(clean.read(table), columns)
+        if table == "raw_workflow_events":
+            expected[("A6", None, "Applied", dt.datetime(2025, 4, 2))] += 1
+        assert bag(store.read(table), columns) == expected, table

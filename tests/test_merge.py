@@ -61,7 +61,8 @@ def test_insert_missing_and_append_new(spark, scratch):
         complete = F.col("application_id").isNotNull() & F.col("new_status").isNotNull()
         firsts = insert_missing(stored.where(complete) if stored is not None else None, batch.where(complete),
                                 key, ORD, ["old_status", "event_timestamp"])
-        extra = append_new(stored.where(~complete) if stored is not None else None, batch.where(~complete), cols)
+        extra = append_new(stored.where(~complete) if stored is not None else None, batch.where(~complete), cols,
+                           ORD)
         return firsts.select(*cols).unionByName(extra)
 
     stored = load(None, a)
