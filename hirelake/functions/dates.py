@@ -27,6 +27,8 @@ The rule, applied to one text value:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,11 +133,6 @@ def parse_timestamp(col: Column) -> Column:
     return timestamp_from_parts(parts)
 
 
-def parse_date(col: Column) -> Column:
-    """Read a date text by the date rule; the calendar date (UTC) or NULL."""
-    return F.to_date(parse_timestamp(col))
-
-
 def with_parsed_timestamp(df: DataFrame, source: str, target: str, as_date: bool = False) -> DataFrame:
     """`df` with `target` set to `source` read by the date rule.
 
@@ -169,12 +166,10 @@ DATE_SHAPES = [
     ("ISO timestamp", r"^\p{Nd}{4}-\p{Nd}{2}-\p{Nd}{2}T\p{Nd}{2}:\p{Nd}{2}:\p{Nd}{2}\z"),
 ]
 UNMATCHED = "UNMATCHED"
-SHAPE_NAMES = [name for name, _ in DATE_SHAPES] + [UNMATCHED]
 
 
-def date_shape(col: Column, shapes: list[tuple[str, str]] | None = None) -> Column:
+def date_shape(col: Column, shapes: Sequence[tuple[str, str]] = DATE_SHAPES) -> Column:
     """Name of the first shape the cleaned text matches; NULL when it is blank."""
-    shapes = DATE_SHAPES if shapes is None else shapes
     t = clean_text(col)
     expr = F.when(col.isNull() | (t == ""), F.lit(None).cast("string"))
     for name, pattern in shapes:

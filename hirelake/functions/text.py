@@ -28,11 +28,6 @@ def int_text_value(col: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-def is_valid_int_text(col: Column) -> Column:
-    """True for NULL or a valid 32-bit integer text, else False."""
-    return col.isNull() | int_text_value(col).isNotNull()
-
-
 def normalize_email(col: Column) -> Column:
     """Trimmed, lower-cased email; NULL when absent or lacking '@'."""
     e = F.lower(strip_ws(col))

@@ -434,8 +434,9 @@ def stream_hired_before_applied_alerts(spark: SparkSession, source_dir: str) ->
 
 
 def stream_application_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    from hirelake.streaming.events import application_status, run_application_status
+    from hirelake.streaming.events import run_application_status, update_fct_applications
     ws = _stream_workspace(spark, source_dir, "stream_application_status")
     run_application_status(spark, _events_stream(spark, source_dir), ws.store,
                            f"{ws.store.root}/_checkpoints/status")
-    return application_status(ws.store)
+    return update_fct_applications(ws.store, RUN_TS).select(
+        "application_id", "hired_date", "current_status", "is_hired")

@@ -81,8 +81,3 @@ def split_by_reference(child: DataFrame, child_col: str, parent: DataFrame, pare
     """
     unknown = unknown_keys(child, child_col, parent, parent_col)
     return split_by_key_set(child, child_col, unknown, "_ref", broadcast_limit)
-
-
-def bad_casts(df: DataFrame, column: str, typed: Column) -> DataFrame:
-    """Rows whose `column` is non-null but `typed` (its conversion) is NULL."""
-    return df.where(F.col(column).isNotNull() & typed.isNull())

@@ -114,9 +114,8 @@ def application_event_summary(raw_events: DataFrame) -> DataFrame:
     )
 
 
-def fct_application_rows(raw_applications: DataFrame, raw_events: DataFrame) -> DataFrame:
-    """One fact row per raw application, derived columns from its raw events."""
-    summary = application_event_summary(raw_events)
+def fct_application_rows(raw_applications: DataFrame, summary: DataFrame) -> DataFrame:
+    """One fact row per raw application, derived columns from its `application_event_summary`."""
     apps = raw_applications.select("application_id", "job_id", "candidate_id", "apply_date")
     joined = apps.join(summary, "application_id", "left")
     anomaly = F.coalesce(F.col("hired_date") < F.col("apply_date").cast("timestamp_ntz"), F.lit(False))
@@ -145,9 +144,16 @@ def build_fct_applications(raw_applications: DataFrame, raw_events: DataFrame,
     figures stand until someone restates them. A stored fact without the
     anomaly column gets it first.
     """
+    return merge_fct_applications(
+        stored, fct_application_rows(raw_applications, application_event_summary(raw_events)), run_ts, update)
+
+
+def merge_fct_applications(stored: DataFrame | None, rows: DataFrame, run_ts: object,
+                           update: Sequence[str] = FACT_UPDATE) -> DataFrame:
+    """The stored fact with `rows` merged in by application_id; only the columns in `update` change."""
     if stored is not None:
         stored = evolve_fct_applications(stored)
-    rows = fct_application_rows(raw_applications, raw_events).withColumn("_ord", _single_row_order())
+    rows = rows.withColumn("_ord", _single_row_order())
     kept = [c for c in FACT_UPDATE + ["apply_date"] if c not in update]
     out = upsert(stored, rows, ["application_id"], update, kept, "_ord", run_ts)
     return out.select(*schemas.columns(schemas.FCT_APPLICATIONS))
@@ -168,12 +174,9 @@ def update_fct_applications(stored: DataFrame, raw_applications: DataFrame, raw_
     raw events; untouched rows pass through unchanged. The result equals a
     full rebuild in every business column.
     """
-    stored = evolve_fct_applications(stored)
     # The touched ids are usually a small set: broadcast them after a size
     # check, so the raw events (where one application may hold a large
     # share) are filtered in place instead of shuffled by application.
     _, apps = split_by_key_set(raw_applications, "application_id", touched, "application_id")
     _, events = split_by_key_set(raw_events, "application_id", touched, "application_id")
-    rows = fct_application_rows(apps, events).withColumn("_ord", _single_row_order())
-    out = upsert(stored, rows, ["application_id"], FACT_UPDATE, ["apply_date"], "_ord", run_ts)
-    return out.select(*schemas.columns(schemas.FCT_APPLICATIONS))
+    return merge_fct_applications(stored, fct_application_rows(apps, application_event_summary(events)), run_ts)

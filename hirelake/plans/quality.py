@@ -7,10 +7,12 @@ per finding ('warn' or 'ok').
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import SHAPE_NAMES, date_shape, parse_timestamp, with_parsed_timestamp
+from hirelake.functions.dates import DATE_SHAPES, UNMATCHED, date_shape, parse_timestamp, with_parsed_timestamp
 from hirelake.functions.text import int_text_value, trim_spaces
 from hirelake.operators.constraints import duplicate_keys, null_counts, unknown_keys
 from hirelake.operators.ordering import previous_times
@@ -74,17 +76,19 @@ def empty_departments(raw_jobs: DataFrame) -> DataFrame:
     return raw_jobs.agg(F.count_if(d.isNull() | (trim_spaces(d) == "")).alias("empty_departments"))
 
 
-def date_format_histogram(lines: DataFrame, column: str) -> DataFrame:
-    """(format, records): lines per textual date shape, all nine shapes kept.
+def date_format_histogram(lines: DataFrame, column: str,
+                          shapes: Sequence[tuple[str, str]] = DATE_SHAPES) -> DataFrame:
+    """(format, records): lines of any extract per textual shape of `column`, empty shapes kept.
 
-    One pass with a counter per shape (partially aggregated on every
-    executor), then unpivoted to one row per shape.
+    `shapes` are (name, pattern) pairs; a text counts for the first pattern
+    it matches, or as unmatched. One pass with a counter per shape (partially
+    aggregated on every executor), then unpivoted to one row per shape.
     """
-    shape = date_shape(F.col(column))
-    counts = lines.select(shape.alias("_shape")).agg(
-        *[F.count_if(F.col("_shape") == name).alias(f"s{i}") for i, name in enumerate(SHAPE_NAMES)])
-    pairs = ", ".join(f"'{name}', s{i}" for i, name in enumerate(SHAPE_NAMES))
-    return counts.selectExpr(f"stack({len(SHAPE_NAMES)}, {pairs}) as (format, records)")
+    names = [name for name, _ in shapes] + [UNMATCHED]
+    counts = lines.select(date_shape(F.col(column), shapes).alias("_shape")).agg(
+        *[F.count_if(F.col("_shape") == name).alias(f"s{i}") for i, name in enumerate(names)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("format"), F.col(f"s{i}").alias("records")) for i, name in enumerate(names)])))
 
 
 def date_format_consistency(jobs: DataFrame, applications: DataFrame) -> DataFrame:

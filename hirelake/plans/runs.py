@@ -101,6 +101,20 @@ def build_warehouse(spark: SparkSession, store: TableStore, run_ts: object) -> D
     return analytics.time_to_hire(store.read("fct_applications"), store.read("dim_job"))
 
 
+def update_fct_applications(store: TableStore, since: object, run_ts: object) -> None:
+    """Bring fct_applications up to date with what was loaded at `since` or later.
+
+    The audit stamps of the raw tables tell which applications have a new or
+    merged row or new events; only these are recomputed, each from all of its
+    events. The stamps' column statistics let the scan skip older files.
+    """
+    apps, events = store.read("raw_applications"), store.read("raw_workflow_events")
+    touched = models.changed_applications(apps.where(F.col("updated_at") >= ts_literal(since)),
+                                          events.where(F.col("created_at") >= ts_literal(since)))
+    store.overwrite("fct_applications", models.update_fct_applications(
+        store.read("fct_applications"), apps, events, touched, run_ts))
+
+
 def restate_time_to_hire(store: TableStore, run_ts: object) -> DataFrame:
     """Bring corrected apply dates into the stored application fact and compare time to hire before and after."""
     published = store.read("fct_applications")

@@ -31,7 +31,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from hirelake import schemas
 from hirelake.plans.ingest import events_by_date, merge_events, read_raw
-from hirelake.plans.models import application_event_summary
+from hirelake.plans.models import application_event_summary, fct_application_rows, merge_fct_applications
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.sources.extracts import ORD
 from hirelake.sources.tables import TableStore
@@ -170,7 +170,7 @@ def run_application_status(spark: SparkSession, stream: DataFrame, store: TableS
     repeated lines do not change them and no deduplication state is needed.
     Each micro-batch's updated rows replace those in table
     application_status. Events of applications that are not loaded yet are
-    kept too; `application_status` shows them once the application is there.
+    kept too, for when the application is there (see `update_fct_applications`).
     """
     known = stream.where("application_id IS NOT NULL")
     parsed = with_parsed_timestamp(known, "event_timestamp", "event_timestamp")
@@ -184,10 +184,13 @@ def run_application_status(spark: SparkSession, stream: DataFrame, store: TableS
     return query
 
 
-def application_status(store: TableStore) -> DataFrame:
-    """Per raw application: hired_date, current_status and is_hired from the status table."""
-    apps = store.read("raw_applications").select("application_id")
-    status = store.read(STATUS, STATUS_SCHEMA)
-    return apps.join(status, "application_id", "left").select(
-        "application_id", "hired_date", "current_status",
-        F.coalesce(F.col("is_hired"), F.lit(False)).alias("is_hired"))
+def update_fct_applications(store: TableStore, run_ts: object) -> DataFrame:
+    """Bring the streamed statuses into fct_applications and return it.
+
+    Run it once a stream has caught up, or on a schedule beside a continuous
+    one: the fact then equals one built from all raw events, and applications
+    loaded after their events have their status too.
+    """
+    rows = fct_application_rows(store.read("raw_applications"), store.read(STATUS, STATUS_SCHEMA))
+    store.overwrite("fct_applications", merge_fct_applications(read_raw(store, "fct_applications"), rows, run_ts))
+    return store.read("fct_applications")

@@ -56,8 +56,9 @@ def test_stream_matches_batch_with_restart(spark, data_dir, scratch):
     assert _bag(store.read(streaming.ALERTS), alerts_cols) == _bag(
         quality.hired_before_applied(raw_batch, batch_store.read("raw_applications")), alerts_cols)
     status_cols = ["application_id", "hired_date", "current_status", "is_hired"]
-    fact = models.fct_application_rows(batch_store.read("raw_applications"), raw_batch)
-    assert _bag(streaming.application_status(store), status_cols) == _bag(fact, status_cols)
+    fact = models.fct_application_rows(batch_store.read("raw_applications"),
+                                       models.application_event_summary(raw_batch))
+    assert _bag(streaming.update_fct_applications(store, RUN), status_cols) == _bag(fact, status_cols)
 
     # A replay of an already committed batch of the same stream changes nothing.
     with open(f"{checkpoint}/metadata") as file:
@@ -85,5 +86,5 @@ def test_new_streams_folders_and_late_applications_lose_nothing(spark, scratch):
     streaming.run_application_status(spark, streaming.event_stream(spark, folder), store, f"{scratch}/status")
     both = spark.createDataFrame([("A1", "J", "C", None), ("A2", "J", "C", None)], application)
     store.overwrite("raw_applications", both)
-    status = {r["application_id"]: r["is_hired"] for r in streaming.application_status(store).collect()}
+    status = {r["application_id"]: r["is_hired"] for r in streaming.update_fct_applications(store, RUN).collect()}
     assert status == {"A1": False, "A2": True}
