@@ -200,7 +200,7 @@ def ingest_applications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_workflow_events")
-    return ws.raw("raw_workflow_events", quarantine="quarantine").drop("event_date")
+    return ws.raw("raw_workflow_events", quarantine="quarantine").drop("event_date", "event_month")
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def build_dim_candidate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fct_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workspace(spark, source_dir, "build_fct_workflow_events").warehouse("fct_workflow_events") \
-        .drop("event_date")
+        .drop("event_date", "event_month")
 
 
 def build_fct_applications(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import staged
+
 # Largest set of unknown reference keys that is broadcast to the executors.
 # Above it, the child rows are joined with a shuffle instead.
 BROADCAST_KEY_LIMIT = 1_000_000
@@ -59,12 +61,12 @@ def split_by_key_set(child: DataFrame, child_col: str, keys: DataFrame, key_col:
                      broadcast_limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame]:
     """Split `child` into (rows whose `child_col` is not in `keys`, rows whose it is).
 
-    The key set is counted first. When it has at most `broadcast_limit`
+    The key set is written once and counted. When it has at most `broadcast_limit`
     keys it is broadcast, so child rows are filtered where they are, never
     shuffled by a possibly skewed key; above the limit both halves use
     shuffle joins (with adaptive skew splitting).
     """
-    key_set = keys.select(F.col(key_col).alias("_ref")).distinct().cache()
+    key_set = staged(keys.select(F.col(key_col).alias("_ref")).distinct(), "keys")
     n_keys = key_set.count()
     side = F.broadcast(key_set) if n_keys <= broadcast_limit else key_set
     cond = F.col(child_col) == F.col("_ref")

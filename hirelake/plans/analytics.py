@@ -277,18 +277,18 @@ def status_transition_counts(fct_events: DataFrame) -> DataFrame:
 def daily_event_volume(raw_events: DataFrame) -> DataFrame:
     """Raw events per calendar date of event_timestamp; untimed rows under NULL.
 
-    A stored event table carries the date as its partition column, so the
-    count reads partition values only and no data column.
+    A stored event table carries the date, so the count reads that column
+    alone, in which equal values lie together.
     """
     date = F.col("event_date") if "event_date" in raw_events.columns else F.to_date("event_timestamp")
     return raw_events.groupBy(date.alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
 
 
 def skills_frequency(raw_candidates: DataFrame) -> DataFrame:
-    """Distinct candidates per cleaned skill name (JSON-array skills only)."""
+    """Candidates per cleaned skill name (JSON-array skills only); `raw_candidates` holds each candidate once."""
     skills = raw_candidates.select(
         "candidate_id", F.explode(F.array_distinct(skill_names(F.col("skills")))).alias("skill"))
-    return skills.groupBy("skill").agg(F.count_distinct("candidate_id").alias("candidates"))
+    return skills.groupBy("skill").agg(F.count("candidate_id").alias("candidates"))
 
 
 def candidate_email_duplicates(raw_candidates: DataFrame) -> DataFrame:

@@ -181,13 +181,15 @@ def event_lines(lines: DataFrame) -> DataFrame:
 def on_dates_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored events on the dates that `lines` touch; an event of another date equals none of them.
 
-    The dates (at most one per calendar day) become a filter on the stored
-    table's partition column, so a load reads what its batch touches and not
-    the whole history.
+    The dates (at most one per calendar day) become filters on the stored
+    table's month partitions and on the dates that its files are sorted by,
+    so a load reads what its batch touches and not the whole history.
     """
-    dates = [row["event_date"] for row in lines.select("event_date").distinct().collect()]
-    dated = F.col("event_date").isin([d for d in dates if d is not None])
-    return stored.where(dated | F.col("event_date").isNull() if None in dates else dated)
+    dates = {row["event_date"] for row in lines.select("event_date").distinct().collect()}
+    for column, values in (("event_month", {d and d.replace(day=1) for d in dates}), ("event_date", dates)):
+        touched = F.col(column).isin(sorted(values - {None}))
+        stored = stored.where(touched | F.col(column).isNull() if None in values else touched)
+    return stored
 
 
 def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFrame | None,
@@ -219,6 +221,7 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     rows = new_rows.select(
         unique_row_id(run_id).alias("event_id"), *EVENT_COLUMNS, _ts(run_ts).alias("created_at"),
         F.to_date(F.col("event_timestamp")).alias("event_date"),
+        F.trunc(F.to_date(F.col("event_timestamp")), "month").alias("event_month"),
     )
     rejected = (
         rejections(lines.where(malformed), "workflow_events", "malformed")
@@ -229,24 +232,25 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
 
 
 def events_by_date(rows: DataFrame) -> DataFrame:
-    """Event rows laid out for a write partitioned by event date.
+    """Event rows laid out for a write partitioned by month.
 
     Range partitioning by event date first gives each task a contiguous slice
-    of dates, so a write makes about one file per task plus one per date
-    instead of one per task and date. The other columns, down to the row id,
-    split a large date, one application that fills it, and even its copies
-    of one untimed event over several tasks. The partition count is the session's shuffle
-    partitions, given explicitly so that adaptive execution does not merge a
-    small batch into a single writing task.
+    of dates, so a write makes about one file per task plus one per month
+    instead of one per task and month, and each file holds few dates. The
+    other columns, down to the row id, split a large date, one application
+    that fills it, and even its copies of one untimed event over several
+    tasks. The partition count is the session's shuffle partitions, given
+    explicitly so that adaptive execution does not merge a small batch into a
+    single writing task.
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(n, "event_date", "application_id", "event_timestamp", "event_id").sortWithinPartitions(
-        "event_date", "application_id", "event_timestamp")
+        "event_month", "event_date", "application_id", "event_timestamp")
 
 
 def write_events(store: TableStore, name: str, rows: DataFrame, meta: dict | None = None) -> dict:
-    """Append event rows to `name`, partitioned by event date (untimed rows under NULL)."""
-    return store.append(name, events_by_date(rows), partition_by=["event_date"], meta=meta)
+    """Append event rows to `name`, partitioned by month (untimed rows under NULL)."""
+    return store.append(name, events_by_date(rows), partition_by=schemas.EVENT_PARTITIONS, meta=meta)
 
 
 def read_raw(store: TableStore, name: str) -> DataFrame | None:

@@ -89,7 +89,7 @@ def fct_event_rows(raw_events: DataFrame, stored: DataFrame | None, run_ts: obje
         keys = EVENT_KEY + ["event_date"]
         new = new.join(delete_where(stored, incomplete_event()).select(*keys), keys, "left_anti")
     return new.select("event_id", "application_id", "old_status", "new_status", "event_timestamp",
-                      ts_literal(run_ts).alias("created_at"), "event_date")
+                      ts_literal(run_ts).alias("created_at"), "event_date", "event_month")
 
 
 def application_event_summary(raw_events: DataFrame) -> DataFrame:

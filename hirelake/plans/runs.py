@@ -72,7 +72,8 @@ def build_fct_workflow_events(store: TableStore, run_ts: object) -> None:
     rows = models.fct_event_rows(raw, stored, run_ts)
     if stored is not None and stored.where(models.incomplete_event()).limit(1).count() > 0:
         kept = stored.where(~models.incomplete_event())
-        store.overwrite("fct_workflow_events", events_by_date(kept.unionByName(rows)), partition_by=["event_date"])
+        store.overwrite("fct_workflow_events", events_by_date(kept.unionByName(rows)),
+                        partition_by=schemas.EVENT_PARTITIONS)
     else:
         write_events(store, "fct_workflow_events", rows)
 
@@ -141,7 +142,7 @@ def end_to_end_run(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     return result
 
 
-BUSINESS_IGNORED = ["event_id", "education_id", "created_at", "updated_at", "event_date"]
+BUSINESS_IGNORED = ["event_id", "education_id", "created_at", "updated_at", "event_date", "event_month"]
 
 
 def business_columns(df: DataFrame) -> list[str]:

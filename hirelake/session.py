@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Runtime SQL settings the plans assume. AQE re-plans joins and coalesces
@@ -26,8 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    # Event tables hold one folder per day; list a few thousand folders on
-    # the driver instead of launching a listing job per read.
+    # Event tables hold one folder per month and load; list a few thousand
+    # folders on the driver instead of launching a listing job per read.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
@@ -62,6 +62,18 @@ def work_root(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/hirelake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(frame: DataFrame, name: str) -> DataFrame:
+    """Write `frame` to the shared folder and return it as read back.
+
+    The rows are computed once and their lineage is cut. The copy outlives any
+    executor and holds no memory; like Spark's own checkpoints it stays until
+    the owner of the folder clears it.
+    """
+    path = work_root(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def ts_literal(value: object) -> Column:
     """A TimestampNTZ literal for a run time, independent of any time zone setting."""
     if isinstance(value, dt.datetime):

@@ -106,7 +106,7 @@ class EventBatchLoader:
         if not _done(store, QUARANTINE, stream, batch_id):
             store.append(QUARANTINE, merged.rejected.withColumn("run_ts", ts_literal(self.run_ts)),
                          meta={stream: batch_id})
-        staged = store.stage_append(RAW_EVENTS, events_by_date(merged.rows), partition_by=["event_date"],
+        staged = store.stage_append(RAW_EVENTS, events_by_date(merged.rows), partition_by=schemas.EVENT_PARTITIONS,
                                     meta={stream: batch_id})
         added = store.read_segment(RAW_EVENTS, staged)
         if "daily_counts" in self.views and not _done(store, DAILY_COUNTS, stream, batch_id):

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import tempfile
 from decimal import Decimal
 
 import pytest
 
+from hirelake import jobs
 from hirelake.plans import analytics, quality, runs
 from hirelake.plans.erasure import erase_candidates
 from hirelake.plans.ingest import load_raw_layer, reload_quarantine
+from hirelake.schemas import EXTRACTS
 from hirelake.sources.tables import TableStore
 
 from helpers import bag, write_extract
@@ -54,18 +58,28 @@ EVENTS = [
 ]
 
 
-@pytest.fixture()
-def loaded(spark, scratch):
+def load_edge_set(spark, folder):
+    """The edge set's extracts, the store they are loaded into, and the load's summary."""
     extracts = {
-        "job_postings": write_extract(spark, scratch, "job_postings", JOBS),
-        "candidate_profiles": write_extract(spark, scratch, "candidate_profiles", CANDIDATES),
-        "education_records": write_extract(spark, scratch, "education_records", EDUCATION),
-        "job_applications": write_extract(spark, scratch, "job_applications", APPLICATIONS, files=2),
-        "workflow_events": write_extract(spark, scratch, "workflow_events", EVENTS, files=3),
+        "job_postings": write_extract(spark, folder, "job_postings", JOBS),
+        "candidate_profiles": write_extract(spark, folder, "candidate_profiles", CANDIDATES),
+        "education_records": write_extract(spark, folder, "education_records", EDUCATION),
+        "job_applications": write_extract(spark, folder, "job_applications", APPLICATIONS, files=2),
+        "workflow_events": write_extract(spark, folder, "workflow_events", EVENTS, files=3),
     }
-    store = TableStore(spark, f"{scratch}/warehouse")
-    summary = load_raw_layer(spark, extracts, store, RUN)
-    return extracts, store, summary
+    store = TableStore(spark, f"{folder}/warehouse")
+    return extracts, store, load_raw_layer(spark, extracts, store, RUN)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark):
+    """One load for all tests that leave the raw tables as they are."""
+    return load_edge_set(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+@pytest.fixture()
+def own_load(spark, scratch):
+    return load_edge_set(spark, scratch)
 
 
 def test_raw_counts(loaded):
@@ -190,8 +204,38 @@ def test_quality_reports(spark, loaded):
                                                         ("raw_workflow_events", 9))}}
 
 
-def test_erased_candidates_leave_every_table(spark, loaded):
-    _, store, _ = loaded
+def test_people_and_orphan_reports(spark, scratch):
+    # Invented people for the test.
+    people = spark.createDataFrame([
+        ("C1", " Ann@Example.com", '["SQL", " sql ", "Spark"]'), ("C2", "ann@example.com ", '["SQL"]'),
+        ("C3", None, "null"), ("C4", "bo@example.com", '"SQL"')], "candidate_id string, email string, skills string")
+    assert rows(analytics.skills_frequency(people)) == {("sql", 2), ("spark", 1)}
+    assert [(r.email, r.candidates, r.candidate_ids) for r in analytics.candidate_email_duplicates(people).collect()] == [
+        ("ann@example.com", 2, ["C1", "C2"])]
+    postings = write_extract(spark, scratch, "job_postings", JOBS)
+    candidates = write_extract(spark, scratch, "candidate_profiles", CANDIDATES)
+    applications = write_extract(spark, scratch, "job_applications", APPLICATIONS + [
+        ("A7", "J9", "C1", None), ("A7", "J1", "C1", None), ("A8", "J1", "C9", None), ("A1", "J9", "C9", None)])
+    orphans = quality.orphan_applications(applications, postings, candidates).collect()
+    assert {r.application_id for r in orphans} == {"A7", "A8"} and len(orphans) == 2
+    events = write_extract(spark, scratch, "workflow_events", EVENTS + [("A9", None, "Applied", None)] * 2)
+    assert rows(quality.orphan_events(events, applications)) == {("A9", 2)}
+
+
+def test_event_keys_tell_copies_and_microseconds_apart(spark, scratch):
+    times = ["2025-01-01T10:00:00.123456", "2025-01-01T10:00:00.123789", "2025-01-01 10:00:00.123456"]
+    for name in EXTRACTS:
+        rows_of = [("A1", None, "Applied", t) for t in times] if name == "workflow_events" else []
+        write_extract(spark, scratch, name, rows_of)
+    keys = {(r.event_timestamp.microsecond, r.occurrence): r.event_key
+            for r in jobs.surrogate_event_keys(spark, scratch).collect()}
+    assert set(keys) == {(123456, 1), (123456, 2), (123789, 1)} and len(set(keys.values())) == 3
+    line = '{"application_id":"A1","old_status":null,"new_status":"Applied","event_timestamp":"2025-01-01T10:00:00.123456","occurrence":1}'
+    assert keys[123456, 1] == hashlib.sha256(line.encode()).hexdigest()
+
+
+def test_erased_candidates_leave_every_table(spark, own_load):
+    _, store, _ = own_load
     runs.build_warehouse(spark, store, RUN)
     requests = spark.createDataFrame([("C2",), (None,), ("C9",)], "candidate_id string")
     erased, left_over = erase_candidates(spark, store, requests)
@@ -202,8 +246,8 @@ def test_erased_candidates_leave_every_table(spark, loaded):
     assert {r.erased_rows for r in erase_candidates(spark, store, requests)[0].collect()} == {0}
 
 
-def test_second_load_changes_no_business_rows(spark, loaded):
-    extracts, store, _ = loaded
+def test_second_load_changes_no_business_rows(spark, own_load):
+    extracts, store, _ = own_load
     before = {name: store.read(name) for name in runs.RAW_TABLES}
     summary = load_raw_layer(spark, extracts, store, dt.datetime(2026, 1, 2))
     counts = {r.table_name: r.row_count for r in summary.collect()}
