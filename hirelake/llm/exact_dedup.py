@@ -9,7 +9,7 @@ together in one group are equal. No digest decides equality.
 The first digit is short, so unique texts leave at once. Digits then grow
 sixteenfold, so a long text needs few rounds. Counting combines on the map
 side and no group is ever collected, so a text with any number of copies is
-one counted row; adaptive execution splits its rows in the join.
+one counted row; adaptive execution splits its rows in the join with the counts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.staging import staged
+from hirelake.session import staged
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 16
@@ -43,12 +43,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     width, settled = FIRST_DIGIT_BYTES, []
     while True:
         dealt = shared.withColumn("digit", F.substring("rest", 1, width))
-        sizes = dealt.groupBy("group", "digit").agg(
-            F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
+        # Written first, so that the join deals both sides anew and can split the rows of a large group.
+        sizes = staged(dealt.groupBy("group", "digit").agg(
+            F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1"), "shared-digits")
         goes_on = (F.col("group_size") > 1) & (F.length("digit") == width)
         split = staged(
-            dealt.join(sizes, ["group", "digit"]).select(
-                "doc_id", "keep_id", "group_size", "text_sha256",
+            dealt.join(sizes.hint("merge"), ["group", "digit"], "left").select(
+                "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
+                F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256",
                 F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest")),
             "radix-split")
         settled.append(split.where("rest IS NULL").drop("rest"))

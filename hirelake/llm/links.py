@@ -1,10 +1,7 @@
-"""Written intermediate tables and connected components for the corpus operators.
+"""Connected components for the corpus operators.
 
-Operators that work in rounds cut their lineage by writing each round as
-Parquet to the shared folder that ``spark.checkpoint.dir`` names. The tables
-outlive any executor, and a later stage that is repeated reads them instead
-of recomputing rows. They stay there, like Spark's own checkpoints, until the
-owner of the folder clears it.
+Every round is written to the shared folder, so its lineage is cut and a later
+round that is repeated reads rows instead of recomputing them.
 """
 
 from __future__ import annotations
@@ -13,14 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.session import work_root
-
-
-def staged(frame: DataFrame, name: str) -> DataFrame:
-    """Write `frame` to the shared folder and return it as read back."""
-    path = work_root(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from hirelake.session import staged
 
 
 def link_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.staging import components, link_roots, staged
+from hirelake.llm.links import components, link_roots
+from hirelake.session import staged
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 HASH_SEED = 42

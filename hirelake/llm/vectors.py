@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.staging import components, link_roots, staged
+from hirelake.llm.links import components, link_roots
+from hirelake.session import staged
 
 MIN_COSINE = 0.9
 TREES = 6
