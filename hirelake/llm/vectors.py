@@ -26,12 +26,13 @@ from hirelake.llm.links import components, link_roots
 from hirelake.session import staged
 
 MIN_COSINE = 0.9
-TREES = 6
-SPILL = 0.04
+TREES = 8
+SPILL = 0.06
 LEAF_ROWS = 1000
 SAMPLE_ROWS = 20_000
 LEAST_SAMPLE_LEAF = 24
 PART_ROWS = 1024
+ROUTED_TOGETHER = 1000
 
 
 @dataclass(frozen=True)
@@ -148,12 +149,12 @@ def forest_links(classes: DataFrame, width: int, count: int, min_cosine: float,
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                batch = batch.reset_index(drop=True)
-                units = unit(np.stack(batch["vector"].to_numpy()))
+            for at in range(0, len(batch), ROUTED_TOGETHER):
+                part = batch.iloc[at:at + ROUTED_TOGETHER]
+                units = unit(np.stack(part["vector"].to_numpy()))
                 for tree in trees:
-                    leaves, found = zip(*route(tree, units, np.arange(len(batch))))
-                    yield batch.iloc[np.concatenate(found)].assign(leaf=np.repeat(leaves, [len(f) for f in found]))
+                    leaves, found = zip(*route(tree, units, np.arange(len(part))))
+                    yield part.iloc[np.concatenate(found)].assign(leaf=np.repeat(leaves, [len(f) for f in found]))
 
     kind = classes.schema["vector"].dataType.simpleString()
     spread = classes.select("node", "copies", "vector").mapInPandas(

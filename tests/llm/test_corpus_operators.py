@@ -142,6 +142,17 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_forest_finds_isolated_pairs_when_trees_split(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 25)
+    rng = np.random.default_rng(8)
+    one = vectors.unit(rng.standard_normal((4000, 64)))
+    across = rng.standard_normal(one.shape)
+    across = vectors.unit(across - (across * one).sum(axis=1, keepdims=True) * one)
+    pairs = np.concatenate((one, 0.901 * one + np.sqrt(1 - 0.901 ** 2) * across))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>")
+    assert vectors.near_vectors(table).where("n_links = 0").count() <= 0.005 * len(pairs)
+
+
 def test_language_model_is_normalised_and_beats_word_frequencies(spark):
     texts = ODD_TEXTS + some_texts(400, words=60)
     docs = documents(spark, texts)
