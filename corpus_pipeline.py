@@ -36,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences: their token ids, in pieces, and the place of each piece."""
     return jobs.packed(docs, jobs.tokenizer_path())
 
 

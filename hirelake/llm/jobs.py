@@ -45,14 +45,14 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
-    pieces = packing.token_pieces(docs, tokenizer)
-    return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+    """The pieces of all documents with their token ids and their places in the packed sequences."""
+    return packing.pack(packing.token_pieces(docs, tokenizer))
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packed(table(spark, source_dir, "documents"), tokenizer_path())
+    """Where each piece of each document lies in the packed sequences, with a checksum of its token ids."""
+    pieces = packed(table(spark, source_dir, "documents"), tokenizer_path())
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

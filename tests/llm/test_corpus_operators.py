@@ -12,7 +12,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hirelake.llm import chat, exact_dedup, language, mixing, packing, page_text, pitman_yor, quality, simhash, vectors
+import corpus_pipeline
+from hirelake.llm import (chat, exact_dedup, jobs, language, mixing, packing, page_text, pitman_yor, quality, simhash,
+                          vectors)
 
 DOCS = "doc_id long, text string, source string, rest string, copy int"
 LONG = "word and more " * 9000
@@ -110,6 +112,15 @@ def test_tokens_equal_the_tokenizer_and_sequences_are_gapless(spark):
     assert len(ends) <= -(-sum(ends.values()) // 2048) + 1
 
 
+def test_packed_documents_carry_their_token_ids(spark):
+    texts = ODD_TEXTS + some_texts(30, words=900)
+    exact = packing.word_encoder(jobs.tokenizer_path())[0]
+    ids = {}
+    for row in corpus_pipeline.pack(spark, documents(spark, texts), "").orderBy("doc_id", "piece").collect():
+        ids.setdefault(row["doc_id"], []).extend(np.frombuffer(row["ids"], "<u4").tolist())
+    assert ids == {i: [*exact.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("counts, fewest", [
     ({6: 1, 5: 2, 4: 1}, 2), ({7: 2, 3: 2, 5: 2}, 3), ({10: 4}, 4), ({4: 3, 3: 6}, 3), ({}, 0)])
 def test_plan_is_optimal_on_small_cases(counts, fewest):
