@@ -49,8 +49,9 @@ WORD_END = "A"
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[str, list[int]]]:
-    """The tokenizer file as it is, its merges in a faster encoder for plain text, and a store of known words' ids.
+def word_encoder(path: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[str, list[int]], list[str]]:
+    """The tokenizer file as it is, its merges in a faster encoder for plain text, a store of known words' ids, and
+    the strings that stand for one added token each, in lower case.
 
     In this kind of vocabulary a token's id is also its merge rank, and a word's
     last byte carries the word end, here written as one more byte.
@@ -67,16 +68,17 @@ def word_encoder(path: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[str, lis
             word = token.removesuffix("</w>")
             ranks[bytes(byte_of[c] for c in word) + WORD_END.encode() * (word != token)] = rank
     fast = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
-    return Tokenizer.from_file(path), fast, {}
+    return Tokenizer.from_file(path), fast, {}, [token.lower() for token in special]
 
 
 def token_ids(text: str, path: str) -> np.ndarray:
     """A text's token ids without special tokens."""
-    exact, fast, known = word_encoder(path)
-    if not PLAIN.fullmatch(text):
+    exact, fast, known, added = word_encoder(path)
+    lowered = text.lower()
+    if not PLAIN.fullmatch(text) or any(token in lowered for token in added):
         return np.array(exact.encode(text, add_special_tokens=False).ids, "<u4")
     ids: list[int] = []
-    for word in text.lower().split():
+    for word in lowered.split():
         found = known.get(word)
         if found is None:
             found = fast.encode_ordinary(WORD_END.join(PLAIN_WORD.findall(word)) + WORD_END)

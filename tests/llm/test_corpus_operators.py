@@ -95,7 +95,9 @@ def test_tokens_equal_the_tokenizer_and_sequences_are_gapless(spark):
     exact = packing.word_encoder(path)[0]
     rng = random.Random(2)
     letters = [chr(c) for c in range(1, 0x250)] + list("’“…€日本🙂'  \n\t")
-    texts = ODD_TEXTS + some_texts(40, words=900) + ["".join(rng.choices(letters, k=30)) for _ in range(300)]
+    # Made-up texts that hold the tokenizer's own markers.
+    marked = ["a <|endoftext|> b", "x<|startoftext|>y <|endoftext|>", "<|ENDOFTEXT|>", "<|endoftext"]
+    texts = ODD_TEXTS + marked + some_texts(40, words=900) + ["".join(rng.choices(letters, k=30)) for _ in range(300)]
     pieces = packing.token_pieces(documents(spark, texts), path).cache()
     ids = {}
     for row in pieces.orderBy("doc_id", "piece").collect():
