@@ -1,14 +1,22 @@
 """Language-model scoring with a hierarchical Pitman-Yor model.
 
-Each token is seated in the restaurant of its context: the class of the last
-byte of the token before it. All context restaurants share one parent, which
-holds a customer for every table below it and hands out new words. The seating
-is sampled by Gibbs: customers leave their table one at a time and choose again
-given all others. The predictive probabilities average over the samples kept.
-
-Counting, seating and scoring run in parallel over words. Scores of the most
-frequent words (HEAD_WORDS) are sent to every task, which also keeps them from
-forming hot groups; the other tokens meet their word's probabilities in a join.
+Each token is seated in the restaurant of its context, the word before it. All
+context restaurants share one parent, which holds a customer for every table
+below it and hands out new words. New words come from a continuous base, so the
+parent has one table per word.
+
+The seating is sampled by blocked Gibbs. Given the parent's word probabilities
+and one gamma variable per context, the table counts of all (context, word)
+groups are independent, so every sweep draws each of them anew, which reseats
+all customers of a group at once; then the parent's probabilities are drawn
+given the tables. Groups are sampled in parallel over words, and the contexts'
+variables are drawn anew in every round. The predictive probabilities use the
+table counts' average over the sweeps kept.
+
+Scores of the most frequent pairs of words (HEAD_PAIRS) are sent to every task,
+which also keeps them from forming hot groups; the other tokens meet their
+pair's probability in a join, and pairs not seen in training those of their
+word and context.
 """
 
 from __future__ import annotations
@@ -16,6 +24,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,23 +35,26 @@ from pyspark.sql import functions as F
 from hirelake.session import staged
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-CONTEXTS = 32
 STRENGTH = 1.0
-SWEEPS = 8
-BURN_IN = 3
-SEATED_TOGETHER = 400_000
-HEAD_WORDS = 20_000
+ROUNDS = 4
+SWEEPS = 3
+SEATED_TOGETHER = 200_000
+HEAD_PAIRS = 200_000
 TEXTS_TOGETHER = 1000
+#: Up to this many customers, the weights of table counts are exact.
+EXACT_CUSTOMERS = 2000
+#: Up to this many customers, every table count is weighed; above, a grid over the likely ones.
+ALL_WEIGHED = 150
+GRID = 41
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """Tokens of several texts: text number, distinct word number and context of each, and the words' hashes."""
+    """Tokens of several texts: text number of each, and the hashes of the word and of the word before it."""
 
     text: np.ndarray
     word: np.ndarray
     context: np.ndarray
-    hashes: np.ndarray
 
 
 def tokens(texts: list[str]) -> Tokens:
@@ -56,81 +68,155 @@ def tokens(texts: list[str]) -> Tokens:
         sizes.append(len(words) + 1)
     numbers: dict[bytes, int] = {}
     word = np.fromiter((numbers.setdefault(w, len(numbers)) for w in flat), np.int64, len(flat))
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64).view(np.int64)
-    kinds = np.array([w[-1] % (CONTEXTS - 1) + 1 if w else 0 for w in numbers], np.int64)
-    # The end token's class, 0, is the context of a text's first word.
-    return Tokens(np.repeat(np.arange(len(texts)), sizes), word, np.concatenate(([0], kinds[word[:-1]])), hashes)
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64).view(np.int64)[word]
+    # The end token is the context of a text's first word.
+    return Tokens(np.repeat(np.arange(len(texts)), sizes), hashes, np.concatenate((hashes[-1:], hashes[:-1])))
 
 
 def token_counts(docs: DataFrame) -> DataFrame:
-    """(word, context, customers): how often each word follows each context; words as hashes."""
+    """(word, context, customers): how often each word follows each other word; words as hashes."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_TOGETHER):
                 found = tokens(batch["text"].iloc[at:at + TEXTS_TOGETHER].tolist())
-                pairs, counts = np.unique(found.word * CONTEXTS + found.context, return_counts=True)
-                yield pd.DataFrame({"word": found.hashes[pairs // CONTEXTS],
-                                    "context": (pairs % CONTEXTS).astype("int32"), "n": counts})
+                pairs = pd.DataFrame({"word": found.word, "context": found.context})
+                yield pairs.groupby(["word", "context"], sort=False).size().reset_index(name="n")
 
     return (docs.select(F.coalesce("text", F.lit("")).alias("text"))
-            .mapInPandas(counted, "word long, context int, n long")
+            .mapInPandas(counted, "word long, context long, n long")
             .groupBy("word", "context").agg(F.sum("n").alias("customers")))
 
 
-def seat(customers: np.ndarray, word: np.ndarray, opening: np.ndarray, discount: float, root_discount: float,
-         root_customers: float, rng: np.random.Generator) -> np.ndarray:
-    """Average number of tables for each (context, word) group of customers.
-
-    `word` numbers the groups' words from 0; `opening` is the group's weight of
-    a new table before the parent's probability of the word. In every sweep one
-    random customer of each group moves.
+@lru_cache(maxsize=2)
+def exact_weights(discount: float) -> np.ndarray:
+    """Log weight of all seatings of n customers at t tables (generalised Stirling numbers), at [n, t]."""
+    size = EXACT_CUSTOMERS + 1
+    found = np.full((size, size), -np.inf)
+    found[0, 0] = 0
+    tables = np.arange(1, size)
+    for n in range(1, size):
+        joins = np.log(np.maximum(n - 1 - discount * tables, 1e-300))
+        joins[tables >= n] = -np.inf
+        found[n, 1:] = np.logaddexp(found[n - 1, :-1], found[n - 1, 1:] + joins)
+    return found
+
+
+@lru_cache(maxsize=2)
+def saddles(discount: float) -> tuple[np.ndarray, ...]:
+    """Along a grid of saddle points s = logit(x): s, customers per table, their spread, and log(x (1-x)^(d-1))."""
+    s = np.linspace(-15, 120, 200_001)
+    log_x, log_y = -np.logaddexp(0, -s), -np.logaddexp(0, s)
+    per_table = discount * np.exp(log_x + (discount - 1) * log_y) / -np.expm1(discount * log_y)
+    return s, per_table, np.gradient(per_table, s) / np.exp(log_y), log_x + (discount - 1) * log_y
+
+
+def log_factorial(n: np.ndarray) -> np.ndarray:
+    """Logarithm of n! for n of at least 1, by Stirling's series."""
+    return n * np.log(n) - n + 0.5 * np.log(2 * np.pi * n) + 1 / (12 * n) - 1 / (360 * n ** 3) + 1 / (1260 * n ** 5)
+
+
+def shared_gamma(keys: np.ndarray, shape: np.ndarray, seed: int) -> np.ndarray:
+    """Gamma variables of `shape` (at least 1) that depend on keys and seed only, so all tasks draw the same."""
+    found, open_rows = np.zeros(len(keys)), np.arange(len(keys))
+    state = pd.util.hash_array(pd.util.hash_array(keys) ^ np.uint64(seed))
+    a = shape - 1 / 3
+    while open_rows.size:
+        chances = []
+        for _ in range(3):
+            state = pd.util.hash_array(state + np.uint64(0x9E3779B97F4A7C15))
+            chances.append(((state >> np.uint64(11)) + 0.5) / 2 ** 53)
+        normal = np.sqrt(-2 * np.log(chances[0])) * np.cos(2 * np.pi * chances[1])
+        rows = a[open_rows]
+        cube = np.maximum(1 + normal / np.sqrt(9 * rows), 1e-100) ** 3
+        taken = np.log(chances[2]) < normal ** 2 / 2 + rows * (1 - cube + np.log(np.maximum(cube, 1e-300)))
+        found[open_rows[taken]] = (rows * cube)[taken]
+        open_rows, state = open_rows[~taken], state[~taken]
+    return found
+
+
+@lru_cache(maxsize=2)
+def correction(discount: float) -> np.ndarray:
+    """What saddle_weights misses at few tables, which hardly depends on the number of customers."""
+    tables = np.arange(1, EXACT_CUSTOMERS // 2)
+    found = exact_weights(discount)[-1, tables] - saddle_weights(np.array(float(EXACT_CUSTOMERS)), tables, discount)
+    return np.concatenate((found[:1], found))
+
+
+def saddle_weights(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """The log weights of exact_weights for many customers, by saddle point, up to a term per number of customers."""
+    grid, per_table, spread, _ = saddles(discount)
+    s = np.interp(np.log(customers / tables), np.log(per_table), grid)
+    log_x, log_y = -np.logaddexp(0, -s), -np.logaddexp(0, s)
+    return (tables * np.log(-np.expm1(discount * log_y) / discount) - customers * log_x - log_factorial(tables)
+            - 0.5 * np.log(tables * np.interp(s, grid, spread)))
+
+
+def draw(weights: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A random column of each row, given log weights."""
+    ends = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
+    return (ends < rng.random((len(ends), 1)) * ends[:, -1:]).sum(axis=1)
+
+
+def draw_tables(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Draw each group's number of tables, given its customers and the log weight of opening a table."""
+    found = np.ones(len(customers), np.int64)
+    order = np.argsort(customers, kind="stable")
+    sizes, starts = np.unique(customers[order], return_index=True)
+    for n, rows in zip(sizes, np.split(order, starts[1:])):
+        if 1 < n <= ALL_WEIGHED:
+            tables = np.arange(1, n + 1)
+            found[rows] = 1 + draw(exact_weights(discount)[n, 1:n + 1] + opening[rows, None] * tables, rng)
+    large = np.nonzero(customers > ALL_WEIGHED)[0]
+    large = large[np.argsort(customers[large], kind="stable")]
+    exact = np.searchsorted(customers[large], EXACT_CUSTOMERS, "right")
+    for rows in (part for half in (large[:exact], large[exact:]) if half.size
+                 for part in np.array_split(half, len(half) // 10_000 + 1)):
+        n, log_z = customers[rows].astype(float), opening[rows]
+        grid, _, _, slope = saddles(discount)
+        s = np.interp(np.log(n) - log_z, slope, grid)
+        log_y = -np.logaddexp(0, s)
+        middle = np.minimum(np.exp(log_z) * -np.expm1(discount * log_y) / discount, n)
+        spread = np.sqrt(np.maximum(middle - n / (1 + (1 - discount) * np.exp(s)), 0))
+        # Neighbouring counts share a grid point when the likely range is wide.
+        step = 2 * np.ceil((6 * spread + 8) / GRID).astype(np.int64) - 1
+        first = np.maximum(np.round(middle).astype(np.int64) - step * (GRID // 2), 1 + step // 2)
+        tables = first[:, None] + step[:, None] * np.arange(GRID)
+        possible = np.minimum(tables, customers[rows, None])
+        if customers[rows[-1]] <= EXACT_CUSTOMERS:
+            weights = exact_weights(discount)[customers[rows, None], possible]
+        else:
+            weights = saddle_weights(n[:, None], possible, discount) + correction(discount)[
+                np.minimum(possible, EXACT_CUSTOMERS // 2 - 1)]
+        weights = np.where(tables == possible, weights + log_z[:, None] * tables, -np.inf)
+        chosen = tables[np.arange(len(rows)), draw(weights, rng)] + rng.integers(-(step // 2), step // 2 + 1)
+        found[rows] = np.clip(chosen, 1, customers[rows])
+    return found
+
+
+def seat(groups: pd.DataFrame, discount: float, root_discount: float, root_customers: float, seed: tuple) -> pd.DataFrame:
+    """Sample the tables of (word, context) groups of customers in SWEEPS sweeps.
+
+    `groups` has word, context, customers, tables (now), single (the word's
+    groups of one customer, which are not among the rows) and below (tables of
+    the context). Returns the last `tables`, and `total`, their sum over sweeps.
     """
-    tables = np.clip(np.round(customers ** discount), 1, customers).astype(np.int64)
-    room = np.minimum(customers, tables + SWEEPS)
-    first = np.cumsum(room) - room
-    place = np.arange(room.sum()) - np.repeat(first, room)
-    size = (place < np.repeat(tables, room)).astype(np.int64)
-    size[first] = customers - tables + 1
-    parent = np.bincount(word, tables)
-    moving = np.nonzero(customers > 1)[0]
-    start, total = first[moving], customers[moving]
-    kept = np.zeros(len(customers))
-
-    def someone(rows: np.ndarray, seated: np.ndarray) -> np.ndarray:
-        """The table of a random one of the `seated` customers of each group."""
-        ends = np.cumsum(size)
-        return np.searchsorted(ends, ends[start[rows]] - size[start[rows]] +
-                               np.floor(rng.random(len(rows)) * seated).astype(np.int64), "right")
-
-    everyone = np.arange(len(moving))
-    for sweep in range(SWEEPS):
-        table = someone(everyone, total)
-        size[table] -= 1
-        empty = size[table] == 0
-        closed = moving[empty]
-        last = first[closed] + tables[closed] - 1
-        size[table[empty]] = size[last]
-        size[last] = 0
-        tables[closed] -= 1
-        np.subtract.at(parent, word[closed], 1)
-        new = opening[moving] * np.maximum(parent[word[moving]] - root_discount, 0) / root_customers
-        old = total - 1 - discount * tables[moving]
-        opens = (tables[moving] == 0) | (rng.random(len(moving)) * (new + old) < new)
-        opened = moving[opens]
-        size[first[opened] + tables[opened]] += 1
-        tables[opened] += 1
-        np.add.at(parent, word[opened], 1)
-        # A table of n customers is chosen with weight n - discount: follow a random customer, or draw again.
-        stays = everyone[~opens]
-        while stays.size:
-            table = someone(stays, total[stays] - 1)
-            joins = rng.random(len(stays)) * size[table] < size[table] - discount
-            size[table[joins]] += 1
-            stays = stays[~joins]
-        if sweep >= BURN_IN:
-            kept += tables
-    return kept / (SWEEPS - BURN_IN)
+    rng = np.random.default_rng(seed)
+    word, words = groups["word"].factorize()
+    single = np.zeros(len(words))
+    single[word] = groups["single"]
+    customers, tables = groups["customers"].to_numpy(), groups["tables"].to_numpy()
+    # Every part that holds groups of a context draws the same variable for it.
+    gamma = shared_gamma(groups["context"].to_numpy(), STRENGTH / discount + groups["below"].to_numpy(float),
+                         seed[0] * 1_000_003 + seed[1])
+    others = STRENGTH + root_customers - (np.bincount(word, tables, len(words)) + single - root_discount).sum()
+    total = np.zeros(len(groups))
+    for _ in range(SWEEPS):
+        shares = rng.standard_gamma(np.bincount(word, tables, len(words)) + single - root_discount)
+        shares = np.maximum(shares / (shares.sum() + rng.standard_gamma(max(others, STRENGTH))), 1e-300)
+        tables = draw_tables(customers, np.log(discount * gamma * shares[word]), discount, rng)
+        total += tables
+    return groups.assign(tables=tables, total=total)
 
 
 def discount_of(ones: float, twos: float) -> float:
@@ -140,73 +226,91 @@ def discount_of(ones: float, twos: float) -> float:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model: one row per word, and the numbers that all words share."""
+    """A fitted model.
+
+    `pairs` has a row per pair of words met: word, context, n (how often),
+    chance (the word's probability after the context) and customers (how often
+    the word occurs). `words` has word, customers and parent (the parent's
+    probability of the word); `contexts` has context and backoff (the parent's
+    weight in it). `unseen` is the parent's probability of all new words.
+    """
 
+    pairs: DataFrame
     words: DataFrame
-    train_tokens: int
+    contexts: DataFrame
+    tokens: int
     vocabulary: int
-    backoff: np.ndarray
     unseen: float
 
 
-def fit(docs: DataFrame, seed: int = 5) -> Model:
-    """Fit the model on the texts of `docs`.
+def sampled_tables(counts: DataFrame, words: DataFrame, contexts: DataFrame, discount: float, root_discount: float,
+                   seed: int) -> DataFrame:
+    """(word, context, customers, mean): the average table count of each group of more than one customer."""
+    start = F.greatest(F.lit(1), F.round(F.pow("customers", F.lit(discount)))).cast("long")
+    state = staged(counts.where("customers > 1").join(words.select("word", "single"), "word").select(
+        "word", "context", "customers", start.alias("tables"), "single", F.lit(0.0).alias("mean")), "seats")
+    single = words.agg(F.coalesce(F.sum("single"), F.lit(0))).first()[0]
+    for turn in range(ROUNDS):
+        groups, seated = state.agg(F.count("*"), F.coalesce(F.sum("tables"), F.lit(0))).first()
+        below = (state.groupBy("context").agg(F.sum("tables").alias("several")).join(contexts, "context")
+                 .select("context", (F.col("several") + F.col("single")).alias("below")))
 
-    `words` has word, customers, parent (the parent's probability of the word)
-    and seen (per context met: context and the probability of its own tables).
-    """
+        def sweeps(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["word", "context"], ignore_index=True)
+            found = seat(rows, discount, root_discount, seated + single, (seed, turn, int(rows["word"][0]) & 0xFFFFFFFF))
+            # The first round only leaves the starting guess behind.
+            found["mean"] += found["total"] / (SWEEPS * (ROUNDS - 1)) * (turn > 0)
+            return found[["word", "context", "customers", "tables", "single", "mean"]]
+
+        part = F.expr(f"pmod(word, {groups // SEATED_TOGETHER + 1})")
+        state = staged(state.join(below, "context").groupBy(part).applyInPandas(sweeps, state.schema), "seats")
+    return state.select("word", "context", "customers", "mean")
+
+
+def fit(docs: DataFrame, seed: int = 5) -> Model:
+    """Fit the model on the texts of `docs`."""
     counts = staged(token_counts(docs), "token-counts")
-    groups, tokens_all, ones, twos = counts.agg(
-        F.count("*"), F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") == 1),
-        F.count_if(F.col("customers") == 2)).first()
+    total = F.coalesce(F.sum("customers"), F.lit(0))
+    tokens_all, ones, twos = counts.agg(
+        total, F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     discount = discount_of(ones, twos)
-    per_context = counts.groupBy("context").agg(
-        F.sum("customers").alias("customers"), F.sum(F.round(F.pow("customers", F.lit(discount)))).alias("tables"))
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in per_context.collect():
-        customers[row["context"]], tables[row["context"]] = row["customers"], row["tables"]
-    opening, root_customers = STRENGTH + discount * tables, STRENGTH + tables.sum()
-
-    def seated(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["word", "context"])
-        word = group["word"].factorize()[0]
-        rng = np.random.default_rng((seed, int(group["word"].iloc[0]) & 0xFFFFFFFF))
-        found = seat(group["customers"].to_numpy(), word, opening[group["context"]], discount, discount,
-                     root_customers, rng)
-        return group[["word", "context", "customers"]].assign(tables=found)
-
-    together = F.expr(f"pmod(word, {groups // SEATED_TOGETHER + 1})")
-    seats = staged(counts.groupBy(together).applyInPandas(
-        seated, "word long, context int, customers long, tables double"), "seats")
-    for row in seats.groupBy("context").agg(F.sum("tables").alias("tables")).collect():
-        tables[row["context"]] = row["tables"]
-    by_word = seats.groupBy("word").agg(F.sum("tables").alias("tables"), F.sum("customers").alias("customers"),
-                                        F.collect_list(F.struct("context", "customers", "tables")).alias("seen"))
-    vocabulary, ones, twos = by_word.agg(F.count("*"), F.count_if(F.col("tables") < 1.5), F.count_if(
-        F.col("tables").between(1.5, 2.5))).first()
-    root_discount, root = discount_of(ones, twos), STRENGTH + tables.sum()
-    share = F.array(*[F.lit(float(c)) for c in STRENGTH + customers])
-    words = by_word.select(
-        "word", "customers", ((F.col("tables") - root_discount) / root).alias("parent"),
-        F.transform("seen", lambda s: F.struct(
-            s["context"].alias("context"),
-            ((s["customers"] - discount * s["tables"]) / share[s["context"]]).alias("own"))).alias("seen"))
-    return Model(staged(words, "word-probabilities"), tokens_all, vocabulary,
-                 (STRENGTH + discount * tables) / (STRENGTH + customers),
+    single = F.count_if(F.col("customers") == 1).alias("single")
+    words = staged(counts.groupBy("word").agg(F.sum("customers").alias("customers"), single,
+                                              F.count("*").alias("contexts")), "words")
+    contexts = staged(counts.groupBy("context").agg(F.sum("customers").alias("customers"), single), "contexts")
+    vocabulary, ones, twos = words.agg(
+        F.count("*"), F.count_if(F.col("contexts") == 1), F.count_if(F.col("contexts") == 2)).first()
+    root_discount = discount_of(ones, twos)
+    seats = sampled_tables(counts, words, contexts, discount, root_discount, seed)
+    seated = (F.coalesce("several", F.lit(0.0)) + F.col("single"))
+    words = staged(words.join(seats.groupBy("word").agg(F.sum("mean").alias("several")), "word", "left")
+                   .select("word", "customers", seated.alias("tables")), "word-tables")
+    root = STRENGTH + words.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+    words = words.select("word", "customers", ((F.col("tables") - root_discount) / root).alias("parent"))
+    share = STRENGTH + F.col("customers")
+    contexts = staged(contexts.join(seats.groupBy("context").agg(F.sum("mean").alias("several")), "context", "left")
+                      .select("context", share.alias("share"), ((STRENGTH + discount * seated) / share).alias("backoff")),
+                      "context-weights")
+    groups = seats.unionAll(counts.where("customers = 1").select("word", "context", "customers", F.lit(1.0)))
+    own = (F.col("n") - discount * F.col("mean")) / F.col("share")
+    pairs = groups.withColumnRenamed("customers", "n").join(contexts, "context").join(words, "word").select(
+        "word", "context", "n", (own + F.col("backoff") * F.col("parent")).alias("chance"), "customers")
+    return Model(staged(pairs, "pair-probabilities"), words, contexts.select("context", "backoff"), tokens_all, vocabulary,
                  (STRENGTH + root_discount * vocabulary) / root)
 
 
-def frequent_words(model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of about HEAD_WORDS frequent words, their counts, and their probabilities in each context."""
-    rank = min(1.0, max(0.0, 1 - HEAD_WORDS / max(model.vocabulary, 1)))
-    least = model.words.agg(F.percentile_approx("customers", F.lit(rank), 100_000)).first()[0] if rank else 0
-    head = model.words.where(F.col("customers") > F.lit(least))
-    words = head.select("word", "customers", "parent").toPandas().sort_values("word")
-    chances = np.outer(words["parent"].to_numpy(float), model.backoff)
-    own = head.select("word", F.inline("seen")).toPandas()
-    spot = np.searchsorted(words["word"].to_numpy("int64"), own["word"].to_numpy("int64"))
-    chances[spot, own["context"].to_numpy("int64")] += own["own"].to_numpy(float)
-    return words["word"].to_numpy("int64"), words["customers"].to_numpy("int64"), chances
+def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """One number per pair of hashes; different pairs seldom share one."""
+    return context * np.int64(0x1E3779B97F4A7C15) + word
+
+
+def frequent_pairs(model: Model) -> pd.DataFrame:
+    """The rows of about HEAD_PAIRS frequent pairs, sorted by their key."""
+    count = model.pairs.count()
+    rank = max(0.0, 1 - HEAD_PAIRS / max(count, 1))
+    least = model.pairs.agg(F.percentile_approx("n", F.lit(rank), 100_000)).first()[0] if rank else 0
+    head = model.pairs.where(F.col("n") > F.lit(least)).toPandas()
+    return head.assign(key=pair_keys(head["word"].to_numpy("int64"), head["context"].to_numpy("int64"))).sort_values("key")
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -218,43 +322,51 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     its end token. Rows that repeat an id are added up in one row, and rows
     without an id are left out. Without training texts every token is unseen.
     """
-    head_words, head_counts, chances = frequent_words(model)
-    head_scores = np.log10(chances)
-    smoothed = model.train_tokens + 0.5 * (model.vocabulary + 1)
-    head_base = np.log10((head_counts + 0.5) / smoothed)
+    head = frequent_pairs(model)
+    keys, head_words, head_contexts = (head[c].to_numpy("int64") for c in ("key", "word", "context"))
+    smoothed = model.tokens + 0.5 * (model.vocabulary + 1)
+    head_scores = np.log10(head["chance"].to_numpy(float))
+    head_base = np.log10((head["customers"].to_numpy(float) + 0.5) / smoothed)
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_TOGETHER):
                 part = batch.iloc[at:at + TEXTS_TOGETHER]
                 ids, found = part["doc_id"].to_numpy(), tokens(part["text"].tolist())
-                spot = np.minimum(np.searchsorted(head_words, found.hashes), max(len(head_words) - 1, 0))
-                common = (head_words[spot] == found.hashes if len(head_words) else np.zeros(len(spot), bool))[found.word]
-                text, spot = found.text[common], spot[found.word[common]]
-                add = lambda values, text=text, size=len(part): np.bincount(text, values, size)
+                common = np.zeros(len(found.word), bool)
+                spot = np.zeros(len(found.word), np.int64)
+                if len(keys):
+                    spot = np.minimum(np.searchsorted(keys, pair_keys(found.word, found.context)), len(keys) - 1)
+                    common = (head_words[spot] == found.word) & (head_contexts[spot] == found.context)
+                text, spot = found.text[common], spot[common]
                 known = np.bincount(text, minlength=len(part))
                 yield pd.DataFrame({
-                    "doc_id": ids, "word": None, "context": 0, "n": known, "n_known": known,
-                    "base_score": add(head_base[spot]), "score": add(head_scores[spot, found.context[common]])})
-                rare = pd.DataFrame({"doc_id": ids[found.text[~common]], "word": found.hashes[found.word[~common]],
-                                     "context": found.context[~common]})
-                yield rare.groupby(["doc_id", "word", "context"], sort=False).size().reset_index(name="n").assign(
-                    n_known=0, base_score=0.0, score=0.0)
+                    "doc_id": ids, "word": None, "context": None, "n": known, "n_known": known,
+                    "base_score": np.bincount(text, head_base[spot], len(part)),
+                    "score": np.bincount(text, head_scores[spot], len(part))})
+                yield pd.DataFrame({"doc_id": ids[found.text[~common]], "word": found.word[~common],
+                                    "context": found.context[~common], "n": 1, "n_known": 0, "base_score": 0.0, "score": 0.0})
 
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     found = staged(texts.mapInPandas(
-        looked_up, "doc_id long, word long, context int, n long, n_known long, base_score double, score double"),
+        looked_up, "doc_id long, word long, context long, n long, n_known long, base_score double, score double"),
         "token-scores")
-    backoff = F.array(*[F.lit(float(b)) for b in model.backoff])[F.col("context")]
-    own = F.coalesce(F.get(F.filter("seen", lambda s: s["context"] == F.col("context")), F.lit(0))["own"], F.lit(0.0))
-    chance = F.coalesce(F.col("parent") * backoff + own, F.lit(model.unseen) * backoff)
-    base = (F.coalesce("customers", F.lit(0)) + 0.5) / F.lit(float(smoothed))
-    rare = found.where("word IS NOT NULL").select("doc_id", "word", "context", "n").join(model.words, "word", "left")
-    scored = rare.select("doc_id", "n", F.when(F.col("customers") > 0, F.col("n")).otherwise(0).alias("n_known"),
-                         (F.col("n") * F.log10(base)).alias("base_score"), (F.col("n") * F.log10(chance)).alias("score"))
-    common = found.where("word IS NULL").select("doc_id", "n", "n_known", "base_score", "score")
-    return common.unionAll(scored).groupBy("doc_id").agg(
+    base = F.log10((F.coalesce("customers", F.lit(0)) + 0.5) / F.lit(float(smoothed)))
+    columns = ["doc_id", "n", "n_known", "base_score", "score"]
+    met = staged(found.where("word IS NOT NULL").select("doc_id", "word", "context").join(
+        model.pairs, ["word", "context"], "left").select(
+        "doc_id", F.when(F.col("chance").isNull(), F.col("word")).alias("word"),
+        F.when(F.col("chance").isNull(), F.col("context")).alias("context"),
+        F.when(F.col("chance").isNotNull(), base).alias("base_score"), F.log10("chance").alias("score")), "pair-scores")
+    one = F.lit(1).cast("long")
+    seen = met.where("word IS NULL").select("doc_id", one.alias("n"), one.alias("n_known"), "base_score", "score")
+    chance = F.coalesce("parent", F.lit(float(model.unseen))) * F.coalesce("backoff", F.lit(1.0))
+    new = (met.where("word IS NOT NULL").select("doc_id", "word", "context").join(model.words, "word", "left")
+           .join(model.contexts, "context", "left").select(
+               "doc_id", one.alias("n"), F.when(F.col("customers") > 0, one).otherwise(0).alias("n_known"),
+               base.alias("base_score"), F.log10(chance).alias("score")))
+    return found.where("word IS NULL").select(columns).unionAll(seen).unionAll(new).groupBy("doc_id").agg(
         F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))

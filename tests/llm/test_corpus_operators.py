@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -170,11 +171,17 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark):
     texts = ODD_TEXTS + some_texts(400, words=60)
     docs = documents(spark, texts)
     model = pitman_yor.fit(docs.where("doc_id % 5 <> 1"))
-    words = model.words.collect()
-    for context in range(3):
-        own = sum(s["own"] for w in words for s in w["seen"] if s["context"] == context)
-        total = own + model.backoff[context] * (sum(w["parent"] for w in words) + model.unseen)
-        assert total == pytest.approx(1)
+    parent = {r["word"]: r["parent"] for r in model.words.collect()}
+    assert sum(parent.values()) + model.unseen == pytest.approx(1)
+    after = {}
+    for row in model.pairs.collect():
+        after.setdefault(row["context"], {})[row["word"]] = row["chance"]
+    contexts = model.contexts.collect()
+    assert len(contexts) == len(after) == model.vocabulary
+    for context, backoff in contexts:
+        met = after[context]
+        rest = model.unseen + sum(p for w, p in parent.items() if w not in met)
+        assert sum(met.values()) + backoff * rest == pytest.approx(1)
     scores = pitman_yor.score_texts(docs, model).toPandas().set_index("doc_id")
     assert len(scores) == len(texts)
     tokens = [[*(t or "").lower().split(), ""] for t in texts]
@@ -188,6 +195,66 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark):
     assert held.score.sum() > held.base_score.sum()
 
 
+def test_word_order_raises_the_score(spark):
+    texts = ["north wind south sea east hill west lake"] * 30 + ["south wind north sea west hill east lake"]
+    docs = documents(spark, texts)
+    scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, pitman_yor.fit(docs.where("doc_id < 30"))).collect()}
+    assert scores[30] < scores[0] - 3
+
+
+def seated_one_by_one(customers, discount, root_discount, sweeps):
+    """Average table counts at [context, word] when single customers leave and choose again, one after another."""
+    rng = np.random.default_rng(6)
+    seats = {at: [1] * int(n) for at, n in np.ndenumerate(customers) if n}
+    tables = (customers > 0) * customers
+    total = np.zeros(customers.shape)
+    for sweep in range(sweeps):
+        for (context, word), sizes in seats.items():
+            for _ in range(int(customers[context, word])):
+                left = rng.choice(len(sizes), p=np.array(sizes) / sum(sizes))
+                sizes[left] -= 1
+                if not sizes[left]:
+                    sizes.pop(left)
+                    tables[context, word] -= 1
+                below = tables[:, word].sum()
+                # A word that has lost its last table comes back as a new word.
+                parent = below - root_discount if below else 1 + root_discount * ((tables.sum(axis=0) > 0).sum())
+                opening = (1 + discount * tables[context].sum()) * parent / (1 + tables.sum())
+                weights = np.array([*(n - discount for n in sizes), opening])
+                chosen = rng.choice(len(weights), p=weights / weights.sum())
+                if chosen == len(sizes):
+                    sizes.append(0)
+                    tables[context, word] += 1
+                sizes[chosen] += 1
+        total += tables * (sweep >= sweeps // 10)
+    return total / (sweeps - sweeps // 10)
+
+
+def test_table_counts_match_customers_seated_one_by_one():
+    customers = np.array([[12, 3, 2], [4, 8, 0], [2, 5, 6]])
+    expected = seated_one_by_one(customers, 0.6, 0.4, 2000)
+    context, word = np.nonzero(customers)
+    groups = pd.DataFrame({"word": word, "context": context, "customers": customers[context, word], "tables": 1, "single": 0})
+    total = np.zeros(len(groups))
+    for turn in range(1500):
+        groups["below"] = groups.groupby("context")["tables"].transform("sum")
+        groups = pitman_yor.seat(groups, 0.6, 0.4, groups["tables"].sum(), (1, turn))
+        total += groups["total"].to_numpy() / pitman_yor.SWEEPS
+    assert total / 1500 == pytest.approx(expected[context, word], rel=0.08)
+
+
+def test_large_groups_keep_the_exact_spread_of_tables(monkeypatch):
+    rng = np.random.default_rng(2)
+    for customers, opening in ((1500, -1.0), (1500, 3.0), (3000, -1.0), (3000, 3.0)):
+        drawn = pitman_yor.draw_tables(np.full(20_000, customers), np.full(20_000, opening), 0.8, rng)
+        with monkeypatch.context() as patch:
+            patch.setattr(pitman_yor, "EXACT_CUSTOMERS", 3000)
+            weights = pitman_yor.exact_weights.__wrapped__(0.8)[customers, 1:customers + 1]
+        tables = np.arange(1, customers + 1)
+        chances = np.exp(weights + opening * tables - (weights + opening * tables).max())
+        assert drawn.mean() == pytest.approx((chances * tables).sum() / chances.sum(), rel=0.02)
+
+
 def test_sources_reach_their_weights(spark):
     rows = [(i, "word " * 20, "big" if i % 10 else "small", "x", 0) for i in range(6000)]
     rows += [(9000, "", "empty", "x", 0), (9001, None, None, "x", 0)]
