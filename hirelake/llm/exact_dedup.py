@@ -63,7 +63,29 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def kept_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of `docs` that `kept` names by doc_id and, if it has that column, text_sha256.
+
+    Rows that repeat an id and its text become one, and rows without an id all stay.
+    """
+    text = F.coalesce(docs["text"], F.lit(""))
+    names = kept.groupBy(*kept.columns).agg(F.count("*").alias("copies"))
+    same = docs["doc_id"] == names["doc_id"]
+    if "text_sha256" in kept.columns:
+        same &= F.sha2(text.cast("binary"), 256) == names["text_sha256"]
+    found = docs.join(names, same, "left_semi")
+    repeated = names.where("copies > 1")
+    if not repeated.isEmpty():
+        # Few ids are repeated as a rule, so only their rows are compared.
+        once = docs.join(names.where("copies = 1"), same, "left_semi")
+        found = once.unionAll(docs.join(repeated, same, "left_semi").withColumn("whole_text", text)
+                              .dropDuplicates(["doc_id", "whole_text"]).select(docs.columns))
+    return found.unionAll(docs.where("doc_id IS NULL"))
+
+
 def without_exact_copies(docs: DataFrame) -> DataFrame:
-    """Keep the document with the largest doc_id of each group of equal texts, with all its columns."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row, with the largest doc_id, of each group of equal texts, with all its columns.
+
+    Rows without an id all stay, since they cannot be told apart by name.
+    """
+    return kept_rows(docs, exact_duplicates(docs).where("kept").select("doc_id", "text_sha256"))

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.llm.exact_dedup import kept_rows
 from hirelake.llm.links import components, link_roots
 from hirelake.session import staged
 
@@ -129,6 +130,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep one document, the least doc_id, of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, the least doc_id, of each group of near duplicates, with all its columns.
+
+    Rows that repeat an id and its text become one; different texts under one
+    kept id all stay, and so do rows without an id.
+    """
+    return kept_rows(docs, near_duplicates(docs).where("doc_id = component_id").select("doc_id"))

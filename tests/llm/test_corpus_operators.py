@@ -54,6 +54,15 @@ def test_exact_duplicates_match_grouping(spark):
     assert kept.count() == len(groups)
 
 
+def test_repeated_rows_become_one_and_rows_without_id_stay(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, None), (2, ""), (3, "e f g h"), (None, "e f g h"), (None, "x")]
+    docs = spark.createDataFrame([(i, t, "a", "x", 1) for i, t in rows], DOCS)
+    for stage in (exact_dedup.without_exact_copies, simhash.without_near_copies):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert Counter(r["doc_id"] for r in kept.collect()) == {1: 1, 2: 1, 3: 1, None: 2}
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split()
     if not words:
