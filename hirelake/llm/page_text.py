@@ -18,6 +18,7 @@ import math
 import pickle
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -167,6 +168,7 @@ def described(root: Element) -> tuple[list[Element], np.ndarray]:
             total[up[i]] += total[i]
     depth, main, side = np.zeros(len(nodes)), np.zeros(len(nodes)), np.zeros(len(nodes))
     own = np.zeros((len(nodes), 9))
+    alike = [Counter(c.tag for c in node.children) for node in nodes]
     for i, node in enumerate(nodes):
         is_main = node.tag in MAIN_TAGS or bool(node.words & MAIN_WORDS)
         is_side = node.tag in SIDE_TAGS or bool(node.words & SIDE_WORDS)
@@ -176,7 +178,7 @@ def described(root: Element) -> tuple[list[Element], np.ndarray]:
         siblings = node.parent.children if node.parent else [node]
         own[i] = (is_main, is_side, node.tag in TEXT_TAGS, node.tag in LIST_TAGS, node.tag[0] == "h" and len(node.tag) == 2,
                   len(siblings), len(node.children), sum(c.tag in TEXT_TAGS for c in node.children),
-                  sum(s.tag == node.tag for s in siblings) / len(siblings) if len(siblings) < 200 else 1)
+                  alike[up[i]][node.tag] / len(siblings) if i else 1)
     whole = max(chars[0], 1)
     position = np.zeros(len(nodes))
     for node in nodes:

@@ -311,6 +311,11 @@ def test_main_text_of_pages_built_in_other_ways(spark):
     assert found == {**dict(enumerate(PAGES.values())), 9: ""}
 
 
+def test_share_of_like_siblings_is_counted_on_long_pages():
+    nodes, features = page_text.described(page_text.parse("<div>" + "<h2>One</h2><p>Two</p>" * 150 + "</div>"))
+    assert {features[i, 8] for i, node in enumerate(nodes) if node.tag in ("h2", "p")} == {0.5}
+
+
 def test_languages_are_fused_from_text_markup_and_host(spark):
     english, german = "the cat and the dog of that house ", "der Hund und die Katze aus dem Haus "
     docs = spark.createDataFrame([(english * 9, "en"), (german * 9, "de"), (None, "en"), ("x", None)], "text string, lang string")
