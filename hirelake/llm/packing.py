@@ -133,6 +133,18 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]
     return [(pieces, sequences) for _, pieces, sequences in groups if pieces]
 
 
+def undominated(counts: dict[int, int], waste: int, chosen: tuple[int, ...]) -> tuple[int, tuple[int, ...]]:
+    """Add left-over pieces to a filling, or swap its pieces for larger ones, as long as its waste has room."""
+    used = Counter(chosen)
+    while swap := max(((m - n, m, n) for n in (0, *+used) for m in counts if 0 < m - n <= waste and counts[m] > used[m]),
+                      default=None):
+        gain, larger, smaller = swap
+        used[larger] += 1
+        used[smaller] -= 1
+        waste -= gain
+    return waste, tuple(sorted(used.elements(), reverse=True))
+
+
 def fillings(counts: dict[int, int], room: int, most_waste: int) -> list[tuple[int, tuple[int, ...]]]:
     """The FILLINGS_TRIED least wasteful undominated fillings of `room`, as (waste, lengths).
 
@@ -173,7 +185,13 @@ def fillings(counts: dict[int, int], room: int, most_waste: int) -> list[tuple[i
                 found.append((room, chosen))
 
     extend(room, 0, ())
-    return sorted(set(found), key=lambda f: (f[0], [-n for n in f[1]]))[:FILLINGS_TRIED]
+    order = lambda filling: (filling[0], [-n for n in filling[1]])
+    kept: set[tuple[int, tuple[int, ...]]] = set()
+    for waste, chosen in sorted(set(found), key=order):
+        kept.add(undominated(counts, waste, chosen) if waste else (waste, chosen))
+        if len(kept) == FILLINGS_TRIED:
+            break
+    return sorted(kept, key=order)
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Counter, int]]:

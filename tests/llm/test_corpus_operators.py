@@ -145,6 +145,10 @@ def test_plan_is_optimal_on_small_cases(counts, fewest):
     assert total == Counter(counts)
 
 
+def test_fillings_are_undominated():
+    assert packing.fillings({6: 1, 5: 1, 4: 1}, 10, 10) == [(0, (6, 4))]
+
+
 def test_near_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
