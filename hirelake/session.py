@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+import weakref
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,11 +68,26 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
 
     The rows are computed once and their lineage is cut. The copy outlives any
     executor and holds no memory; like Spark's own checkpoints it stays until
-    the owner of the folder clears it.
+    the owner of the folder clears it, or until `drop_staged`.
     """
     path = work_root(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _STAGED_IN[copy] = path
+    return copy
+
+
+# Folders of the copies that `staged` made in this run.
+_STAGED_IN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def drop_staged(*copies: DataFrame) -> None:
+    """Delete copies that `staged` returned, once nothing reads them or frames built on them any more."""
+    for copy in copies:
+        path = _STAGED_IN.pop(copy)
+        context = copy.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ts_literal(value: object) -> Column:
