@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import (chat, exact_dedup, language, mixing, packing, page_text, pitman_yor, quality, simhash,
-                          vectors)
+from hirelake.llm import (centroids, chat, divergence, exact_dedup, language, mixing, packing, page_text, pitman_yor,
+                          quality, sharding, simhash, vectors)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -99,3 +99,27 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations as training examples and read them back as digests."""
     return chat.conversation_digests(chat.chat_examples(turns))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.source_divergence(table(spark, source_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of every document, with equal row counts and the same mixture of sources in each."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.interleave(table(spark, source_dir, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's cluster and distance, with its cluster's inertia and a digest of its centroid."""
+    members, clusters = centroids.cluster_vectors(table(spark, source_dir, "embeddings"))
+    inertia = clusters.agg(F.sum("inertia")).first()[0]
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return members.join(F.broadcast(clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), F.lit(inertia).cast("long").alias("inertia"),
+        digest.alias("centroid_sha256"))), "cluster").select(
+            "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
