@@ -44,18 +44,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     while True:
         dealt = shared.withColumn("digit", F.substring("rest", 1, width))
         # Written first, so that the join deals both sides anew and can split the rows of a large group.
+        # A group gets a number of its own, since one id can occur in several groups.
         sizes = staged(dealt.groupBy("group", "digit").agg(
-            F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1"), "shared-digits")
+            F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1").withColumn(
+                "number", F.monotonically_increasing_id()), "shared-digits")
         goes_on = (F.col("group_size") > 1) & (F.length("digit") == width)
         split = staged(
             dealt.join(sizes.hint("merge"), ["group", "digit"], "left").select(
                 "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-                F.coalesce("group_size", F.lit(1)).alias("group_size"), "text_sha256",
+                F.coalesce("group_size", F.lit(1)).alias("group_size"), "number", "text_sha256",
                 F.when(goes_on, F.expr(f"substring(rest, {width + 1})")).alias("rest")),
             "radix-split")
-        settled.append(split.where("rest IS NULL").drop("rest"))
+        settled.append(split.where("rest IS NULL").drop("number", "rest"))
         shared = split.where("rest IS NOT NULL").select(
-            "doc_id", F.col("keep_id").alias("group"), "text_sha256", "rest")
+            "doc_id", F.col("number").alias("group"), "text_sha256", "rest")
         if shared.isEmpty():
             break
         width = min(width * DIGIT_GROWTH, LONGEST_DIGIT_BYTES)
@@ -78,8 +80,8 @@ def kept_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         # Few ids are repeated as a rule, so only their rows are compared.
         once = docs.join(names.where("copies = 1"), same, "left_semi")
-        found = once.unionAll(docs.join(repeated, same, "left_semi").withColumn("whole_text", text)
-                              .dropDuplicates(["doc_id", "whole_text"]).select(docs.columns))
+        found = once.unionAll(docs.join(repeated, same, "left_semi").select(F.struct("*").alias("row")).withColumns(
+            {"id": F.col("row.doc_id"), "text": F.coalesce("row.text", F.lit(""))}).dropDuplicates(["id", "text"]).select("row.*"))
     return found.unionAll(docs.where("doc_id IS NULL"))
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import os
 import random
 from collections import Counter
@@ -72,6 +74,19 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_texts_that_share_ids_and_beginnings_stay_apart(spark):
+    start = "a" * 64
+    rows = [(3, start + "x"), (1, start + "x"), (3, start + "y"), (2, start + "x"), (2, "b" + start + "x")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("whole_text", F.lit("own"))
+    sizes = Counter(text for _, text in rows)
+    found = exact_dedup.exact_duplicates(docs).collect()
+    texts = {hashlib.sha256(text.encode()).hexdigest(): text for text in sizes}
+    assert Counter((r["doc_id"], texts[r["text_sha256"]]) for r in found) == Counter(rows)
+    assert all(r["group_size"] == sizes[texts[r["text_sha256"]]] for r in found)
+    assert sorted(map(tuple, exact_dedup.without_exact_copies(docs).collect())) == [
+        (2, "b" + start + "x", "own"), (3, start + "x", "own"), (3, start + "y", "own")]
+
+
 def test_fingerprints_and_components_match_all_pairs(spark):
     texts = [t for t in ODD_TEXTS if t is not LONG] + some_texts(60, words=200)
     texts += [f"{t} tail" for t in texts[-30:]]
@@ -215,37 +230,29 @@ def test_word_order_raises_the_score(spark):
     assert scores[30] < scores[0] - 3
 
 
-def seated_one_by_one(customers, discount, root_discount, sweeps):
-    """Average table counts at [context, word] when single customers leave and choose again, one after another."""
-    rng = np.random.default_rng(6)
-    seats = {at: [1] * int(n) for at, n in np.ndenumerate(customers) if n}
-    tables = (customers > 0) * customers
-    total = np.zeros(customers.shape)
-    for sweep in range(sweeps):
-        for (context, word), sizes in seats.items():
-            for _ in range(int(customers[context, word])):
-                left = rng.choice(len(sizes), p=np.array(sizes) / sum(sizes))
-                sizes[left] -= 1
-                if not sizes[left]:
-                    sizes.pop(left)
-                    tables[context, word] -= 1
-                below = tables[:, word].sum()
-                # A word that has lost its last table comes back as a new word.
-                parent = below - root_discount if below else 1 + root_discount * ((tables.sum(axis=0) > 0).sum())
-                opening = (1 + discount * tables[context].sum()) * parent / (1 + tables.sum())
-                weights = np.array([*(n - discount for n in sizes), opening])
-                chosen = rng.choice(len(weights), p=weights / weights.sum())
-                if chosen == len(sizes):
-                    sizes.append(0)
-                    tables[context, word] += 1
-                sizes[chosen] += 1
-        total += tables * (sweep >= sweeps // 10)
-    return total / (sweeps - sweeps // 10)
-
-
-def test_table_counts_match_customers_seated_one_by_one():
+def all_seatings(customers, discount, root_discount):
+    """Average table counts per group, from the weights of every possible combination of table counts."""
+    context, word = np.nonzero(customers)
+    ways = np.zeros((customers.max() + 1, customers.max() + 1))
+    ways[0, 0] = 1
+    for n in range(1, len(ways)):
+        for t in range(1, n + 1):
+            ways[n, t] = ways[n - 1, t - 1] + (n - 1 - discount * t) * ways[n - 1, t]
+    tables = np.array(list(itertools.product(*(range(1, n + 1) for n in customers[context, word]))))
+    weights = np.log(ways[customers[context, word], tables]).sum(axis=1)
+    opened = np.concatenate(([0, 0], np.cumsum(np.log(1 + discount * np.arange(1, tables.sum(axis=1).max())))))
+    for own in set(context):
+        weights += opened[tables[:, context == own].sum(axis=1)]
+    served = np.vectorize(lambda n: math.lgamma(n - root_discount))
+    for own in set(word):
+        weights += served(tables[:, word == own].sum(axis=1))
+    weights -= np.vectorize(lambda n: math.lgamma(n + 1))(tables.sum(axis=1))
+    chances = np.exp(weights - weights.max())
+    return chances @ tables / chances.sum()
+
+
+def test_table_counts_match_all_seatings():
     customers = np.array([[12, 3, 2], [4, 8, 0], [2, 5, 6]])
-    expected = seated_one_by_one(customers, 0.6, 0.4, 2000)
     context, word = np.nonzero(customers)
     groups = pd.DataFrame({"word": word, "context": context, "customers": customers[context, word], "tables": 1, "single": 0})
     total = np.zeros(len(groups))
@@ -253,7 +260,7 @@ def test_table_counts_match_customers_seated_one_by_one():
         groups["below"] = groups.groupby("context")["tables"].transform("sum")
         groups = pitman_yor.seat(groups, 0.6, 0.4, groups["tables"].sum(), (1, turn))
         total += groups["total"].to_numpy() / pitman_yor.SWEEPS
-    assert total / 1500 == pytest.approx(expected[context, word], rel=0.08)
+    assert total / 1500 == pytest.approx(all_seatings(customers, 0.6, 0.4), rel=0.04)
 
 
 def test_large_groups_keep_the_exact_spread_of_tables(monkeypatch):
