@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.operators.merge import occurrence_numbers, stable_key
-from hirelake.plans import analytics, ingest, models, quality, runs
+from hirelake.plans import analytics, history, ingest, models, outcomes, quality, runs, volume
 from hirelake.plans.ingest import EVENT_COLUMNS, load_raw_layer
 from hirelake.session import apply_recommended_conf, work_root
 from hirelake.sources.extracts import ORD, read_extracts
@@ -174,6 +174,24 @@ def approx_active_applications_per_day(spark: SparkSession, source_dir: str) ->
     return analytics.approx_active_applications_per_day(ws.raw("raw_workflow_events"))
 
 
+def approx_active_applications_28_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "approx_active_applications_28_days")
+    volume.store_daily_active(ws.store, ws.raw("raw_workflow_events"))
+    return volume.active_applications(ws.store.read(volume.DAILY_ACTIVE))
+
+
+def hiring_outcome_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "hiring_outcome_curve")
+    return outcomes.hiring_outcome_curve(ws.warehouse("fct_applications"), ws.warehouse("fct_workflow_events"),
+                                         ws.warehouse("dim_job"))
+
+
+def hires_by_department_at_hire(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "hires_by_department_at_hire")
+    versions = _job_history(ws)
+    return history.hires_by_department_at_hire(ws.warehouse("fct_applications"), ws.warehouse("dim_job"), versions)
+
+
 # -- ingestion -----------------------------------------------------------------
 def ingest_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_jobs")
@@ -200,7 +218,7 @@ def ingest_applications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "ingest_workflow_events")
-    return ws.raw("raw_workflow_events", quarantine="quarantine").drop("event_date", "event_month")
+    return ws.raw("raw_workflow_events", quarantine="quarantine").drop("event_date")
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,13 +275,22 @@ def build_dim_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workspace(spark, source_dir, "build_dim_job").warehouse("dim_job")
 
 
+def _job_history(ws: Workspace) -> DataFrame:
+    ws.store.overwrite("dim_job_history", history.build_dim_job_history(ws.extracts["job_postings"]))
+    return ws.store.read("dim_job_history")
+
+
+def build_dim_job_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _job_history(Workspace(spark, source_dir, "build_dim_job_history"))
+
+
 def build_dim_candidate(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workspace(spark, source_dir, "build_dim_candidate").warehouse("dim_candidate")
 
 
 def build_fct_workflow_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return Workspace(spark, source_dir, "build_fct_workflow_events").warehouse("fct_workflow_events") \
-        .drop("event_date", "event_month")
+        .drop("event_date")
 
 
 def build_fct_applications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -388,6 +415,27 @@ def unparsed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     ])
 
 
+def date_order_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    x = _extracts(spark, source_dir)
+    return quality.date_order_evidence([
+        ("job_postings", "posted_date", x["job_postings"]),
+        ("job_applications", "apply_date", x["job_applications"]),
+        ("workflow_events", "event_timestamp", x["workflow_events"]),
+    ])
+
+
+def volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "volume_anomalies")
+    days = {"raw_jobs": F.col("posted_date"), "raw_applications": F.col("apply_date"),
+            "raw_workflow_events": F.col("event_date")}
+    return volume.volume_anomalies(days, {name: ws.raw(name) for name in days})
+
+
+def unlikely_status_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "unlikely_status_paths")
+    return outcomes.unlikely_status_paths(ws.warehouse("fct_workflow_events"))
+
+
 def status_chain_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "status_chain_breaks")
     return quality.status_chain_breaks(ws.warehouse("fct_workflow_events"))

@@ -7,7 +7,7 @@ report them. Nothing here mutates data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from hirelake.session import staged
 # Above it, the child rows are joined with a shuffle instead.
 BROADCAST_KEY_LIMIT = 1_000_000
 
+# Writes a DataFrame under a name and returns it as read back.
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
 def duplicate_keys(df: DataFrame, key: Sequence[str], count_col: str = "cnt") -> DataFrame:
     """Key values held by more than one row; rows with a NULL key column are ignored."""
@@ -58,15 +61,15 @@ def unknown_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col
 
 
 def split_by_key_set(child: DataFrame, child_col: str, keys: DataFrame, key_col: str,
-                     broadcast_limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame]:
+                     broadcast_limit: int = BROADCAST_KEY_LIMIT, stage: Stage = staged) -> tuple[DataFrame, DataFrame]:
     """Split `child` into (rows whose `child_col` is not in `keys`, rows whose it is).
 
-    The key set is written once and counted. When it has at most `broadcast_limit`
+    The key set is written once, by `stage`, and counted. When it has at most `broadcast_limit`
     keys it is broadcast, so child rows are filtered where they are, never
     shuffled by a possibly skewed key; above the limit both halves use
     shuffle joins (with adaptive skew splitting).
     """
-    key_set = staged(keys.select(F.col(key_col).alias("_ref")).distinct(), "keys")
+    key_set = stage(keys.select(F.col(key_col).alias("_ref")).distinct(), "keys")
     n_keys = key_set.count()
     side = F.broadcast(key_set) if n_keys <= broadcast_limit else key_set
     cond = F.col(child_col) == F.col("_ref")
@@ -74,7 +77,8 @@ def split_by_key_set(child: DataFrame, child_col: str, keys: DataFrame, key_col:
 
 
 def split_by_reference(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
-                       broadcast_limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame]:
+                       broadcast_limit: int = BROADCAST_KEY_LIMIT,
+                       stage: Stage = staged) -> tuple[DataFrame, DataFrame]:
     """Split `child` into (rows whose reference exists, orphan rows).
 
     A NULL reference counts as existing here; required-field checks deal
@@ -82,4 +86,4 @@ def split_by_reference(child: DataFrame, child_col: str, parent: DataFrame, pare
     and then split off with `split_by_key_set`.
     """
     unknown = unknown_keys(child, child_col, parent, parent_col)
-    return split_by_key_set(child, child_col, unknown, "_ref", broadcast_limit)
+    return split_by_key_set(child, child_col, unknown, "_ref", broadcast_limit, stage)

@@ -40,6 +40,21 @@ def previous_times(df: DataFrame, key: str, ts: str, out_col: str = "previous_ts
             .select(key, ts, F.coalesce("_prev_in_bucket", "_prev_bucket_max").alias(out_col)))
 
 
+def previous_values(df: DataFrame, key: str, ts: str, value: str, out_col: str) -> DataFrame:
+    """`df` with the value before each row's in its key's order by `ts`, then `value`; NULL for a key's first row.
+
+    Works in hours like `previous_times`: the first row of an hour takes the
+    last value of the key's previous non-empty hour. Rows need a `ts`.
+    """
+    hour = F.timestamp_diff("HOUR", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(ts))
+    rows = df.withColumn("_hour", hour)
+    inside = F.lag(value).over(Window.partitionBy(key, "_hour").orderBy(ts, value))
+    last = rows.groupBy(key, "_hour").agg(F.max(F.struct(ts, value))[value].alias("_last"))
+    before = last.select(key, "_hour", F.lag("_last").over(Window.partitionBy(key).orderBy("_hour")).alias("_earlier"))
+    return rows.withColumn("_inside", inside).join(before, [key, "_hour"]).withColumn(
+        out_col, F.coalesce("_inside", "_earlier")).drop("_hour", "_inside", "_earlier")
+
+
 def global_rank(df: DataFrame, order: list, out_col: str = "rank") -> DataFrame:
     """Number all rows 1, 2, ... in `order` without a single-partition window.
 

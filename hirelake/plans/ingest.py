@@ -28,10 +28,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from hirelake import schemas
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.functions.text import int_text_value, json_text
-from hirelake.operators.constraints import missing_required, split_by_key_set, split_by_reference
+from hirelake.operators.constraints import Stage, missing_required, split_by_key_set, split_by_reference
 from hirelake.operators.merge import append_new, complete_key, first_per_key, insert_missing, unique_row_id, upsert
-from hirelake.session import ts_literal
+from hirelake.session import staged, ts_literal
 from hirelake.sources.extracts import MALFORMED, ORD
+from hirelake.sources.keyed import Part, part_for, write_part
 from hirelake.sources.tables import TableStore
 
 REQUIRED = {
@@ -58,6 +59,9 @@ PARENTS = {
     "raw_workflow_events": ["raw_applications"],
 }
 
+# Keyed raw tables; a load rewrites the part of them that it touches.
+KEYS = {"raw_jobs": "job_id", "raw_candidates": "candidate_id", "raw_applications": "application_id"}
+
 EVENT_KEY = ["application_id", "new_status", "event_timestamp"]
 EVENT_COLUMNS = ["application_id", "old_status", "new_status", "event_timestamp"]
 EDUCATION_COLUMNS = ["candidate_id", "degree", "institution", "graduation_year"]
@@ -112,13 +116,9 @@ def merge_candidates(lines: DataFrame, stored: DataFrame | None, run_ts: object)
                  rejections(lines.where(missing), "candidate_profiles", "missing_required"))
 
 
-def _no_staging(df: DataFrame, label: str) -> DataFrame:
-    return df
-
-
 def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFrame | None,
                     run_ts: object, run_id: str,
-                    stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
+                    stage: Stage = staged) -> Merge:
     """Rows to append to raw_education: accepted lines in surplus over stored rows.
 
     `stage` may write the new rows before they get their ids, so that a
@@ -128,7 +128,7 @@ def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFra
     typed = lines.withColumn("graduation_year", int_text_value(F.col("year")))
     bad_year = F.col("year").isNotNull() & F.col("graduation_year").isNull()
     checked = typed.where(~missing & ~bad_year)
-    known, orphans = split_by_reference(checked, "candidate_id", raw_candidates, "candidate_id")
+    known, orphans = split_by_reference(checked, "candidate_id", raw_candidates, "candidate_id", stage=stage)
     new_rows = stage(append_new(stored, known, EDUCATION_COLUMNS, ORD), "new-education")
     rows = new_rows.select(
         unique_row_id(run_id).alias("education_id"), *EDUCATION_COLUMNS, _ts(run_ts).alias("created_at"))
@@ -142,7 +142,7 @@ def merge_education(lines: DataFrame, raw_candidates: DataFrame, stored: DataFra
 
 def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: DataFrame,
                        stored: DataFrame | None, run_ts: object,
-                       stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
+                       stage: Stage = staged) -> Merge:
     """New raw_applications contents.
 
     Accepted lines merge by application_id: links from the first line (or
@@ -158,10 +158,10 @@ def merge_applications(lines: DataFrame, raw_jobs: DataFrame, raw_candidates: Da
     links = first_per_key(accepted, ["application_id"], ORD, ["job_id", "candidate_id"])
     if stored is not None:
         links = links.join(stored.select("application_id"), "application_id", "left_anti")
-    _, bad_job = split_by_reference(links, "job_id", raw_jobs, "job_id")
-    _, bad_candidate = split_by_reference(links, "candidate_id", raw_candidates, "candidate_id")
+    _, bad_job = split_by_reference(links, "job_id", raw_jobs, "job_id", stage=stage)
+    _, bad_candidate = split_by_reference(links, "candidate_id", raw_candidates, "candidate_id", stage=stage)
     orphan_ids = bad_job.select("application_id").unionByName(bad_candidate.select("application_id"))
-    ok, orphan_lines = split_by_key_set(accepted, "application_id", orphan_ids, "application_id")
+    ok, orphan_lines = split_by_key_set(accepted, "application_id", orphan_ids, "application_id", stage=stage)
     ok = ok.drop("apply_date").withColumnRenamed("_apply_date", "apply_date")
     table = upsert(stored, ok, ["application_id"], update_cols=["apply_date"],
                    keep_cols=["job_id", "candidate_id"], order_col=ORD, run_ts=run_ts)
@@ -181,20 +181,18 @@ def event_lines(lines: DataFrame) -> DataFrame:
 def on_dates_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored events on the dates that `lines` touch; an event of another date equals none of them.
 
-    The dates (at most one per calendar day) become filters on the stored
-    table's month partitions and on the dates that its files are sorted by,
-    so a load reads what its batch touches and not the whole history.
+    The dates (at most one per calendar day) become a filter on the stored
+    table's partitions, so a load reads what its batch touches and not the
+    whole history.
     """
     dates = {row["event_date"] for row in lines.select("event_date").distinct().collect()}
-    for column, values in (("event_month", {d and d.replace(day=1) for d in dates}), ("event_date", dates)):
-        touched = F.col(column).isin(sorted(values - {None}))
-        stored = stored.where(touched | F.col(column).isNull() if None in values else touched)
-    return stored
+    touched = F.col("event_date").isin(sorted(dates - {None}))
+    return stored.where(touched | F.col("event_date").isNull() if None in dates else touched)
 
 
 def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFrame | None,
                  run_ts: object, run_id: str,
-                 stage: Callable[[DataFrame, str], DataFrame] = _no_staging) -> Merge:
+                 stage: Stage = staged) -> Merge:
     """Rows to append to raw_workflow_events.
 
     Lines naming a loaded application are kept; among complete keys
@@ -207,7 +205,7 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     malformed = F.col(MALFORMED).isNotNull() if MALFORMED in lines.columns else F.lit(False)
     missing = missing_required(lines, REQUIRED["workflow_events"])
     known, orphans = split_by_reference(lines.where(~missing), "application_id",
-                                        raw_applications, "application_id")
+                                        raw_applications, "application_id", stage=stage)
     parsed = stage(event_lines(known), "events")
     if stored is not None:
         stored = on_dates_of(stored, parsed)
@@ -221,7 +219,6 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     rows = new_rows.select(
         unique_row_id(run_id).alias("event_id"), *EVENT_COLUMNS, _ts(run_ts).alias("created_at"),
         F.to_date(F.col("event_timestamp")).alias("event_date"),
-        F.trunc(F.to_date(F.col("event_timestamp")), "month").alias("event_month"),
     )
     rejected = (
         rejections(lines.where(malformed), "workflow_events", "malformed")
@@ -232,11 +229,11 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
 
 
 def events_by_date(rows: DataFrame) -> DataFrame:
-    """Event rows laid out for a write partitioned by month.
+    """Event rows laid out for a write partitioned by date.
 
     Range partitioning by event date first gives each task a contiguous slice
-    of dates, so a write makes about one file per task plus one per month
-    instead of one per task and month, and each file holds few dates. The
+    of dates, so a write makes about one file per date plus one per task
+    instead of one per task and date. The
     other columns, down to the row id, split a large date, one application
     that fills it, and even its copies of one untimed event over several
     tasks. The partition count is the session's shuffle partitions, given
@@ -245,11 +242,11 @@ def events_by_date(rows: DataFrame) -> DataFrame:
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartitionByRange(n, "event_date", "application_id", "event_timestamp", "event_id").sortWithinPartitions(
-        "event_month", "event_date", "application_id", "event_timestamp")
+        "event_date", "application_id", "event_timestamp")
 
 
 def write_events(store: TableStore, name: str, rows: DataFrame, meta: dict | None = None) -> dict:
-    """Append event rows to `name`, partitioned by month (untimed rows under NULL)."""
+    """Append event rows to `name`, partitioned by date (untimed rows under NULL)."""
     return store.append(name, events_by_date(rows), partition_by=schemas.EVENT_PARTITIONS, meta=meta)
 
 
@@ -270,8 +267,8 @@ def with_parents(tables: Iterable[str]) -> list[str]:
     return [table for _, table in LOAD_ORDER if table in wanted]
 
 
-def _merge_into(table: str, lines: DataFrame, store: TableStore, run_ts: object, run_id: str) -> Merge:
-    stored = read_raw(store, table)
+def _merge_into(table: str, lines: DataFrame, stored: DataFrame | None, store: TableStore, run_ts: object,
+                run_id: str) -> Merge:
     if table == "raw_jobs":
         return merge_jobs(lines, stored, run_ts)
     if table == "raw_candidates":
@@ -299,7 +296,9 @@ def load_raw_tables(extracts: dict[str, DataFrame], store: TableStore, run_ts: o
     for extract, table in LOAD_ORDER:
         if table not in tables:
             continue
-        merge = _merge_into(table, extracts[extract], store, run_ts, run_id)
+        lines, key = extracts[extract], KEYS.get(table)
+        part = part_for(store, table, key, lines) if key else Part(read_raw(store, table))
+        merge = _merge_into(table, lines, part.rows, store, run_ts, run_id)
         if on_violation == "fail":
             bad = merge.rejected.limit(1).collect()
             if bad:
@@ -309,7 +308,7 @@ def load_raw_tables(extracts: dict[str, DataFrame], store: TableStore, run_ts: o
         elif table == "raw_education":
             store.append(table, merge.rows)
         else:
-            store.overwrite(table, merge.rows)
+            write_part(store, table, key, merge.rows, part)
         rejected = merge.rejected if rejected is None else rejected.unionByName(merge.rejected)
         if on_step is not None:
             on_step(table)

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.text import trim_spaces
-from hirelake.operators.constraints import split_by_key_set
 from hirelake.operators.merge import add_missing_columns, delete_where, upsert
+from hirelake.plans.summaries import statuses, summarize
 from hirelake.session import ts_literal
 
 ANOMALY = "is_hired_before_applied_anomaly"
-HIRED = "Hired"
 
 
 def clean_department(col: F.Column) -> F.Column:
@@ -89,29 +88,12 @@ def fct_event_rows(raw_events: DataFrame, stored: DataFrame | None, run_ts: obje
         keys = EVENT_KEY + ["event_date"]
         new = new.join(delete_where(stored, incomplete_event()).select(*keys), keys, "left_anti")
     return new.select("event_id", "application_id", "old_status", "new_status", "event_timestamp",
-                      ts_literal(run_ts).alias("created_at"), "event_date", "event_month")
+                      ts_literal(run_ts).alias("created_at"), "event_date")
 
 
 def application_event_summary(raw_events: DataFrame) -> DataFrame:
-    """Per application: hired_date, current_status and whether any event is a hire.
-
-    hired_date is the latest time of an event whose status is exactly
-    'Hired'. current_status is the status of the latest timed event with a
-    status, else of an untimed one; ties go to the greatest status text.
-    """
-    status = F.col("new_status")
-    ts = F.col("event_timestamp")
-    latest = F.when(status.isNotNull(), F.struct(ts.isNotNull().alias("timed"), ts.alias("ts"),
-                                                  status.alias("status")))
-    return raw_events.where(F.col("application_id").isNotNull()).groupBy("application_id").agg(
-        F.max(F.when(status == HIRED, ts)).alias("hired_date"),
-        F.max(latest).alias("_latest"),
-        F.bool_or(status == HIRED).alias("_any_hired"),
-    ).select(
-        "application_id", "hired_date",
-        F.col("_latest.status").alias("current_status"),
-        F.coalesce(F.col("_any_hired"), F.lit(False)).alias("is_hired"),
-    )
+    """Per application: hired_date, current_status and whether any event is a hire (see `summaries.summarize`)."""
+    return statuses(summarize(raw_events))
 
 
 def fct_application_rows(raw_applications: DataFrame, summary: DataFrame) -> DataFrame:
@@ -134,49 +116,18 @@ def evolve_fct_applications(stored: DataFrame) -> DataFrame:
     return add_missing_columns(stored, {ANOMALY: (False, "boolean")})
 
 
-def build_fct_applications(raw_applications: DataFrame, raw_events: DataFrame,
-                           stored: DataFrame | None, run_ts: object,
+def merge_fct_applications(stored: DataFrame | None, rows: DataFrame, run_ts: object,
                            update: Sequence[str] = FACT_UPDATE) -> DataFrame:
-    """fct_applications, upserted by application_id.
+    """The stored fact with `rows` merged in by application_id.
 
-    A rebuild updates the columns in `update` and keeps the stored values of
-    the others: by default created_at and apply_date, so that published
-    figures stand until someone restates them. A stored fact without the
-    anomaly column gets it first.
+    Applications that the fact holds change in the columns in `update` only:
+    by default not in apply_date, so that published figures stand until
+    someone restates them. A stored fact without the anomaly column gets it
+    first.
     """
-    return merge_fct_applications(
-        stored, fct_application_rows(raw_applications, application_event_summary(raw_events)), run_ts, update)
-
-
-def merge_fct_applications(stored: DataFrame | None, rows: DataFrame, run_ts: object,
-                           update: Sequence[str] = FACT_UPDATE) -> DataFrame:
-    """The stored fact with `rows` merged in by application_id; only the columns in `update` change."""
     if stored is not None:
         stored = evolve_fct_applications(stored)
     rows = rows.withColumn("_ord", _single_row_order())
     kept = [c for c in FACT_UPDATE + ["apply_date"] if c not in update]
     out = upsert(stored, rows, ["application_id"], update, kept, "_ord", run_ts)
     return out.select(*schemas.columns(schemas.FCT_APPLICATIONS))
-
-
-def changed_applications(app_batch: DataFrame, event_batch: DataFrame) -> DataFrame:
-    """Distinct application ids touched by a batch of application and event rows."""
-    return (app_batch.select("application_id")
-            .unionByName(event_batch.select("application_id"))
-            .where(F.col("application_id").isNotNull()).distinct())
-
-
-def update_fct_applications(stored: DataFrame, raw_applications: DataFrame, raw_events: DataFrame,
-                            touched: DataFrame, run_ts: object) -> DataFrame:
-    """The fact after recomputing only the applications in `touched`.
-
-    Derived columns of a touched application are recomputed from all of its
-    raw events; untouched rows pass through unchanged. The result equals a
-    full rebuild in every business column.
-    """
-    # The touched ids are usually a small set: broadcast them after a size
-    # check, so the raw events (where one application may hold a large
-    # share) are filtered in place instead of shuffled by application.
-    _, apps = split_by_key_set(raw_applications, "application_id", touched, "application_id")
-    _, events = split_by_key_set(raw_events, "application_id", touched, "application_id")
-    return merge_fct_applications(stored, fct_application_rows(apps, application_event_summary(events)), run_ts)

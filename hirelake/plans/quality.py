@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import DATE_SHAPES, UNMATCHED, date_shape, parse_timestamp, with_parsed_timestamp
+from hirelake.functions.dates import DATE_SHAPES, UNMATCHED, clean_text, date_shape, with_parsed_timestamp
 from hirelake.functions.text import int_text_value, trim_spaces
 from hirelake.operators.constraints import duplicate_keys, null_counts, unknown_keys
 from hirelake.operators.ordering import previous_times
 from hirelake.plans.ingest import REQUIRED
-from hirelake.plans.models import HIRED
+from hirelake.plans.summaries import HIRED
 
 
 def duplicate_applications(applications: DataFrame) -> DataFrame:
@@ -202,12 +202,39 @@ def unparsed_dates(columns: list[tuple[str, str, DataFrame]]) -> DataFrame:
     for table_name, column, df in columns:
         counts = (df.where(F.col(column).isNotNull() & (F.col(column) != ""))
                   .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("lines")))
-        part = counts.where(parse_timestamp(F.col("value")).isNull()).select(
+        part = with_parsed_timestamp(counts, "value", "parsed").where(F.col("parsed").isNull()).select(
             F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "value", "lines")
         out = part if out is None else out.unionByName(part)
     return out
 
 
+# One or two digits, a separator, one or two digits, the same separator and a year.
+NUMERIC_DATE = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2[0-9]{4}(?![0-9])"
+
+
+def date_order_evidence(columns: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """Per table and separator: whether numeric dates are written day first or month first, and the lines that show it.
+
+    A number above 12 can only be a day. date_order is 'day first' or 'month
+    first' if all evidence agrees, 'mixed' if not, and 'unknown' without any.
+    """
+    out = None
+    for table_name, column, df in columns:
+        text = df.select(clean_text(F.col(column)).alias("text")).where(F.col("text").rlike(NUMERIC_DATE))
+        found = text.select(F.lit(table_name).alias("table_name"), *[
+            F.regexp_extract("text", NUMERIC_DATE, group).alias(name)
+            for group, name in ((2, "separator"), (1, "one"), (3, "two"))])
+        out = found if out is None else out.unionByName(found)
+    one, two = F.col("one").cast("int"), F.col("two").cast("int")
+    counts = out.groupBy("table_name", "separator").agg(
+        F.count_if(one.between(13, 31) & two.between(1, 12)).alias("day_first"),
+        F.count_if(one.between(1, 12) & two.between(13, 31)).alias("month_first"),
+        F.count_if(one.between(1, 12) & two.between(1, 12)).alias("ambiguous"))
+    day, month = F.col("day_first") > 0, F.col("month_first") > 0
+    return counts.withColumn("date_order", F.when(day & month, "mixed").when(day, "day first")
+                             .when(month, "month first").otherwise("unknown"))
+
+
 def status_chain_breaks(fct_events: DataFrame) -> DataFrame:
     """Events whose old_status matches no new_status at the application's previous time.
 

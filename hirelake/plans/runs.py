@@ -7,17 +7,22 @@ carries the same audit stamp.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake import schemas
+from hirelake.operators.constraints import split_by_key_set
 from hirelake.operators.ordering import global_rank
 from hirelake.plans import analytics, models, quality
-from hirelake.plans.ingest import LOAD_ORDER, events_by_date, load_raw_layer, write_events
-from hirelake.sources.tables import TableStore
+from hirelake.operators.merge import first_per_key
+from hirelake.plans.ingest import EVENT_KEY, LOAD_ORDER, events_by_date, load_raw_layer, write_events
+from hirelake.plans.summaries import SUMMARIES, merged, refresh, statuses
 from hirelake.session import ts_literal
+from hirelake.sources.keyed import part_for, write_part
+from hirelake.sources.tables import TableStore
 
 RAW_TABLES = [raw for _, raw in LOAD_ORDER]
 
@@ -84,14 +89,18 @@ def build_model(store: TableStore, name: str, run_ts: object,
     if name == "fct_workflow_events":
         build_fct_workflow_events(store, run_ts)
         return
-    raw = [store.read(table, schemas.TABLES[table]) for table in MODEL_INPUTS[name]]
     stored = store.read(name) if store.exists(name) else None
+    if name == "fct_applications":
+        refresh(store)
+        rows = models.fct_application_rows(store.read("raw_applications"), statuses(merged(store.read(SUMMARIES))))
+        store.overwrite(name, models.merge_fct_applications(stored, rows, run_ts, update),
+                        meta={"summaries": store.mark(SUMMARIES)})
+        return
+    raw = [store.read(table, schemas.TABLES[table]) for table in MODEL_INPUTS[name]]
     if name == "dim_job":
         rows = models.build_dim_job(*raw, stored, run_ts)
-    elif name == "dim_candidate":
-        rows = models.build_dim_candidate(*raw, stored, run_ts)
     else:
-        rows = models.build_fct_applications(*raw, stored, run_ts, update)
+        rows = models.build_dim_candidate(*raw, stored, run_ts)
     store.overwrite(name, rows)
 
 
@@ -103,17 +112,48 @@ def build_warehouse(spark: SparkSession, store: TableStore, run_ts: object) -> D
 
 
 def update_fct_applications(store: TableStore, since: object, run_ts: object) -> None:
-    """Bring fct_applications up to date with what was loaded at `since` or later.
+    """Bring fct_applications up to date with applications stored since `since` and with all events new to it.
 
-    The audit stamps of the raw tables tell which applications have a new or
-    merged row or new events; only these are recomputed, each from all of its
-    events. The stamps' column statistics let the scan skip older files.
+    Only applications that are new, changed or have new events are computed
+    again, from their stored summaries, and only the part of the fact that
+    holds them is written. The result equals a full rebuild.
+    """
+    refresh(store)
+    key, apps = "application_id", store.read("raw_applications")
+    new = store.added_since(SUMMARIES, store.current("fct_applications")["meta"].get("summaries"))
+    if new is None:
+        build_model(store, "fct_applications", run_ts)
+        return
+    changed = apps.where(F.col("updated_at") >= ts_literal(since)).select(key)
+    touched = store.stage(changed.unionByName(store.read(SUMMARIES, segments=new).select(key)).distinct(), "touched")
+    part = part_for(store, "fct_applications", key, touched)
+    apps = part_for(store, "raw_applications", key, touched).rows
+    # The ids are broadcast after a size check, so stored rows are filtered where they are.
+    _, apps = split_by_key_set(apps, key, touched, key, stage=store.stage)
+    _, summaries = split_by_key_set(store.read(SUMMARIES), key, touched, key, stage=store.stage)
+    rows = models.fct_application_rows(apps, statuses(merged(summaries)))
+    write_part(store, "fct_applications", key, models.merge_fct_applications(part.rows, rows, run_ts), part,
+               {"summaries": store.mark(SUMMARIES)})
+    store.drop_staged()
+
+
+def backfill_event_days(store: TableStore, corrected: DataFrame, days: Iterable[dt.date], run_ts: object) -> None:
+    """Replace all stored events of whole `days` by `corrected`, and carry the change into both fact tables.
+
+    `corrected` has the columns of raw_workflow_events; of rows with the same
+    application, status and time one is stored, incomplete ones all are. Other
+    days and untimed events are neither read nor written. Repeating a
+    correction changes nothing.
     """
-    apps, events = store.read("raw_applications"), store.read("raw_workflow_events")
-    touched = models.changed_applications(apps.where(F.col("updated_at") >= ts_literal(since)),
-                                          events.where(F.col("created_at") >= ts_literal(since)))
-    store.overwrite("fct_applications", models.update_fct_applications(
-        store.read("fct_applications"), apps, events, touched, run_ts))
+    days = list(days)
+    rows = store.stage(corrected.where(F.col("event_date").isin(days)), "corrected-events")
+    complete = ~models.incomplete_event()
+    once = first_per_key(rows.where(complete), EVENT_KEY, "event_id")
+    for table, events in (("raw_workflow_events", once.unionByName(rows.where(~complete))), ("fct_workflow_events", once)):
+        columns = schemas.columns(schemas.TABLES[table])
+        store.replace(table, events_by_date(events.select(*columns)), "event_date", days)
+    store.drop_staged()
+    build_model(store, "fct_applications", run_ts)
 
 
 def restate_time_to_hire(store: TableStore, run_ts: object) -> DataFrame:
@@ -142,13 +182,25 @@ def end_to_end_run(spark: SparkSession, extracts: dict[str, DataFrame], store: T
     return result
 
 
-BUSINESS_IGNORED = ["event_id", "education_id", "created_at", "updated_at", "event_date", "event_month"]
+BUSINESS_IGNORED = ["event_id", "education_id", "created_at", "updated_at", "event_date"]
 
 
 def business_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in BUSINESS_IGNORED]
 
 
+def stored_records(store: TableStore) -> DataFrame:
+    """(table_name, record): every row of the raw tables as JSON, without generated ids, audit stamps and partitions."""
+    out = None
+    for name in RAW_TABLES:
+        rows = store.read(name)
+        columns = [F.parse_json(c).alias(c) if c == "skills" else F.col(c) for c in business_columns(rows)]
+        record = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+        part = rows.select(F.lit(name).alias("table_name"), record.alias("record"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def rerun_audit(spark: SparkSession, extracts: dict[str, DataFrame], store: TableStore,
                 first_ts: object, second_ts: object) -> DataFrame:
     """Load the same extracts twice and compare the two raw states.

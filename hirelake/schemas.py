@@ -64,12 +64,11 @@ RAW_APPLICATIONS = _struct(
     ("application_id", S), ("job_id", S), ("candidate_id", S), ("apply_date", D),
     ("created_at", TS), ("updated_at", TS),
 )
-# Stored partitioned by event_month (the first day of event_date's month) and
-# sorted by event_date; untimed rows sit in the NULL partition.
-EVENT_PARTITIONS = ["event_month"]
+# Stored partitioned by event_date; untimed rows sit in the NULL partition.
+EVENT_PARTITIONS = ["event_date"]
 RAW_WORKFLOW_EVENTS = _struct(
     ("event_id", S), ("application_id", S), ("old_status", S), ("new_status", S),
-    ("event_timestamp", TS), ("created_at", TS), ("event_date", D), ("event_month", D),
+    ("event_timestamp", TS), ("created_at", TS), ("event_date", D),
 )
 
 EDUCATION_ENTRY = _struct(("degree", S), ("institution", S), ("year", IntegerType()))
@@ -82,7 +81,7 @@ DIM_CANDIDATE = _struct(
 )
 FCT_WORKFLOW_EVENTS = _struct(
     ("event_id", S), ("application_id", S), ("old_status", S), ("new_status", S),
-    ("event_timestamp", TS), ("created_at", TS), ("event_date", D), ("event_month", D),
+    ("event_timestamp", TS), ("created_at", TS), ("event_date", D),
 )
 FCT_APPLICATIONS = _struct(
     ("application_id", S), ("job_id", S), ("candidate_id", S), ("apply_date", D),

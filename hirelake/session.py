@@ -27,7 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    # Event tables hold one folder per month and load; list a few thousand
+    # Event tables hold one folder per date and load; list a few thousand
     # folders on the driver instead of launching a listing job per read.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

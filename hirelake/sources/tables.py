@@ -16,6 +16,11 @@ version with a single new segment; appends publish the previous segments
 plus the new one, so an append never rewrites stored rows. Old segments are
 kept, which also keeps DataFrames built on an older version readable.
 
+`replace` publishes new rows for some values of a partition column: older
+segments keep their other rows, and reads skip the folders of the replaced
+values. `sources.keyed` uses it so that a load rewrites only the part of a
+keyed table that it touches.
+
 One writer per table is assumed; a second writer racing for the same
 version number fails on the rename instead of losing data.
 """
@@ -24,13 +29,15 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 SEGMENT = "segment"
+# Partition column of keyed tables (see sources.keyed); reads leave it out.
+BUCKET = "bucket"
 
 
 class TableStore:
@@ -82,6 +89,22 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
+    def mark(self, name: str) -> dict:
+        """What the current version of `name` consists of, for `added_since`."""
+        record = self.current(name)
+        return {"segments": record["segments"], "replaced": len(record.get("replaced", []))}
+
+    def added_since(self, name: str, mark: dict | None) -> list[str] | None:
+        """The segments that were added to `name` since `mark`; None when older rows changed as well."""
+        now = self.mark(name)
+        if mark is None or now["replaced"] != mark["replaced"] or not set(mark["segments"]) <= set(now["segments"]):
+            return None
+        return [s for s in now["segments"] if s not in mark["segments"]]
+
+    def schema(self, name: str) -> StructType:
+        """All stored columns of `name`, its bucket included."""
+        return StructType.fromJson(json.loads(self.current(name)["schema"]))
+
     def _publish(self, name: str, record: dict) -> None:
         commit_dir = self._commit_dir(name)
         self._fs.mkdirs(self._Path(commit_dir))
@@ -96,21 +119,29 @@ class TableStore:
             raise RuntimeError(f"table {name}: version {record['version']} was committed by another writer")
 
     # -- reads ------------------------------------------------------------
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current version of `name`; an empty DataFrame of `schema` if absent."""
+    def read(self, name: str, schema: StructType | None = None, segments: Iterable[str] | None = None) -> DataFrame:
+        """The current version of `name`; an empty DataFrame of `schema` if absent.
+
+        `segments` limits it to the rows that these segments hold.
+        """
         record = self.current(name)
         if record is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed version")
             return self.spark.createDataFrame([], schema)
         stored = StructType.fromJson(json.loads(record["schema"]))
-        target = schema or stored
-        if not record["segments"]:
+        target = schema or StructType([f for f in stored if f.name != BUCKET])
+        wanted = record["segments"] if segments is None else sorted(set(record["segments"]) & set(segments))
+        if not wanted:
             return self.spark.createDataFrame([], target)
         read_schema = StructType(list(stored.fields) + [StructField(SEGMENT, StringType(), True)])
         data_dir = self._data_dir(name)
-        paths = [f"{data_dir}/{SEGMENT}={seg}" for seg in record["segments"]]
+        paths = [f"{data_dir}/{SEGMENT}={seg}" for seg in wanted]
         df = self.spark.read.schema(read_schema).option("basePath", data_dir).parquet(*paths)
+        for old in record.get("replaced", []):
+            values = [F.lit(v).cast(stored[old["column"]].dataType) for v in old["values"]]
+            gone = F.col(SEGMENT).isin(old["segments"]) & F.col(old["column"]).isin(values)
+            df = df.where(~F.coalesce(gone, F.lit(False)))
         stored_types = {f.name: f.dataType.simpleString() for f in stored.fields}
 
         def column(f):
@@ -158,11 +189,24 @@ class TableStore:
             "version": version,
             "segments": (prior["segments"] if prior else []) + [segment],
             "schema": df.schema.json(), "partition_by": list(partition_by or []),
+            "replaced": prior.get("replaced", []) if prior else [],
             "meta": {**(prior["meta"] if prior else {}), **(meta or {})},
         }
         self._publish(name, record)
         return record
 
+    def replace(self, name: str, df: DataFrame, column: str, values: Iterable[object],
+                meta: dict | None = None) -> dict:
+        """Replace the rows of `name` that hold `values` in partition column `column` by those of `df`."""
+        prior = self.current(name)
+        segment = self._write_segment(name, df, prior["version"] + 1, prior["partition_by"])
+        gone = {"segments": prior["segments"], "column": column, "values": sorted(str(v) for v in values)}
+        record = {**prior, "version": prior["version"] + 1, "segments": [*prior["segments"], segment],
+                  "schema": df.schema.json(), "replaced": [*prior.get("replaced", []), gone],
+                  "meta": {**prior["meta"], **(meta or {})}}
+        self._publish(name, record)
+        return record
+
     def stage_append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                      meta: dict | None = None) -> dict:
         """Write `df` as a new segment of `name` without publishing it.
@@ -180,6 +224,7 @@ class TableStore:
             "version": version,
             "segments": (prior["segments"] if prior else []) + [segment],
             "schema": df.schema.json(), "partition_by": list(partition_by or []),
+            "replaced": prior.get("replaced", []) if prior else [],
             "meta": {**(prior["meta"] if prior else {}), **(meta or {})},
             "staged": segment,
         }
@@ -226,7 +271,9 @@ class TableStore:
         `layout` may distribute the rows for the write.
         """
         prior = self.current(name)
-        return self.overwrite(name, layout(self.read(name)), prior["partition_by"], prior["meta"])
+        partitions = [c for c in prior["partition_by"] if c != BUCKET]
+        meta = {k: v for k, v in prior["meta"].items() if k != "buckets"}
+        return self.overwrite(name, layout(self.read(name)), partitions, meta)
 
     def drop_old_versions(self, name: str) -> list[str]:
         """Delete what this object wrote for earlier versions of `name`.

@@ -26,13 +26,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.session import ts_literal
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
-
 from hirelake import schemas
-from hirelake.plans.ingest import events_by_date, merge_events, read_raw
-from hirelake.plans.models import application_event_summary, fct_application_rows, merge_fct_applications
 from hirelake.functions.dates import with_parsed_timestamp
+from hirelake.plans.ingest import events_by_date, merge_events, read_raw
+from hirelake.plans.models import fct_application_rows, merge_fct_applications
+from hirelake.plans.summaries import append_summaries, merged, statuses, summarize
+from hirelake.session import ts_literal
 from hirelake.sources.extracts import ORD
 from hirelake.sources.tables import TableStore
 
@@ -42,10 +41,6 @@ DAILY_COUNTS = "daily_event_counts"
 ALERTS = "hired_before_applied_alerts"
 QUARANTINE = "stream_quarantine"
 STATUS = "application_status"
-STATUS_SCHEMA = StructType([
-    StructField("application_id", StringType()), StructField("hired_date", TimestampNTZType()),
-    StructField("current_status", StringType()), StructField("is_hired", BooleanType()),
-])
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,40 +138,30 @@ def run_event_loader(spark: SparkSession, stream: DataFrame, store: TableStore,
     return query
 
 
-class StatusUpserter:
-    """foreachBatch handler: replace the status rows of applications a batch updated."""
+class StatusSummarizer:
+    """foreachBatch handler: add the summaries of a micro-batch's events, one row per application in it."""
 
     def __init__(self, store: TableStore):
         self.store = store
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        stream = _stream_key(updates)
-        if _done(self.store, STATUS, stream, batch_id):
-            return
-        rows = updates.select("application_id", "hired_date", "current_status", "is_hired")
-        if self.store.exists(STATUS):
-            kept = self.store.read(STATUS).join(rows.select("application_id"), "application_id", "left_anti")
-            rows = kept.unionByName(rows)
-        self.store.overwrite(STATUS, rows, meta=_marked(self.store, STATUS, stream, batch_id))
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        stream = _stream_key(batch)
+        if not _done(self.store, STATUS, stream, batch_id):
+            parsed = with_parsed_timestamp(batch, "event_timestamp", "event_timestamp")
+            append_summaries(self.store, STATUS, summarize(parsed), {stream: batch_id})
 
 
 def run_application_status(spark: SparkSession, stream: DataFrame, store: TableStore, checkpoint: str,
                            available_now: bool = True):
-    """Keep hired_date, current_status and is_hired per application as events stream in.
-
-    A stateful streaming aggregation by application (state in the
-    checkpoint, constant size per application: a maximum, the maximum of a
-    (timed, time, status) struct and a flag). These are idempotent, so
-    repeated lines do not change them and no deduplication state is needed.
-    Each micro-batch's updated rows replace those in table
-    application_status. Events of applications that are not loaded yet are
-    kept too, for when the application is there (see `update_fct_applications`).
+    """Keep what decides hired_date, current_status and is_hired per application as events stream in.
+
+    Each micro-batch adds its own summaries to table application_status; they
+    merge on read (see `plans.summaries`), so a batch writes only what it
+    brought, no streaming state grows with the history, and repeated lines
+    change nothing. Events of applications that are not loaded yet are kept
+    too, for when the application is there (see `update_fct_applications`).
     """
-    known = stream.where("application_id IS NOT NULL")
-    parsed = with_parsed_timestamp(known, "event_timestamp", "event_timestamp")
-    summary = application_event_summary(parsed)
-    writer = (summary.writeStream.outputMode("update").foreachBatch(StatusUpserter(store))
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(StatusSummarizer(store)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -191,6 +176,8 @@ def update_fct_applications(store: TableStore, run_ts: object) -> DataFrame:
     one: the fact then equals one built from all raw events, and applications
     loaded after their events have their status too.
     """
-    rows = fct_application_rows(store.read("raw_applications"), store.read(STATUS, STATUS_SCHEMA))
+    applications = store.read("raw_applications")
+    streamed = store.read(STATUS) if store.exists(STATUS) else summarize(store.read(RAW_EVENTS, schemas.RAW_WORKFLOW_EVENTS))
+    rows = fct_application_rows(applications, statuses(merged(streamed)))
     store.overwrite("fct_applications", merge_fct_applications(read_raw(store, "fct_applications"), rows, run_ts))
     return store.read("fct_applications")

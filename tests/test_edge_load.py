@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import os
 import tempfile
 from decimal import Decimal
 
@@ -238,7 +239,13 @@ def test_erased_candidates_leave_every_table(spark, own_load):
     _, store, _ = own_load
     runs.build_warehouse(spark, store, RUN)
     requests = spark.createDataFrame([("C2",), (None,), ("C9",)], "candidate_id string")
-    erased, left_over = erase_candidates(spark, store, requests)
+    # The second line is cut off on purpose.
+    lines = [('{"application_id":"A5"}',), ('{"old_status":null, "application_id" : "A5", "new_st',), ('{"application_id":"A1"}',)]
+    store.overwrite("rejected", spark.createDataFrame(lines, "record string"))
+    erased, left_over = erase_candidates(spark, store, requests, "rejected")
+    assert [r.record for r in store.read("rejected").collect()] == ['{"application_id":"A1"}']
+    assert "A5" not in {r.application_id for r in store.read("application_summaries").collect()}
+    assert os.listdir(f"{store.root}/_staging") == []
     assert rows(erased) == {
         ("raw_candidates", 1, 1), ("raw_education", 0, 2), ("dim_candidate", 1, 1), ("raw_applications", 2, 4),
         ("fct_applications", 2, 4), ("raw_workflow_events", 2, 7), ("fct_workflow_events", 0, 7)}
