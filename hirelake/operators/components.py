@@ -22,6 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.session import drop_staged, staged
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label each node with the least node id of its component.
@@ -32,8 +34,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
     edges = links.select("node", "link").checkpoint()
     while True:
-        link_min = (edges.join(labels, "node")
-                    .groupBy("link").agg(F.min("component").alias("link_component")))
+        # Written first, so that the next join deals both sides anew and can split a link that very many nodes share.
+        link_min = staged(edges.join(labels, "node").groupBy("link").agg(
+            F.min("component").alias("link_component")), "link-minimums")
         node_min = (edges.join(link_min, "link")
                     .groupBy("node").agg(F.min("link_component").alias("proposed")))
         stepped = (labels.join(node_min, "node", "left")
@@ -55,3 +58,4 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels
+        drop_staged(link_min)
