@@ -46,11 +46,12 @@ def components(links: DataFrame) -> DataFrame:
         "links")
     while True:
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Grouped minimums are written first, so that the joins deal both sides anew and can split a hub's links.
+        least = staged(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
         large = (both.where("v > u").join(least, "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         large = staged(large, "large-star")
-        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = staged(large.groupBy("u").agg(F.min("v").alias("m")), "lowest-neighbours")
         small = (large.join(lowest, "u")
                  .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
                          F.col("m").alias("v"))

@@ -7,15 +7,19 @@ share a leaf are compared exactly in double precision, and the links found are
 united into components. Within a component every pair is then compared, which
 gives each vector its exact number of links without storing pairs.
 
-The trees' splits are fitted on a bounded sample (SAMPLE_ROWS); every vector is
-routed through them. Equal vectors are merged first. Leaves and components of
-any size are dealt into parts of bounded size that are compared two by two.
+The trees' upper splits are fitted on a bounded sample (SAMPLE_ROWS); every
+vector is routed through them. Leaves that are still large are then halved
+round by round, each at quantiles of its own vectors, so leaves stay near
+LEAF_ROWS however many vectors there are. Equal vectors are merged first.
+Leaves of alike vectors and components can have any size; they are dealt into
+parts of bounded size that are compared two by two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -77,7 +81,8 @@ def route(tree: Split | int, vectors: np.ndarray, rows: np.ndarray) -> Iterator[
 
 def in_parts(members: DataFrame, group: str) -> DataFrame:
     """Deal members (group, node, copies, vector) into parts of about PART_ROWS rows, one row per part."""
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    # Written first, so that the join deals both sides anew and can split the rows of a large group.
+    sizes = staged(members.groupBy(group).agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")), "group-sizes")
     return (members.join(sizes, group)
             .groupBy(group, F.expr("pmod(xxhash64(node), parts)").alias("part"))
             .agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows"))
@@ -85,6 +90,33 @@ def in_parts(members: DataFrame, group: str) -> DataFrame:
                     F.flatten("rows.vector").alias("vectors")))
 
 
+def halve_large_leaves(spread: DataFrame, count: int, seed: int) -> DataFrame:
+    """Split leaves of more than twice LEAF_ROWS of the rows (node, copies, vector, leaf) until none is left."""
+    done = []
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units, along = unit(np.stack(batch["vector"].to_numpy())), np.zeros(len(batch))
+            for leaf, rows in batch.groupby("leaf").indices.items():
+                along[rows] = units[rows] @ np.random.default_rng((seed, leaf & 0xFFFFFFFF)).standard_normal(units.shape[1])
+            yield batch.assign(along=along)
+
+    # Vectors in one direction can't be told apart by a split, so their leaves stay large when the rounds end.
+    for _ in range(2 * int(np.log2(count / LEAF_ROWS + 1)) + 2):
+        sizes = staged(spread.groupBy("leaf").agg((F.count("*") > 2 * LEAF_ROWS).alias("large")), "leaf-sizes")
+        if sizes.where("large").isEmpty():
+            break
+        done.append(spread.join(sizes.where("NOT large"), "leaf", "left_semi").select(spread.columns))
+        rows = staged(spread.join(sizes.where("large"), "leaf", "left_semi").select(spread.columns).mapInPandas(
+            placed, spread.withColumn("along", F.lit(0.0)).schema), "large-leaves")
+        cuts = staged(rows.groupBy("leaf").agg(
+            F.percentile_approx("along", F.array(F.lit(0.5 - SPILL), F.lit(0.5 + SPILL))).alias("cut")), "leaf-cuts")
+        sides = F.array_compact(F.array(F.when(F.col("along") < F.col("cut")[1], 0), F.when(F.col("along") >= F.col("cut")[0], 1)))
+        spread = rows.join(cuts, "leaf").withColumn("side", F.explode(sides)).select(
+            "node", "copies", "vector", F.xxhash64("leaf", "side").alias("leaf"))
+    return reduce(DataFrame.unionAll, [*done, spread])
+
+
 def part_pairs(parts: DataFrame, group: str) -> DataFrame:
     """Every two parts of a group once, each part also with itself."""
     other = parts.select(group, *[F.col(c).alias(f"other_{c}") for c in ("part", "nodes", "copies", "vectors")])
@@ -159,6 +191,7 @@ def forest_links(classes: DataFrame, width: int, count: int, min_cosine: float,
     kind = classes.schema["vector"].dataType.simpleString()
     spread = classes.select("node", "copies", "vector").mapInPandas(
         routed, f"node long, copies long, vector {kind}, leaf long")
+    spread = halve_large_leaves(spread, count, seed)
     # Leaves are written before they are compared with themselves.
     parts = staged(in_parts(spread, "leaf"), "leaves")
 

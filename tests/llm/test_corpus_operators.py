@@ -184,8 +184,13 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[1000 + i]["n_links"] == 0 and found[1000 + i]["kept"] for i in range(len(odd)))
 
 
-def test_forest_finds_isolated_pairs_when_trees_split(spark, monkeypatch):
+@pytest.mark.parametrize("sample", [20_000, 200])
+def test_forest_finds_isolated_pairs_when_trees_split(spark, monkeypatch, sample):
     monkeypatch.setattr(vectors, "LEAF_ROWS", 25)
+    # With the small sample, most splits come from the rounds that halve large leaves.
+    monkeypatch.setattr(vectors, "SAMPLE_ROWS", sample)
+    leaves, in_parts = [], vectors.in_parts
+    monkeypatch.setattr(vectors, "in_parts", lambda rows, group: leaves.append(rows) or in_parts(rows, group))
     rng = np.random.default_rng(8)
     one = vectors.unit(rng.standard_normal((4000, 64)))
     across = rng.standard_normal(one.shape)
@@ -193,6 +198,7 @@ def test_forest_finds_isolated_pairs_when_trees_split(spark, monkeypatch):
     pairs = np.concatenate((one, 0.901 * one + np.sqrt(1 - 0.901 ** 2) * across))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(pairs)], "vec_id long, embedding array<double>")
     assert vectors.near_vectors(table).where("n_links = 0").count() <= 0.005 * len(pairs)
+    assert leaves[0].groupBy("leaf").count().agg(F.max("count")).first()[0] <= 50
 
 
 def test_language_model_is_normalised_and_beats_word_frequencies(spark):
