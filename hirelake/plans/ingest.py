@@ -191,14 +191,14 @@ def on_dates_of(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFrame | None,
-                 run_ts: object, run_id: str,
-                 stage: Stage = staged) -> Merge:
+                 run_ts: object, run_id: str, stage: Stage = staged, replays: bool = True) -> Merge:
     """Rows to append to raw_workflow_events.
 
     Lines naming a loaded application are kept; among complete keys
     (application_id, new_status, parsed time) the first line wins and keys
     already stored are skipped; lines with a NULL status or time are all
-    kept, minus copies already stored. `stage` may materialize the parsed
+    kept, minus copies already stored; without `replays`, for lines that are
+    known to arrive only once, also those. `stage` may materialize the parsed
     lines, which several branches read, and the new rows before they get
     their ids, so that a repeated task numbers them alike.
     """
@@ -214,7 +214,7 @@ def merge_events(lines: DataFrame, raw_applications: DataFrame, stored: DataFram
     stored_incomplete = stored.where(~complete) if stored is not None else None
     firsts = insert_missing(stored_complete, parsed.where(complete), EVENT_KEY, ORD,
                             ["old_status"], extra_join_keys=["event_date"])
-    extra = append_new(stored_incomplete, parsed.where(~complete), EVENT_COLUMNS, ORD)
+    extra = append_new(stored_incomplete if replays else None, parsed.where(~complete), EVENT_COLUMNS, ORD)
     new_rows = stage(firsts.select(*EVENT_COLUMNS).unionByName(extra), "new-events")
     rows = new_rows.select(
         unique_row_id(run_id).alias("event_id"), *EVENT_COLUMNS, _ts(run_ts).alias("created_at"),

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from hirelake import schemas
 from hirelake.functions.dates import with_parsed_timestamp
-from hirelake.plans.ingest import events_by_date, merge_events, read_raw
+from hirelake.operators.constraints import split_by_reference
+from hirelake.plans.ingest import events_by_date, merge_events, read_raw, rejections
 from hirelake.plans.models import fct_application_rows, merge_fct_applications
 from hirelake.plans.summaries import append_summaries, merged, statuses, summarize
 from hirelake.session import ts_literal
@@ -40,6 +41,7 @@ RAW_EVENTS = "raw_workflow_events"
 DAILY_COUNTS = "daily_event_counts"
 ALERTS = "hired_before_applied_alerts"
 QUARANTINE = "stream_quarantine"
+WAITING = "waiting_events"
 STATUS = "application_status"
 
 
@@ -83,21 +85,30 @@ class EventBatchLoader:
     `views` selects derived tables kept up to date from the rows each batch
     adds: ``"daily_counts"`` (raw events per event date, untimed under NULL)
     and ``"alerts"`` (new 'Hired' events timed before their application's
-    apply date).
+    apply date). With `hold`, lines whose application isn't loaded wait in
+    table waiting_events instead of being rejected (see `release_waiting`).
     """
 
-    def __init__(self, store: TableStore, run_ts: object, views: Iterable[str] = ()):
+    def __init__(self, store: TableStore, run_ts: object, views: Iterable[str] = (), hold: bool = False):
         self.store = store
         self.run_ts = run_ts
         self.views = set(views)
+        self.hold = hold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store, stream = self.store, _stream_key(batch)
         if _done(store, RAW_EVENTS, stream, batch_id):
             return
-        applications = store.read("raw_applications")
+        applications = store.read("raw_applications", schemas.RAW_APPLICATIONS)
+        if self.hold:
+            finish_release(store)
+            known, early = split_by_reference(batch, "application_id", applications, "application_id", stage=store.stage)
+            if not _done(store, WAITING, stream, batch_id):
+                store.append(WAITING, early, meta={stream: batch_id})
+            batch = known
+        # The batch number tells replays apart, so every line arrives once.
         merged = merge_events(batch, applications, read_raw(store, RAW_EVENTS), self.run_ts,
-                              f"s{batch_id}-{uuid.uuid4().hex[:8]}", stage=store.stage)
+                              f"s{batch_id}-{uuid.uuid4().hex[:8]}", stage=store.stage, replays=False)
         if not _done(store, QUARANTINE, stream, batch_id):
             store.append(QUARANTINE, merged.rejected.withColumn("run_ts", ts_literal(self.run_ts)),
                          meta={stream: batch_id})
@@ -126,10 +137,52 @@ class EventBatchLoader:
         self.store.append(ALERTS, alerts, meta={stream: batch_id})
 
 
+def finish_release(store: TableStore) -> None:
+    """Take released lines off table waiting_events if a release stopped between its two commits."""
+    left = store.current(RAW_EVENTS)["meta"].get("left_waiting") if store.exists(RAW_EVENTS) else None
+    if left and left["version"] == store.current(WAITING)["version"] + 1:
+        store.publish(WAITING, left)
+
+
+def release_waiting(store: TableStore, run_ts: object) -> None:
+    """Merge waiting event lines whose application has been loaded by now; run it after applications load.
+
+    Lines are released once, also when a run stops half-way: the commit that
+    adds them to the raw events names the lines left waiting, which the next
+    run then publishes first.
+    """
+    if not store.exists(WAITING):
+        return
+    finish_release(store)
+    applications = store.read("raw_applications", schemas.RAW_APPLICATIONS)
+    ready, early = split_by_reference(store.read(WAITING), "application_id", applications, "application_id", stage=store.stage)
+    merged = merge_events(ready, applications, read_raw(store, RAW_EVENTS), run_ts, f"w-{uuid.uuid4().hex[:8]}",
+                          stage=store.stage, replays=False)
+    left = store.stage_append(WAITING, early)
+    left = {**left, "segments": [left["staged"]]}
+    added = store.stage_append(RAW_EVENTS, events_by_date(merged.rows), partition_by=schemas.EVENT_PARTITIONS,
+                               meta={"left_waiting": left})
+    store.publish(RAW_EVENTS, added)
+    finish_release(store)
+    store.drop_staged()
+
+
+def reject_waiting(store: TableStore, run_ts: object) -> None:
+    """Move event lines that still wait to the quarantine, as orphans: their application never came."""
+    if not store.exists(WAITING):
+        return
+    finish_release(store)
+    record = store.current(WAITING)
+    if not _done(store, QUARANTINE, "rejected_waiting", record["version"]):
+        lines = rejections(store.read(WAITING), "workflow_events", "orphan").withColumn("run_ts", ts_literal(run_ts))
+        store.append(QUARANTINE, lines, meta={"rejected_waiting": record["version"]})
+    store.overwrite(WAITING, store.read(WAITING).limit(0), meta=record["meta"])
+
+
 def run_event_loader(spark: SparkSession, stream: DataFrame, store: TableStore, run_ts: object,
-                     checkpoint: str, views: Iterable[str] = (), available_now: bool = True):
+                     checkpoint: str, views: Iterable[str] = (), available_now: bool = True, hold: bool = False):
     """Start the loader; with `available_now` process what is there and stop."""
-    writer = (stream.writeStream.foreachBatch(EventBatchLoader(store, run_ts, views))
+    writer = (stream.writeStream.foreachBatch(EventBatchLoader(store, run_ts, views, hold))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -9,6 +9,7 @@ import shutil
 from collections import Counter
 
 import pandas as pd
+import pytest
 
 from hirelake.plans import analytics, ingest, models, quality
 from hirelake.sources.extracts import read_extracts
@@ -88,3 +89,40 @@ def test_new_streams_folders_and_late_applications_lose_nothing(spark, scratch):
     store.overwrite("raw_applications", both)
     status = {r["application_id"]: r["is_hired"] for r in streaming.update_fct_applications(store, RUN).collect()}
     assert status == {"A1": False, "A2": True}
+
+
+def test_events_wait_for_their_application(spark, scratch, monkeypatch):
+    line = "application_id string, old_status string, new_status string, event_timestamp string"
+    application = "application_id string, job_id string, candidate_id string, apply_date date"
+    store, one = TableStore(spark, f"{scratch}/tables"), TableStore(spark, f"{scratch}/one")
+    store.overwrite("raw_applications", spark.createDataFrame([("A1", "J", "C", None)], application))
+    first = [("A1", None, "Applied", "2025-01-01"), ("A2", "early", "Hired", "2025-01-02"), ("A2", None, None, None), ("A9", None, "x", "")]
+    second = [("A2", "late", "Hired", "2025-01-02"), ("A2", None, None, None), ("A1", None, "Offer", "2025-01-03"), (None, None, "x", "")]
+    loaded = spark.createDataFrame([("A1", "J", "C", None), ("A2", "J", "C", None)], application)
+
+    def stream(number, rows):
+        folder = f"{scratch}/events-{number}"
+        spark.createDataFrame(rows, line).coalesce(1).write.parquet(folder)
+        streaming.run_event_loader(spark, streaming.event_stream(spark, folder), store, RUN, f"{scratch}/ck-{number}", hold=True)
+
+    stream(0, first)
+    assert _bag(store.read("raw_workflow_events"), COLS[:1]) == Counter([("A1",)])
+    store.overwrite("raw_applications", loaded)
+    # The release stops between its two commits and is run again.
+    publish = store.publish
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "publish", lambda name, record: publish(name, record) if name != streaming.WAITING else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            streaming.release_waiting(store, RUN)
+    streaming.release_waiting(store, RUN)
+    streaming.release_waiting(store, RUN)
+    stream(1, second)
+    for _ in range(2):
+        streaming.reject_waiting(store, RUN)
+    one.overwrite("raw_applications", loaded)
+    spark.createDataFrame(first + second, line).coalesce(1).write.parquet(f"{scratch}/all")
+    streaming.run_event_loader(spark, streaming.event_stream(spark, f"{scratch}/all"), one, RUN, f"{scratch}/ck-all")
+    assert _bag(store.read("raw_workflow_events"), COLS) == _bag(one.read("raw_workflow_events"), COLS)
+    assert store.read("raw_workflow_events").where("new_status IS NULL").count() == 2
+    assert _bag(store.read(streaming.QUARANTINE), ["reason", "record"]) == _bag(one.read(streaming.QUARANTINE), ["reason", "record"])
+    assert store.read(streaming.WAITING).count() == 0
