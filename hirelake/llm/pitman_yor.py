@@ -10,8 +10,9 @@ and one gamma variable per context, the table counts of all (context, word)
 groups are independent, so every sweep draws each of them anew, which reseats
 all customers of a group at once; then the parent's probabilities are drawn
 given the tables. Groups are sampled in parallel over words, and the contexts'
-variables are drawn anew in every round. The predictive probabilities use the
-table counts' average over the sweeps kept.
+variables are drawn anew in every round. Every round but the first leaves a
+draw of all table counts. The model's probabilities are the average of the
+predictive probabilities under each of these draws.
 
 Scores of the most frequent pairs of words (HEAD_PAIRS) are sent to every task,
 which also keeps them from forming hot groups; the other tokens meet their
@@ -22,17 +23,17 @@ word and context.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.session import staged
+from hirelake.session import drop_staged, staged
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 STRENGTH = 1.0
@@ -41,6 +42,8 @@ SWEEPS = 3
 SEATED_TOGETHER = 200_000
 HEAD_PAIRS = 200_000
 TEXTS_TOGETHER = 1000
+#: Columns with the table counts that each round but the first ends with.
+DRAWS = [f"draw{turn}" for turn in range(1, ROUNDS)]
 #: Up to this many customers, the weights of table counts are exact.
 EXACT_CUSTOMERS = 2000
 #: Up to this many customers, every table count is weighed; above, a grid over the likely ones.
@@ -231,8 +234,9 @@ class Model:
     `pairs` has a row per pair of words met: word, context, n (how often),
     chance (the word's probability after the context) and customers (how often
     the word occurs). `words` has word, customers and parent (the parent's
-    probability of the word); `contexts` has context and backoff (the parent's
-    weight in it). `unseen` is the parent's probability of all new words.
+    probability of the word, by draw); `contexts` has context and backoff (the
+    parent's weight in it, by draw). `unseen` is the parent's probability of
+    all new words, by draw.
     """
 
     pairs: DataFrame
@@ -240,15 +244,27 @@ class Model:
     contexts: DataFrame
     tokens: int
     vocabulary: int
-    unseen: float
+    unseen: list[float]
+
+
+def by_draw(value: Callable[[int], Column]) -> Column:
+    """An array with a value for each draw."""
+    return F.array(*[value(i) for i in range(len(DRAWS))])
+
+
+def backed_off(backoff: Column, parent: Column) -> Column:
+    """The parent's share in a word's probability, averaged over the draws."""
+    products = F.zip_with(backoff, parent, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / len(DRAWS)
 
 
 def sampled_tables(counts: DataFrame, words: DataFrame, contexts: DataFrame, discount: float, root_discount: float,
                    seed: int) -> DataFrame:
-    """(word, context, customers, mean): the average table count of each group of more than one customer."""
+    """(word, context, customers, and DRAWS): table counts of each group of more than one customer."""
     start = F.greatest(F.lit(1), F.round(F.pow("customers", F.lit(discount)))).cast("long")
     state = staged(counts.where("customers > 1").join(words.select("word", "single"), "word").select(
-        "word", "context", "customers", start.alias("tables"), "single", F.lit(0.0).alias("mean")), "seats")
+        "word", "context", "customers", start.alias("tables"), "single",
+        *[F.lit(0).cast("long").alias(draw) for draw in DRAWS]), "seats")
     single = words.agg(F.coalesce(F.sum("single"), F.lit(0))).first()[0]
     for turn in range(ROUNDS):
         groups, seated = state.agg(F.count("*"), F.coalesce(F.sum("tables"), F.lit(0))).first()
@@ -259,12 +275,14 @@ def sampled_tables(counts: DataFrame, words: DataFrame, contexts: DataFrame, dis
             rows = rows.sort_values(["word", "context"], ignore_index=True)
             found = seat(rows, discount, root_discount, seated + single, (seed, turn, int(rows["word"][0]) & 0xFFFFFFFF))
             # The first round only leaves the starting guess behind.
-            found["mean"] += found["total"] / (SWEEPS * (ROUNDS - 1)) * (turn > 0)
-            return found[["word", "context", "customers", "tables", "single", "mean"]]
+            if turn:
+                found[DRAWS[turn - 1]] = found["tables"]
+            return found[["word", "context", "customers", "tables", "single", *DRAWS]]
 
         part = F.expr(f"pmod(word, {groups // SEATED_TOGETHER + 1})")
-        state = staged(state.join(below, "context").groupBy(part).applyInPandas(sweeps, state.schema), "seats")
-    return state.select("word", "context", "customers", "mean")
+        before, state = state, staged(state.join(below, "context").groupBy(part).applyInPandas(sweeps, state.schema), "seats")
+        drop_staged(before)
+    return state.select("word", "context", "customers", *DRAWS)
 
 
 def fit(docs: DataFrame, seed: int = 5) -> Model:
@@ -282,21 +300,29 @@ def fit(docs: DataFrame, seed: int = 5) -> Model:
         F.count("*"), F.count_if(F.col("contexts") == 1), F.count_if(F.col("contexts") == 2)).first()
     root_discount = discount_of(ones, twos)
     seats = sampled_tables(counts, words, contexts, discount, root_discount, seed)
-    seated = (F.coalesce("several", F.lit(0.0)) + F.col("single"))
-    words = staged(words.join(seats.groupBy("word").agg(F.sum("mean").alias("several")), "word", "left")
-                   .select("word", "customers", seated.alias("tables")), "word-tables")
-    root = STRENGTH + words.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    words = words.select("word", "customers", ((F.col("tables") - root_discount) / root).alias("parent"))
+    several = [F.sum(draw).alias(draw) for draw in DRAWS]
+
+    def tables(i: int) -> Column:
+        return F.coalesce(DRAWS[i], F.lit(0)) + F.col("single")
+
+    words = staged(words.join(seats.groupBy("word").agg(*several), "word", "left")
+                   .select("word", "customers", by_draw(tables).alias("tables")), "word-tables")
+    roots = [STRENGTH + total for total in words.agg(*[
+        F.coalesce(F.sum(F.col("tables")[i]), F.lit(0)) for i in range(len(DRAWS))]).first()]
+    words = words.select("word", "customers", by_draw(
+        lambda i: (F.col("tables")[i] - root_discount) / roots[i]).alias("parent"))
     share = STRENGTH + F.col("customers")
-    contexts = staged(contexts.join(seats.groupBy("context").agg(F.sum("mean").alias("several")), "context", "left")
-                      .select("context", share.alias("share"), ((STRENGTH + discount * seated) / share).alias("backoff")),
-                      "context-weights")
-    groups = seats.unionAll(counts.where("customers = 1").select("word", "context", "customers", F.lit(1.0)))
+    contexts = staged(contexts.join(seats.groupBy("context").agg(*several), "context", "left").select(
+        "context", share.alias("share"), by_draw(lambda i: (STRENGTH + discount * tables(i)) / share).alias("backoff")),
+        "context-weights")
+    mean = sum(map(F.col, DRAWS)) / len(DRAWS)
+    groups = seats.select("word", "context", "customers", mean.alias("mean")).unionAll(
+        counts.where("customers = 1").select("word", "context", "customers", F.lit(1.0)))
     own = (F.col("n") - discount * F.col("mean")) / F.col("share")
     pairs = groups.withColumnRenamed("customers", "n").join(contexts, "context").join(words, "word").select(
-        "word", "context", "n", (own + F.col("backoff") * F.col("parent")).alias("chance"), "customers")
+        "word", "context", "n", (own + backed_off(F.col("backoff"), F.col("parent"))).alias("chance"), "customers")
     return Model(staged(pairs, "pair-probabilities"), words, contexts.select("context", "backoff"), tokens_all, vocabulary,
-                 (STRENGTH + root_discount * vocabulary) / root)
+                 [(STRENGTH + root_discount * vocabulary) / root for root in roots])
 
 
 def pair_keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -361,7 +387,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
         F.when(F.col("chance").isNotNull(), base).alias("base_score"), F.log10("chance").alias("score")), "pair-scores")
     one = F.lit(1).cast("long")
     seen = met.where("word IS NULL").select("doc_id", one.alias("n"), one.alias("n_known"), "base_score", "score")
-    chance = F.coalesce("parent", F.lit(float(model.unseen))) * F.coalesce("backoff", F.lit(1.0))
+    chance = backed_off(F.coalesce("backoff", by_draw(lambda i: F.lit(1.0))),
+                        F.coalesce("parent", by_draw(lambda i: F.lit(float(model.unseen[i])))))
     new = (met.where("word IS NOT NULL").select("doc_id", "word", "context").join(model.words, "word", "left")
            .join(model.contexts, "context", "left").select(
                "doc_id", one.alias("n"), F.when(F.col("customers") > 0, one).otherwise(0).alias("n_known"),

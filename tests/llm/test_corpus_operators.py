@@ -205,8 +205,9 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark):
     texts = ODD_TEXTS + some_texts(400, words=60)
     docs = documents(spark, texts)
     model = pitman_yor.fit(docs.where("doc_id % 5 <> 1"))
-    parent = {r["word"]: r["parent"] for r in model.words.collect()}
-    assert sum(parent.values()) + model.unseen == pytest.approx(1)
+    # One probability per draw of the tables; each draw is normalised by itself.
+    parent, unseen = {r["word"]: np.array(r["parent"]) for r in model.words.collect()}, np.array(model.unseen)
+    assert sum(parent.values()) + unseen == pytest.approx(np.ones(len(pitman_yor.DRAWS)))
     after = {}
     for row in model.pairs.collect():
         after.setdefault(row["context"], {})[row["word"]] = row["chance"]
@@ -214,8 +215,8 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark):
     assert len(contexts) == len(after) == model.vocabulary
     for context, backoff in contexts:
         met = after[context]
-        rest = model.unseen + sum(p for w, p in parent.items() if w not in met)
-        assert sum(met.values()) + backoff * rest == pytest.approx(1)
+        rest = unseen + sum(p for w, p in parent.items() if w not in met)
+        assert sum(met.values()) + (np.array(backoff) * rest).mean() == pytest.approx(1)
     scores = pitman_yor.score_texts(docs, model).toPandas().set_index("doc_id")
     assert len(scores) == len(texts)
     tokens = [[*(t or "").lower().split(), ""] for t in texts]
