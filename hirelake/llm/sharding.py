@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hirelake.session import staged
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 #: Tables of counts up to this many rows are sent to every task; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -67,9 +67,9 @@ def interleave(docs: DataFrame, shards: int = 16, seed: int = 12, block_rows: in
         "first", F.least(F.col("first") + block_rows - 1, "size"))).alias("rank"))
     stretches = small(rows_before(ranks.groupBy(stretch).agg(F.count("*").alias("size")), "stretch"))
 
-    # Columns that can be compared settle ties between rows that repeat an id, so a repeated task ranks them alike.
-    ties = [F.col("row")[f.name] for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    in_block = F.row_number().over(Window.partitionBy("source", "block").orderBy("chance", *ties))
+    # The whole row settles ties between rows that repeat an id, so a repeated task ranks them alike.
+    tie = F.to_json("row") if "map<" in docs.schema.simpleString() else F.col("row")
+    in_block = F.row_number().over(Window.partitionBy("source", "block").orderBy("chance", tie))
     ranked = blocked.join(blocks, ["source", "block"]).select(
         "row", "source", "size", (F.col("before") + in_block).alias("rank")).select(
         "row", "source", "rank", place.alias("place"), stretch)
