@@ -28,8 +28,8 @@ from hirelake.session import staged
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
-TEXTS_TOGETHER = 1000
-SLICE_ENTRIES = 50_000
+TEXTS_TOGETHER = 5000
+SLICE_ENTRIES = 5000
 #: Shares are whole numbers: parts of this, plus one.
 WHOLE = 1_000_000_000
 #: Added to every count, so that no term has a share of nothing.
