@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hirelake import schemas
 from hirelake.functions.dates import with_parsed_timestamp
 from hirelake.operators.merge import occurrence_numbers, stable_key
-from hirelake.plans import analytics, history, ingest, models, outcomes, quality, runs, volume
+from hirelake.plans import analytics, forecast, history, ingest, matching, models, outcomes, quality, runs, volume
 from hirelake.plans.ingest import EVENT_COLUMNS, load_raw_layer
 from hirelake.session import apply_recommended_conf, work_root
 from hirelake.sources.extracts import ORD, read_extracts
@@ -26,6 +26,7 @@ from hirelake.sources.tables import TableStore
 
 RUN_TS = dt.datetime(2026, 1, 1, 0, 0, 0)
 SECOND_RUN_TS = dt.datetime(2026, 1, 2, 0, 0, 0)
+FORECAST_FROM = dt.datetime(2025, 7, 1)
 
 
 class Workspace:
@@ -186,6 +187,16 @@ def hiring_outcome_curve(spark: SparkSession, source_dir: str) -> DataFrame:
                                          ws.warehouse("dim_job"))
 
 
+def forecast_hires(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "forecast_hires")
+    return forecast.forecast_hires(ws.warehouse("fct_workflow_events"), FORECAST_FROM)
+
+
+def suggest_candidates_for_open_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
+    ws = Workspace(spark, source_dir, "suggest_candidates_for_open_jobs")
+    return matching.suggest_candidates(ws.raw("raw_jobs"), ws.raw("raw_candidates"), ws.warehouse("fct_applications"))
+
+
 def hires_by_department_at_hire(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace(spark, source_dir, "hires_by_department_at_hire")
     versions = _job_history(ws)
