@@ -32,6 +32,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+# Whether Spark deletes a query's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings in RECOMMENDED_CONF on `spark`."""
@@ -70,9 +73,19 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     executor and holds no memory; like Spark's own checkpoints it stays until
     the owner of the folder clears it, or until `drop_staged`.
     """
-    path = work_root(frame.sparkSession, name)
-    frame.write.parquet(path)
-    copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = work_root(spark, name)
+    # Nothing reads the shuffles of a finished write again, so they need not wait for garbage collection.
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    copy = spark.read.schema(frame.schema).parquet(path)
     _STAGED_IN[copy] = path
     return copy
 
