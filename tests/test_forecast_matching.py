@@ -6,11 +6,13 @@ import datetime as dt
 import json
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from hirelake.plans import forecast, matching
+from hirelake.session import staged
 
 CUTOFF = dt.datetime(2025, 7, 1)
 HORIZON = dt.timedelta(days=forecast.HORIZON_DAYS)
@@ -99,3 +101,18 @@ def test_suggestions_match_every_pair(spark, monkeypatch, depth):
     expected = suggested(jobs, candidates, facts)
     assert {tuple(r) for r in found.collect()} == expected
     assert any(job == "busy" for job, *_ in expected) and found.count() == len(expected)
+
+
+def test_pairs_of_title_and_candidate_are_not_shuffled(spark, monkeypatch):
+    plans = {}
+
+    def kept(frame, name):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return staged(frame, name)
+
+    monkeypatch.setattr(matching, "staged", kept)
+    jobs = spark.createDataFrame([("J1", "a", "Open"), ("J2", "b", "Open")], "job_id string, title string, status string")
+    people = spark.createDataFrame([(f"C{i}", '["x", "y"]') for i in range(30)], "candidate_id string, skills string")
+    facts = spark.createDataFrame([("J1", "C1", True), ("J2", "C2", True)], "job_id string, candidate_id string, is_hired boolean")
+    assert matching.suggest_candidates(jobs, people, facts).count() == 20
+    assert not re.search(r"hashpartitioning\(title#\d+, candidate_id", plans["title-matches"])
