@@ -41,6 +41,19 @@ def test_date_rule(spark):
     assert staged == got
 
 
+def test_text_is_cleaned_once_not_for_each_reading(spark):
+    parsed = with_parsed_timestamp(spark.createDataFrame([("2025-01-01",)], "t string"), "t", "ts")
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") <= 10
+
+
+def test_plain_text_keeps_to_the_rule(spark):
+    cases = [("0000-01-01T00:00:00", None), ("0000/1/1", None), ("2025-02-30T10:00:00", None), ("2025-01-01 23:59:60", None),
+             ("2025.2.30", None), ("2025-1/1", None), ("0001-01-01", dt.datetime(1, 1, 1)), ("9999/12/31", dt.datetime(9999, 12, 31)),
+             ("1500-02-29", None), ("2024-02-29T23:59:59.123456", dt.datetime(2024, 2, 29, 23, 59, 59, 123456))]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    assert [r.ts for r in with_parsed_timestamp(df, "t", "ts").select("ts").collect()] == [want for _, want in cases]
+
+
 def test_same_instant_two_texts(spark):
     df = spark.createDataFrame([("2025-01-12T23:00:00",), ("2025-01-12 23:00:00",), ("2025-01-13T01:00:00+02:00",)],
                                "t string")
