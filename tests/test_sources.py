@@ -40,6 +40,33 @@ def test_json_array_keeps_any_skills_value(spark, scratch):
     assert got == {"C1": ("Zoë", None, ["SQL", 1, {"a": True}]), "C2": ("明", None, "Go"), "C3": ("A", None, None)}
 
 
+def test_json_array_with_a_record_per_line_is_read_in_splits(spark, scratch):
+    path = f"{scratch}/candidates.json"
+    # Invented profiles for the test; brackets and commas inside texts must not count.
+    records = [{"candidate_id": f"C{i}", "last_name": "],[{ ", "skills": ["a", {"b": [i]}]} for i in range(300)]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("[\n" + ",\n".join(map(json.dumps, records)) + "\n]\n")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2000")
+    try:
+        df = read_json_array_extract(spark, path, schemas.CANDIDATE_PROFILES, variant_fields=("skills",))
+        assert df.rdd.getNumPartitions() > 5
+        rows = sorted(df.collect(), key=lambda r: r[ORD])
+    finally:
+        spark.conf.set(setting, before)
+    assert [(r.candidate_id, r.last_name, json.loads(r.skills)) for r in rows] == [
+        (r["candidate_id"], r["last_name"], r["skills"]) for r in records]
+
+
+def test_json_array_laid_out_over_several_lines(spark, scratch):
+    path = f"{scratch}/candidates.json"
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([{"candidate_id": "C1", "skills": [{"x": 1}]}, {"candidate_id": "C2"}], f, indent=1)
+    df = read_json_array_extract(spark, path, schemas.CANDIDATE_PROFILES, variant_fields=("skills",))
+    assert {r.candidate_id: r.skills for r in df.collect()} == {"C1": '[{"x":1}]', "C2": "null"}
+
+
 def test_json_lines_flags_bad_lines(spark, scratch):
     path = f"{scratch}/events.jsonl"
     with open(path, "w", encoding="utf-8") as f:
