@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hirelake import jobs
+from hirelake.operators.merge import insert_missing
+from hirelake.plans.ingest import EVENT_KEY
 
 JOBS = ["time_to_hire", "status_chain_breaks", "surrogate_event_keys", "duplicate_event_keys",
         "candidate_email_duplicates", "skills_frequency", "unparsed_dates", "orphan_applications"]
@@ -65,3 +69,11 @@ def test_hot_application_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_event_merge_sorts_by_time_first(spark):
+    lines = spark.createDataFrame([], "application_id string, old_status string, new_status string, "
+                                      "event_timestamp timestamp_ntz, _ord struct<file:string, block:bigint, row:bigint>")
+    firsts = insert_missing(None, lines, EVENT_KEY, "_ord", ["old_status"])
+    plan = firsts._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"SortAggregate\(key=\[event_timestamp", plan)
