@@ -45,6 +45,16 @@ def test_planted_copies_are_linked(spark, monkeypatch):
     assert {pair for pair in met if pair[0][0] == pair[1][0] == "S"} == {("S0", f"S{i}") for i in range(1, 9)}
 
 
+def test_pairs_are_neither_grouped_nor_sorted(spark):
+    # Pairs outnumber people by far, so they must not pass a step that holds them in memory.
+    people = spark.createDataFrame([("A", "x", "y", None, "1", None), ("B", "x", "y", None, "1", None)], PEOPLE)
+    met = linkage.candidate_pairs(linkage.people(people, spark.createDataFrame([], EDUCATION)))
+    assert [tuple(r) for r in met.collect()] == [("A", "B")]
+    steps = [line.lstrip(" :+-") for line in met._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    above = steps[:next(i for i, step in enumerate(steps) if step.startswith("Join"))]
+    assert all(step.startswith(("Union", "Project")) for step in above)
+
+
 def test_no_people_and_few_patterns(spark):
     none = linkage.link_candidate_records(spark.createDataFrame([], PEOPLE), spark.createDataFrame([], EDUCATION))
     assert none.collect() == [] and none.columns == ["candidate_id", "other_id", "probability"]
