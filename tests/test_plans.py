@@ -77,3 +77,13 @@ def test_event_merge_sorts_by_time_first(spark):
     firsts = insert_missing(None, lines, EVENT_KEY, "_ord", ["old_status"])
     plan = firsts._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"SortAggregate\(key=\[event_timestamp", plan)
+
+
+def test_many_ids_in_a_small_file_are_not_broadcast(spark, scratch):
+    from hirelake.operators.constraints import unknown_keys
+
+    ids = spark.range(600_000).selectExpr("format_string('APP%010d', id) AS id")
+    ids.coalesce(1).write.parquet(f"{scratch}/ids")
+    stored = spark.read.parquet(f"{scratch}/ids")
+    plan = _plan(unknown_keys(ids, "id", stored, "id"))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
