@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import date_shape, parse_timestamp, with_parsed_timestamp
+from hirelake.functions.dates import date_shape, parse_timestamp, plain_iso, with_parsed_timestamp
 
 CASES = [
     ("2024-11-28", dt.datetime(2024, 11, 28)),
@@ -71,3 +71,19 @@ def test_date_shapes(spark):
     df = spark.createDataFrame(cases, "t string, want string")
     for r in df.select(date_shape(F.col("t")).alias("got"), "want").collect():
         assert r.got == r.want
+
+
+def test_clean_texts_of_every_reading_are_cast(spark):
+    texts = {"5-Jan-2023": "2023-1-5", "MAY 05,  2023": "2023-5-05", "September 5, 2023": "2023-9-5", "5-12-2023": "2023-12-5",
+             "2023/1/5": "2023-1-5", "5-Jan-0000": None, "Sept 5, 2023": None, " 5-Jan-2023": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", plain_iso(F.col("t")).alias("iso"))
+    assert {r.t: r.iso for r in rows.collect()} == texts
+
+
+def test_offsets_and_impossible_values(spark):
+    texts = {"2023-01-01T00:30:00+01:00": "2022-12-31 23:30:00", "2023-01-01 00:30:00.5-05:30": "2023-01-01 06:00:00.5",
+             "2023-01-01T00:30:00Z": "2023-01-01 00:30:00", "2023-02-30T00:30:00Z": None, "2023-01-01T00:30:00+24:00": None,
+             "9999-12-31T23:30:00-01:00": None, "0001-01-01T00:30:00+01:00": None, "31-Feb-2023": None, "5-13-2023": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parse_timestamp(F.col("t")).cast("string").alias("time"))
+    assert {r.t: r.time for r in rows.collect()} == texts
