@@ -87,3 +87,17 @@ def test_many_ids_in_a_small_file_are_not_broadcast(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/ids")
     plan = _plan(unknown_keys(ids, "id", stored, "id"))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_first_event_fact_takes_over_the_layout_of_raw_events(spark, data_dir, monkeypatch):
+    from hirelake.plans import runs
+
+    ws = jobs.Workspace(spark, f"{data_dir}/sf0.001", "event-layout")
+    events = ws.raw("raw_workflow_events")
+    shuffled = []
+    monkeypatch.setattr(runs, "write_events", lambda *args: shuffled.append(args))
+    runs.build_fct_workflow_events(ws.store, jobs.RUN_TS)
+    assert not shuffled
+    fact = ws.store.read("fct_workflow_events")
+    assert fact.count() == events.where("new_status IS NOT NULL AND event_timestamp IS NOT NULL").count()
+    assert fact.where("NOT event_date <=> CAST(event_timestamp AS DATE)").isEmpty()
