@@ -101,3 +101,15 @@ def test_first_event_fact_takes_over_the_layout_of_raw_events(spark, data_dir, m
     fact = ws.store.read("fct_workflow_events")
     assert fact.count() == events.where("new_status IS NOT NULL AND event_timestamp IS NOT NULL").count()
     assert fact.where("NOT event_date <=> CAST(event_timestamp AS DATE)").isEmpty()
+
+
+def test_rerun_compares_only_what_a_second_load_wrote(spark, data_dir, monkeypatch):
+    from hirelake.plans import runs
+
+    ws = jobs.Workspace(spark, f"{data_dir}/sf0.001", "rerun")
+    frame = type(spark.range(0))
+    compared, except_all = [], frame.exceptAll
+    monkeypatch.setattr(frame, "exceptAll", lambda one, two: compared.append(one.columns) or except_all(one, two))
+    audit = runs.rerun_audit(spark, ws.extracts, ws.store, jobs.RUN_TS, jobs.SECOND_RUN_TS).collect()
+    assert all(row.changed_rows == 0 and row.rows_after_first == row.rows_after_second > 0 for row in audit)
+    assert len(audit) == 5 and not any("new_status" in columns for columns in compared)
