@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hirelake.operators.merge import append_new, insert_missing, upsert
+from hirelake.plans.summaries import summarize
 from hirelake.sources.extracts import ORD
 
 from helpers import write_extract
@@ -98,3 +100,12 @@ def test_occurrence_numbers_match_file_order(spark, scratch, monkeypatch):
     for i, r in enumerate(rows):
         seen[r] += 1
         assert got[(i % size, files[i // size])] == seen[r]
+
+
+def test_ids_are_sorted_by_their_hash_first(spark, scratch):
+    lines = write_extract(spark, scratch, "job_applications", [("APP1", "J1", "C1", "2025-01-01")])
+    merged = upsert(None, lines, ["application_id"], ["apply_date"], ["job_id"], ORD, T1)
+    events = lines.selectExpr("application_id", "'Hired' AS new_status", "TIMESTAMP_NTZ'2025-01-02' AS event_timestamp")
+    for frame in (merged, summarize(events)):
+        assert re.search(r"SortAggregate\(key=\[_hash", frame._jdf.queryExecution().sparkPlan().toString())
+        assert "_hash" not in frame.columns
