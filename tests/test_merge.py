@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hirelake.operators.merge import append_new, insert_missing, upsert
+from hirelake.plans.ingest import events_by_date, merge_events
 from hirelake.plans.summaries import summarize
 from hirelake.sources.extracts import ORD
 
@@ -109,3 +110,21 @@ def test_ids_are_sorted_by_their_hash_first(spark, scratch):
     for frame in (merged, summarize(events)):
         assert re.search(r"SortAggregate\(key=\[_hash", frame._jdf.queryExecution().sparkPlan().toString())
         assert "_hash" not in frame.columns
+
+
+def test_first_load_of_events_writes_them_once_before_the_table(spark, scratch):
+    # Made-up lines: two copies of a complete event, two of an untimed one, two of one without a status.
+    lines = [("A1", "x", "Hired", "2025-01-02"), ("A1", "y", "Hired", "2025-01-02"), ("A1", "x", "Hired", None),
+             ("A1", "x", "Hired", None), ("A1", "x", None, "2025-01-02"), ("A1", "x", None, "2025-01-02")]
+    events = write_extract(spark, scratch, "workflow_events", lines, files=2)
+    applications, written = spark.sql("SELECT 'A1' AS application_id"), []
+    merge = merge_events(events, applications, None, T1, "run", stage=lambda rows, name: written.append(name) or rows)
+    found = Counter((r.old_status, r.new_status, r.event_timestamp) for r in merge.rows.collect())
+    assert found == {("x", "Hired", dt.datetime(2025, 1, 2)): 1, ("x", "Hired", None): 2, ("x", None, dt.datetime(2025, 1, 2)): 2}
+    assert written == ["keys", "new-events"]
+
+
+def test_events_are_sorted_by_date_alone_for_the_write(spark):
+    rows = spark.createDataFrame([], "event_id string, application_id string, event_timestamp timestamp_ntz, event_date date")
+    plan = events_by_date(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"^Sort \[event_date#\d+ ASC NULLS FIRST\], false", plan)
