@@ -49,7 +49,7 @@ WORD_END = "A"
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[str, list[int]], list[str]]:
+def word_encoder(path: str) -> tuple[Tokenizer, tiktoken.Encoding, dict[str, bytes], list[str]]:
     """The tokenizer file as it is, its merges in a faster encoder for plain text, a store of known words' ids, and
     the strings that stand for one added token each, in lower case.
 
@@ -77,15 +77,16 @@ def token_ids(text: str, path: str) -> np.ndarray:
     lowered = text.lower()
     if not PLAIN.fullmatch(text) or any(token in lowered for token in added):
         return np.array(exact.encode(text, add_special_tokens=False).ids, "<u4")
-    ids: list[int] = []
+    # Ids are kept as bytes: a list of numbers takes several times the memory.
+    ids: list[bytes] = []
     for word in lowered.split():
         found = known.get(word)
         if found is None:
-            found = fast.encode_ordinary(WORD_END.join(PLAIN_WORD.findall(word)) + WORD_END)
+            found = np.array(fast.encode_ordinary(WORD_END.join(PLAIN_WORD.findall(word)) + WORD_END), "<u4").tobytes()
             if len(known) < KNOWN_WORDS:
                 known[word] = found
-        ids += found
-    return np.array(ids, "<u4")
+        ids.append(found)
+    return np.frombuffer(b"".join(ids), "<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:

@@ -139,6 +139,17 @@ def test_tokens_equal_the_tokenizer_and_sequences_are_gapless(spark):
     assert len(ends) <= -(-sum(ends.values()) // 2048) + 1
 
 
+def test_known_words_take_four_bytes_a_token():
+    path = jobs.tokenizer_path()
+    exact, _, known, _ = packing.word_encoder(path)
+    known.clear()
+    text = "Unforeseeable circumstances, unforeseeable outcomes"
+    ids = exact.encode(text, add_special_tokens=False).ids
+    assert packing.token_ids(text, path).tolist() == ids
+    assert set(known) == set(text.lower().split())
+    assert b"".join(known[word] for word in text.lower().split()) == np.array(ids, "<u4").tobytes()
+
+
 def test_packed_documents_carry_their_token_ids(spark):
     texts = ODD_TEXTS + some_texts(30, words=900)
     exact = packing.word_encoder(jobs.tokenizer_path())[0]
