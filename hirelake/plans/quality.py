@@ -246,15 +246,14 @@ def status_chain_breaks(fct_events: DataFrame) -> DataFrame:
     events = fct_events.select("application_id", "new_status", "event_timestamp", "old_status")
     prev = previous_times(events, "application_id", "event_timestamp")
     with_prev = events.join(prev, ["application_id", "event_timestamp"])
-    first_breaks = with_prev.where(F.col("previous_ts").isNull() & F.col("old_status").isNotNull())
-    candidates = with_prev.where(F.col("previous_ts").isNotNull())
+    # A first event has no earlier one to match, so one anti join settles both kinds of break.
+    candidates = with_prev.where(F.col("previous_ts").isNotNull() | F.col("old_status").isNotNull())
     earlier = events.select(F.col("application_id").alias("_app"), F.col("event_timestamp").alias("_ts"),
                             F.col("new_status").alias("_status"))
     matched = ((F.col("application_id") == F.col("_app")) & (F.col("previous_ts") == F.col("_ts"))
                & (F.col("old_status") == F.col("_status")))
-    later_breaks = candidates.join(earlier, matched, "left_anti")
-    return first_breaks.unionByName(later_breaks).select("application_id", "new_status", "event_timestamp",
-                                                         "old_status")
+    return candidates.join(earlier, matched, "left_anti").select("application_id", "new_status", "event_timestamp",
+                                                                 "old_status")
 
 
 def _warn(cond: F.Column) -> F.Column:

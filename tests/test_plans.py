@@ -113,3 +113,18 @@ def test_rerun_compares_only_what_a_second_load_wrote(spark, data_dir, monkeypat
     audit = runs.rerun_audit(spark, ws.extracts, ws.store, jobs.RUN_TS, jobs.SECOND_RUN_TS).collect()
     assert all(row.changed_rows == 0 and row.rows_after_first == row.rows_after_second > 0 for row in audit)
     assert len(audit) == 5 and not any("new_status" in columns for columns in compared)
+
+
+EVENTS = "application_id string, new_status string, event_timestamp timestamp_ntz, old_status string"
+
+
+def _first_plan(df) -> str:
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_chain_breaks_find_previous_times_once(spark):
+    from hirelake.plans import quality
+
+    breaks = quality.status_chain_breaks(spark.createDataFrame([], EVENTS))
+    # One window within hours and one over hours.
+    assert len(re.findall(r"Window \[", _first_plan(breaks))) == 2
