@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import normalize_email, skill_names
 from hirelake.operators.components import connected_components
+from hirelake.operators.merge import grouped
 from hirelake.operators.ordering import previous_times
 
 
@@ -132,7 +133,8 @@ def month_end_application_status(fct_workflow_events: DataFrame) -> DataFrame:
     the snapshots, so no application is repeated for the months it rests.
     """
     month = F.last_day(F.col("event_timestamp").cast("date"))
-    latest = (fct_workflow_events.groupBy("application_id", month.alias("month_end"))
+    events = fct_workflow_events.withColumn("month_end", month)
+    latest = (grouped(events, ["application_id", "month_end"])
               .agg(F.max(F.struct("event_timestamp", "new_status"))["new_status"].alias("status")))
     left = F.lag("status").over(Window.partitionBy("application_id").orderBy("month_end"))
     moves = latest.withColumn("left", left).select("month_end", F.inline(F.array(
@@ -141,7 +143,7 @@ def month_end_application_status(fct_workflow_events: DataFrame) -> DataFrame:
     changes = moves.groupBy("status", "month_end").agg(F.sum("change").alias("change"))
     by_status = Window.partitionBy("status").orderBy("month_end")
     # From here on there is one row per status and month.
-    months = latest.select("month_end").distinct()
+    months = events.select("month_end").distinct()
     last = months.agg(F.max("month_end")).first()[0]
     until = F.coalesce(F.add_months(F.lead("month_end").over(by_status), -1), F.lit(last).cast("date"))
     totals = (changes.withColumn("applications", F.sum("change").over(by_status)).withColumn("until", F.last_day(until))

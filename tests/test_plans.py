@@ -128,3 +128,13 @@ def test_chain_breaks_find_previous_times_once(spark):
     breaks = quality.status_chain_breaks(spark.createDataFrame([], EVENTS))
     # One window within hours and one over hours.
     assert len(re.findall(r"Window \[", _first_plan(breaks))) == 2
+
+
+def test_month_end_status_sorts_applications_by_hash(spark, monkeypatch):
+    from hirelake.plans import analytics
+
+    frames, grouped = [], analytics.grouped
+    monkeypatch.setattr(analytics, "grouped", lambda df, key: frames.append(grouped(df, key)) or frames[-1])
+    events = spark.sql("SELECT 'A1' AS application_id, 'Applied' AS new_status, TIMESTAMP_NTZ'2024-01-05 10:00:00' AS event_timestamp")
+    assert [tuple(r)[1:] for r in analytics.month_end_application_status(events).collect()] == [("Applied", 1)]
+    assert "_hash" in frames[0].count().columns
