@@ -138,3 +138,16 @@ def test_month_end_status_sorts_applications_by_hash(spark, monkeypatch):
     events = spark.sql("SELECT 'A1' AS application_id, 'Applied' AS new_status, TIMESTAMP_NTZ'2024-01-05 10:00:00' AS event_timestamp")
     assert [tuple(r)[1:] for r in analytics.month_end_application_status(events).collect()] == [("Applied", 1)]
     assert "_hash" in frames[0].count().columns
+
+
+def test_first_application_fact_needs_no_regrouping(spark):
+    from hirelake import schemas
+    from hirelake.plans import models
+
+    columns = [f for f in schemas.FCT_APPLICATIONS.fields if f.name not in ("created_at", "updated_at")]
+    rows = spark.createDataFrame([("A1", "J1", "C1", None, None, "Applied", False, False)], type(schemas.FCT_APPLICATIONS)(columns))
+    fact = models.merge_fct_applications(None, rows, jobs.RUN_TS)
+    assert fact.columns == schemas.columns(schemas.FCT_APPLICATIONS)
+    assert "Aggregate" not in _first_plan(fact)
+    stored = fact.collect()[0]
+    assert (stored.application_id, stored.created_at, stored.updated_at) == ("A1", jobs.RUN_TS, jobs.RUN_TS)
